@@ -10,9 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.operators import candles as C
+from candlewick.operators import catalog as K
+from candlewick.operators import halts as H
+from candlewick.operators import integrity as I
+from candlewick.operators import mutations as M
+from candlewick.operators import timeseries as TS
+from candlewick.operators import trading as TR
+from candlewick.plans import lifecycle as L
 from candlewick.plans.session import prepare
-from candlewick.sources.storage import job_dir
-from candlewick.sources.tables import Catalog
+from candlewick.sources import ingest as ING
+from candlewick.sources.storage import job_dir, write_table
+from candlewick.sources.store import TimeSeriesStore
+from candlewick.sources.tables import Catalog, table_path
+
+CATALOGUE = ["assets", "stocks", "etfs", "cryptos", "exchanges", "currencies", "users", "user_balances"]
 
 
 def _candle_job(spark: SparkSession, base_dir: str, width: str, name: str) -> DataFrame:
@@ -55,3 +66,412 @@ def last_n_candles(spark: SparkSession, base_dir: str) -> DataFrame:
     """The newest 24 closed hourly candles of every listing."""
     prepare(spark)
     return C.last_n_candles(Catalog(spark, base_dir).price_ticks)
+
+
+def _cat(spark: SparkSession, base_dir: str) -> Catalog:
+    prepare(spark)
+    return Catalog(spark, base_dir)
+
+
+def _tables(cat: Catalog, names) -> dict:
+    return {n: getattr(cat, n) for n in names}
+
+
+def publish_snapshot(spark: SparkSession, job: str, base_dir: str, tables: dict[str, DataFrame]) -> str:
+    """Write a new catalogue state: every table under one snapshot folder, a marker last.
+
+    Readers take the newest snapshot that has its ``_PUBLISHED`` marker, so
+    an asset row and its subtype row always appear together.
+    """
+    import time
+
+    root = f"{job_dir(spark, job, base_dir)}/snapshots/{time.time_ns():020d}"
+    for name, df in tables.items():
+        write_table(df, f"{root}/{name}.parquet")
+    spark.createDataFrame([(len(tables),)], "tables int").write.mode("overwrite").json(f"{root}/_PUBLISHED")
+    return root
+
+
+# ---------------------------------------------------------------- time series reads and reports
+
+def ticks_in_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ticks of QVX on XBRV during 2025-12-30, newest first."""
+    return TS.ticks_in_range(_cat(spark, base_dir).price_ticks)
+
+
+def events_in_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Halts during December 2025, newest first."""
+    return TS.events_in_range(_cat(spark, base_dir).market_events)
+
+
+def latest_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Newest quote per asset at the default as-of time."""
+    return TS.latest_prices(_cat(spark, base_dir).price_ticks)
+
+
+def listing_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Assets quoted under more than one listing."""
+    return TS.listing_changes(_cat(spark, base_dir).price_ticks)
+
+
+def stale_assets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active assets without a quote for a day or more."""
+    cat = _cat(spark, base_dir)
+    return TS.stale_assets(cat.assets, cat.price_ticks)
+
+
+def tick_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily data-quality counts per asset."""
+    return TS.tick_quality_report(_cat(spark, base_dir).price_ticks)
+
+
+def late_tick_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ticks too late for the refresh windows."""
+    return TS.late_tick_report(_cat(spark, base_dir).price_ticks)
+
+
+def daily_exchange_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily activity per exchange."""
+    return TS.daily_exchange_summary(_cat(spark, base_dir).price_ticks)
+
+
+def spread_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate spread median and 95th percentile per asset and day."""
+    return TS.spread_quantiles(_cat(spark, base_dir).price_ticks)
+
+
+def approx_active_assets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sketch-based distinct assets per exchange and day."""
+    return TS.approx_active_assets(_cat(spark, base_dir).price_ticks)
+
+
+def event_details(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed fields from the JSON details of market events."""
+    return TS.event_details(_cat(spark, base_dir).market_events)
+
+
+def halt_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Halt intervals per asset from market events."""
+    return H.halt_intervals(_cat(spark, base_dir).market_events)
+
+
+def ticks_during_halts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ticks stamped while their asset was halted."""
+    cat = _cat(spark, base_dir)
+    return H.ticks_during_halts(cat.price_ticks, H.halt_intervals(cat.market_events))
+
+
+def enrich_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted ticks with catalogue attributes."""
+    from candlewick.operators.enrich import enrich_ticks as enrich
+
+    cat = _cat(spark, base_dir)
+    return enrich(cat.price_ticks, cat.assets, cat.stocks, cat.etfs, cat.cryptos)
+
+
+# ---------------------------------------------------------------- catalogue reads
+
+def stock_view(spark: SparkSession, base_dir: str) -> DataFrame:
+    cat = _cat(spark, base_dir)
+    return K.stock_view(cat.assets, cat.stocks)
+
+
+def asset_details(spark: SparkSession, base_dir: str) -> DataFrame:
+    cat = _cat(spark, base_dir)
+    return K.asset_details(cat.assets, cat.etfs)
+
+
+def all_assets(spark: SparkSession, base_dir: str) -> DataFrame:
+    cat = _cat(spark, base_dir)
+    return K.all_assets(cat.assets, cat.stocks, cat.etfs, cat.cryptos)
+
+
+def etf_by_listing(spark: SparkSession, base_dir: str) -> DataFrame:
+    cat = _cat(spark, base_dir)
+    return K.etf_by_listing(cat.etfs, cat.catalogue_requests)
+
+
+def etfs_by_exchange(spark: SparkSession, base_dir: str) -> DataFrame:
+    return K.etfs_by_exchange(_cat(spark, base_dir).etfs)
+
+
+def crypto_by_symbol(spark: SparkSession, base_dir: str) -> DataFrame:
+    cat = _cat(spark, base_dir)
+    return K.crypto_by_symbol(cat.cryptos, cat.catalogue_requests)
+
+
+def cryptos_by_network(spark: SparkSession, base_dir: str) -> DataFrame:
+    return K.cryptos_by_network(_cat(spark, base_dir).cryptos)
+
+
+def exchange_by_code(spark: SparkSession, base_dir: str) -> DataFrame:
+    cat = _cat(spark, base_dir)
+    return K.exchange_by_code(cat.exchanges, cat.stocks, cat.etfs)
+
+
+def active_exchanges(spark: SparkSession, base_dir: str) -> DataFrame:
+    return K.active_exchanges(_cat(spark, base_dir).exchanges)
+
+
+def user_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    cat = _cat(spark, base_dir)
+    return K.user_lookup(cat.users, cat.catalogue_requests)
+
+
+def stock_exists(spark: SparkSession, base_dir: str) -> DataFrame:
+    cat = _cat(spark, base_dir)
+    return K.stock_exists(cat.stocks, cat.catalogue_requests)
+
+
+def key_exists(spark: SparkSession, base_dir: str) -> DataFrame:
+    cat = _cat(spark, base_dir)
+    return K.key_exists(cat.etfs, cat.cryptos, cat.exchanges, cat.currencies, cat.users, cat.catalogue_requests)
+
+
+def stock_by_symbol(spark: SparkSession, base_dir: str) -> DataFrame:
+    cat = _cat(spark, base_dir)
+    return K.stock_by_symbol(K.stock_view(cat.assets, cat.stocks), cat.catalogue_requests)
+
+
+def stock_by_id(spark: SparkSession, base_dir: str) -> DataFrame:
+    cat = _cat(spark, base_dir)
+    return K.stock_by_id(K.stock_view(cat.assets, cat.stocks), cat.catalogue_requests)
+
+
+def stocks_by_exchange(spark: SparkSession, base_dir: str) -> DataFrame:
+    cat = _cat(spark, base_dir)
+    return K.stocks_by_exchange(K.stock_view(cat.assets, cat.stocks))
+
+
+def search_stocks(spark: SparkSession, base_dir: str) -> DataFrame:
+    cat = _cat(spark, base_dir)
+    return K.search_stocks(K.stock_view(cat.assets, cat.stocks))
+
+
+def page_stocks(spark: SparkSession, base_dir: str) -> DataFrame:
+    cat = _cat(spark, base_dir)
+    return K.page_stocks(K.stock_view(cat.assets, cat.stocks))
+
+
+def page_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    cat = _cat(spark, base_dir)
+    return K.page_summary(K.stock_view(cat.assets, cat.stocks))
+
+
+def users_with_balances(spark: SparkSession, base_dir: str) -> DataFrame:
+    cat = _cat(spark, base_dir)
+    return K.users_with_balances(cat.users, cat.user_balances)
+
+
+# ---------------------------------------------------------------- integrity audits
+
+def check_required(spark: SparkSession, base_dir: str) -> DataFrame:
+    return I.check_required(_tables(_cat(spark, base_dir), CATALOGUE))
+
+
+def check_lengths(spark: SparkSession, base_dir: str) -> DataFrame:
+    return I.check_lengths(_tables(_cat(spark, base_dir), CATALOGUE))
+
+
+def check_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
+    cat = _cat(spark, base_dir)
+    return I.check_ranges(cat.etfs, cat.cryptos, cat.user_balances)
+
+
+def normalize_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Codes that change when normalized; the normalized tables are published as a snapshot."""
+    cat = _cat(spark, base_dir)
+    tables = _tables(cat, ["stocks", "etfs", "cryptos", "exchanges", "currencies", "users", "user_balances"])
+    changes = I.normalize_codes(tables)
+    publish_snapshot(spark, "normalize_codes", base_dir, {t: I.normalized(df, t) for t, df in tables.items()})
+    return changes
+
+
+def market_identifier_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    cat = _cat(spark, base_dir)
+    return I.market_identifier_audit(cat.stocks, cat.etfs)
+
+
+def orphan_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    cat = _cat(spark, base_dir)
+    return I.orphan_rows(_tables(cat, CATALOGUE + ["price_ticks", "market_events", "executions"]))
+
+
+def duplicate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    return I.duplicate_keys(_tables(_cat(spark, base_dir), CATALOGUE))
+
+
+# ---------------------------------------------------------------- catalogue mutations
+
+def create_stocks(spark: SparkSession, base_dir: str) -> DataFrame:
+    cat = _cat(spark, base_dir)
+    out, a, s = M.create_stocks(cat.assets, cat.stocks, cat.catalogue_requests)
+    publish_snapshot(spark, "create_stocks", base_dir, {"assets": a, "stocks": s})
+    return out
+
+
+def update_stocks(spark: SparkSession, base_dir: str) -> DataFrame:
+    cat = _cat(spark, base_dir)
+    out, a, s = M.update_stocks(cat.assets, cat.stocks, cat.catalogue_requests)
+    publish_snapshot(spark, "update_stocks", base_dir, {"assets": a, "stocks": s})
+    return out
+
+
+def deactivate_stocks(spark: SparkSession, base_dir: str) -> DataFrame:
+    cat = _cat(spark, base_dir)
+    out, a, s = M.deactivate_stocks(cat.assets, cat.stocks, cat.catalogue_requests)
+    publish_snapshot(spark, "deactivate_stocks", base_dir, {"assets": a, "stocks": s})
+    return out
+
+
+def apply_stock_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    cat = _cat(spark, base_dir)
+    out, a, s = M.apply_stock_requests(cat.assets, cat.stocks, cat.catalogue_requests)
+    publish_snapshot(spark, "apply_stock_requests", base_dir, {"assets": a, "stocks": s})
+    return out.select("seq", "op", "outcome", "id")
+
+
+def add_etfs(spark: SparkSession, base_dir: str) -> DataFrame:
+    cat = _cat(spark, base_dir)
+    out, a, e = M.add_etfs(cat.assets, cat.etfs, cat.catalogue_requests)
+    publish_snapshot(spark, "add_etfs", base_dir, {"assets": a, "etfs": e})
+    return out
+
+
+def add_cryptos(spark: SparkSession, base_dir: str) -> DataFrame:
+    cat = _cat(spark, base_dir)
+    out, a, c = M.add_cryptos(cat.assets, cat.cryptos, cat.catalogue_requests)
+    publish_snapshot(spark, "add_cryptos", base_dir, {"assets": a, "cryptos": c})
+    return out
+
+
+def add_exchanges(spark: SparkSession, base_dir: str) -> DataFrame:
+    cat = _cat(spark, base_dir)
+    out, x = M.add_exchanges(cat.exchanges, cat.catalogue_requests)
+    publish_snapshot(spark, "add_exchanges", base_dir, {"exchanges": x})
+    return out
+
+
+def add_currencies(spark: SparkSession, base_dir: str) -> DataFrame:
+    cat = _cat(spark, base_dir)
+    out, c = M.add_currencies(cat.currencies, cat.catalogue_requests)
+    publish_snapshot(spark, "add_currencies", base_dir, {"currencies": c})
+    return out
+
+
+def add_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    cat = _cat(spark, base_dir)
+    out, u = M.add_users(cat.users, cat.catalogue_requests)
+    publish_snapshot(spark, "add_users", base_dir, {"users": u})
+    return out
+
+
+def open_balances(spark: SparkSession, base_dir: str) -> DataFrame:
+    cat = _cat(spark, base_dir)
+    out, b = M.open_balances(cat.users, cat.user_balances, cat.catalogue_requests)
+    publish_snapshot(spark, "open_balances", base_dir, {"user_balances": b})
+    return out
+
+
+def cascade_delete(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows remaining after inactive assets and users are hard-deleted with their children."""
+    cat = _cat(spark, base_dir)
+    kept = M.cascade_delete(_tables(cat, ["assets", "stocks", "etfs", "cryptos", "users", "user_balances"]))
+    root = publish_snapshot(spark, "cascade_delete", base_dir, kept)
+    return M.remaining_rows({t: spark.read.parquet(f"{root}/{t}.parquet") for t in kept})
+
+
+# ---------------------------------------------------------------- trading
+
+def _valid(cat: Catalog) -> DataFrame:
+    return TR.valid_executions(cat.executions, cat.users, cat.assets)
+
+
+def validate_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    cat = _cat(spark, base_dir)
+    return TR.validation_result(TR.validate_orders(cat.executions, cat.users, cat.assets))
+
+
+def positions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return TR.positions(_valid(_cat(spark, base_dir)))
+
+
+def cash_balances(spark: SparkSession, base_dir: str) -> DataFrame:
+    cat = _cat(spark, base_dir)
+    return TR.cash_balances(cat.user_balances, _valid(cat), cat.users)
+
+
+def portfolio_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    cat = _cat(spark, base_dir)
+    return TR.portfolio_value(_valid(cat), cat.assets, cat.price_ticks)
+
+
+def daily_trade_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return TR.daily_trade_summary(_valid(_cat(spark, base_dir)))
+
+
+def halt_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
+    cat = _cat(spark, base_dir)
+    return TR.halt_exposure(_valid(cat), H.halt_intervals(cat.market_events))
+
+
+# ---------------------------------------------------------------- ingest and lifecycle
+
+def _store(spark: SparkSession, job: str, base_dir: str, table: str) -> TimeSeriesStore:
+    return TimeSeriesStore(spark, f"{job_dir(spark, job, base_dir)}/{table}", table)
+
+
+def _ingested(spark: SparkSession, job: str, base_dir: str, table: str) -> TimeSeriesStore:
+    store = _store(spark, job, base_dir, table)
+    ING.ingest(spark, ING.single_file_source(table_path(base_dir, table)), store)
+    return store
+
+
+def ingest_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load raw ticks once into the date-partitioned tick table and return it."""
+    prepare(spark)
+    return _ingested(spark, "ingest_ticks", base_dir, "price_ticks").read()
+
+
+def ingest_market_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load raw market events once into the date-partitioned event table and return it."""
+    prepare(spark)
+    return _ingested(spark, "ingest_market_events", base_dir, "market_events").read()
+
+
+def compact_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Compact tick and event partitions older than seven days; returns the tick table."""
+    prepare(spark)
+    ticks = _ingested(spark, "compact_history", base_dir, "price_ticks")
+    events = _ingested(spark, "compact_history", base_dir, "market_events")
+    L.compact_history(ticks)
+    L.compact_history(events)
+    return ticks.read()
+
+
+def apply_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drop tick and event partitions older than two years; returns the tick table."""
+    prepare(spark)
+    ticks = _ingested(spark, "apply_retention", base_dir, "price_ticks")
+    events = _ingested(spark, "apply_retention", base_dir, "market_events")
+    L.apply_retention(ticks)
+    L.apply_retention(events)
+    return ticks.read()
+
+
+def tier_and_archive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tier of every tick and event partition; archive-tier partitions are exported."""
+    prepare(spark)
+    stores = [_ingested(spark, "tier_and_archive", base_dir, t) for t in ("price_ticks", "market_events")]
+    tiers = L.partition_tiers(stores)
+    L.export_archive(stores, tiers, f"{job_dir(spark, 'tier_and_archive', base_dir)}/archive")
+    return tiers
+
+
+def run_candle_policies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scheduled run: refresh the four candle tables, compact, apply retention."""
+    prepare(spark)
+    ticks = _ingested(spark, "run_candle_policies", base_dir, "price_ticks")
+    events = _ingested(spark, "run_candle_policies", base_dir, "market_events")
+    root = job_dir(spark, "run_candle_policies", base_dir)
+    return L.run_candle_policies(spark, ticks, events, f"{root}/candles")
