@@ -241,3 +241,120 @@ def users_with_balances(users: DataFrame, balances: DataFrame) -> DataFrame:
     out = users.select("id", "email", "username", "is_active").join(nested, "id", "left")
     return out.select("id", "email", "username", "is_active",
                       F.coalesce("balances", F.array().cast(BALANCE_LIST)).alias("balances"))
+
+
+# Reference SQL (DuckDB). Keys compare as upper(rtrim(x, ' ')).
+_VIEW = """(SELECT s.id, a.name, a.currency, s.symbol, s.exchange, s.sector, s.market_identifier, a.is_active, a.created_at
+           FROM stocks s JOIN assets a ON a.id = s.id)"""
+
+STOCK_VIEW_SQL = f"SELECT * FROM {_VIEW}"
+
+ETF_DETAILS_SQL = """
+SELECT a.id, a.name, a.currency, a.is_active, a.created_at, a.deleted_at, e.symbol, e.exchange, e.underlying_index,
+       e.total_expense_ratio, e.market_identifier
+FROM etfs e JOIN assets a ON a.id = e.id
+"""
+
+ALL_ASSETS_SQL = """
+SELECT a.id, x.code AS asset_type_code, x.kind AS asset_type, a.name, a.currency, a.is_active, a.created_at, a.deleted_at,
+       x.symbol, x.exchange, x.display, x.sector, x.underlying_index, x.total_expense_ratio, x.network, x.max_supply
+FROM (
+  SELECT id, 1 AS code, 'stock' AS kind, symbol, exchange, market_identifier AS display, sector,
+         NULL::VARCHAR AS underlying_index, NULL::DECIMAL(8,6) AS total_expense_ratio, NULL::VARCHAR AS network, NULL::DECIMAL(28,8) AS max_supply FROM stocks
+  UNION ALL
+  SELECT id, 2, 'etf', symbol, exchange, market_identifier, NULL, underlying_index, total_expense_ratio, NULL, NULL FROM etfs
+  UNION ALL
+  SELECT id, 4, 'crypto', symbol, NULL, symbol, NULL, NULL, NULL, network, max_supply FROM cryptos
+) x JOIN assets a ON a.id = x.id
+"""
+
+ETF_BY_LISTING_SQL = """
+SELECT k.key_symbol, k.key_exchange, e.*
+FROM (SELECT DISTINCT symbol AS key_symbol, exchange AS key_exchange FROM catalogue_requests
+      WHERE target = 'etf' AND symbol IS NOT NULL AND exchange IS NOT NULL) k
+JOIN etfs e ON upper(rtrim(e.symbol, ' ')) = upper(rtrim(k.key_symbol, ' '))
+           AND upper(rtrim(e.exchange, ' ')) = upper(rtrim(k.key_exchange, ' '))
+"""
+
+ETFS_ON_XBRV_SQL = "SELECT * FROM etfs WHERE upper(rtrim(exchange, ' ')) = 'XBRV'"
+
+CRYPTO_BY_SYMBOL_SQL = """
+SELECT k.key, c.*
+FROM (SELECT DISTINCT symbol AS key FROM catalogue_requests WHERE target = 'crypto' AND symbol IS NOT NULL) k
+JOIN cryptos c ON upper(rtrim(c.symbol, ' ')) = upper(rtrim(k.key, ' '))
+"""
+
+CRYPTOS_ON_KELTA_SQL = "SELECT * FROM cryptos WHERE upper(rtrim(network, ' ')) = 'KELTA'"
+
+EXCHANGE_BY_CODE_SQL = """
+SELECT k.key, x.*
+FROM (SELECT DISTINCT exchange AS key FROM (SELECT exchange FROM stocks UNION ALL SELECT exchange FROM etfs) WHERE exchange IS NOT NULL) k
+JOIN exchanges x ON upper(rtrim(x.code, ' ')) = upper(rtrim(k.key, ' '))
+"""
+
+ACTIVE_EXCHANGES_SQL = "SELECT * FROM exchanges WHERE is_active"
+
+USER_LOOKUP_SQL = """
+WITH k AS (
+  SELECT DISTINCT 'email' AS by, email AS key FROM catalogue_requests WHERE target = 'user' AND email IS NOT NULL
+  UNION SELECT DISTINCT 'username', username FROM catalogue_requests WHERE target = 'user' AND username IS NOT NULL
+  UNION SELECT DISTINCT 'id', user_id FROM catalogue_requests WHERE target = 'balance' AND user_id IS NOT NULL
+)
+SELECT k.by, k.key, u.id, u.email, u.username, u.is_active FROM k JOIN users u ON
+  (k.by = 'email' AND upper(rtrim(u.email, ' ')) = upper(rtrim(k.key, ' ')))
+  OR (k.by = 'username' AND upper(rtrim(u.username, ' ')) = upper(rtrim(k.key, ' ')))
+  OR (k.by = 'id' AND lower(u.id) = lower(k.key))
+"""
+
+STOCK_EXISTS_SQL = """
+SELECT r.seq, coalesce(upper(rtrim(r.symbol, ' ')) IN (SELECT upper(rtrim(symbol, ' ')) FROM stocks WHERE symbol IS NOT NULL), false) AS exists
+FROM catalogue_requests r WHERE r.target = 'stock' AND r.op = 'create'
+"""
+
+KEY_EXISTS_SQL = """
+WITH r AS (SELECT * FROM catalogue_requests WHERE op = 'create')
+SELECT seq, target, coalesce(EXISTS (SELECT 1 FROM etfs e WHERE upper(rtrim(e.symbol, ' ')) = upper(rtrim(r.symbol, ' '))
+                                        AND upper(rtrim(e.exchange, ' ')) = upper(rtrim(r.exchange, ' '))), false) AS exists
+FROM r WHERE target = 'etf'
+UNION ALL
+SELECT seq, target, EXISTS (SELECT 1 FROM cryptos c WHERE upper(rtrim(c.symbol, ' ')) = upper(rtrim(r.symbol, ' '))) FROM r WHERE target = 'crypto'
+UNION ALL
+SELECT seq, target, EXISTS (SELECT 1 FROM exchanges x WHERE upper(rtrim(x.code, ' ')) = upper(rtrim(r.code, ' '))) FROM r WHERE target = 'exchange'
+UNION ALL
+SELECT seq, target, EXISTS (SELECT 1 FROM currencies c WHERE upper(rtrim(c.code, ' ')) = upper(rtrim(r.code, ' '))) FROM r WHERE target = 'currency'
+UNION ALL
+SELECT seq, target, EXISTS (SELECT 1 FROM users u WHERE upper(rtrim(u.email, ' ')) = upper(rtrim(r.email, ' '))
+                                               OR upper(rtrim(u.username, ' ')) = upper(rtrim(r.username, ' '))) FROM r WHERE target = 'user'
+"""
+
+STOCK_BY_SYMBOL_SQL = f"""
+WITH k AS (SELECT DISTINCT symbol AS key FROM catalogue_requests WHERE target = 'stock' AND symbol IS NOT NULL),
+     m AS (SELECT k.key, v.*, row_number() OVER (PARTITION BY k.key ORDER BY upper(rtrim(v.exchange, ' ')) COLLATE "C", v.id COLLATE "C") AS r
+           FROM k JOIN {_VIEW} v ON upper(rtrim(v.symbol, ' ')) = upper(rtrim(k.key, ' ')))
+SELECT key, id, name, currency, symbol, exchange, sector, market_identifier, is_active, created_at FROM m WHERE r = 1
+"""
+
+STOCK_BY_ID_SQL = f"""
+SELECT v.* FROM (SELECT DISTINCT id AS key FROM catalogue_requests WHERE target = 'stock' AND id IS NOT NULL) k
+JOIN {_VIEW} v ON lower(v.id) = lower(k.key)
+"""
+
+STOCKS_ON_XBRV_SQL = f"SELECT * FROM {_VIEW} WHERE upper(rtrim(exchange, ' ')) = 'XBRV'"
+
+STOCKS_MATCHING_QV_SQL = f"SELECT * FROM {_VIEW} WHERE upper(symbol) LIKE '%QV%'"
+
+SECOND_PAGE_OF_ALL_STOCKS_SQL = f"""
+SELECT * FROM (SELECT *, row_number() OVER (ORDER BY symbol COLLATE "C", upper(exchange) COLLATE "C", id COLLATE "C") AS position FROM {_VIEW})
+WHERE position BETWEEN 21 AND 40
+"""
+
+SECOND_PAGE_SUMMARY_SQL = f"""
+SELECT count(*) AS total_count, 2 AS page, 20 AS page_size, CAST(ceil(count(*) / 20) AS BIGINT) AS total_pages FROM {_VIEW}
+"""
+
+USERS_WITH_BALANCES_SQL = """
+SELECT u.id, u.email, u.username, u.is_active,
+       coalesce((SELECT list({'id': b.id, 'currency': b.currency, 'amount': b.amount} ORDER BY b.currency COLLATE "C", b.id COLLATE "C")
+                 FROM user_balances b WHERE b.user_id = u.id), []) AS balances
+FROM users u
+"""

@@ -192,3 +192,86 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB).
+_BLANK = "({c} IS NULL OR regexp_matches({c}, '^[\\s\\x{{0B}}\\x{{85}}\\p{{Z}}]*$'))"
+_U16 = "(length({c}) + length(regexp_replace({c}, '[^\\x{{10000}}-\\x{{10FFFF}}]', '', 'g')))"
+
+
+def _required_sql() -> str:
+    parts = []
+    for t, cols in REQUIRED_TEXT.items():
+        key = row_key_column(t)
+        for c in cols:
+            parts.append(f"SELECT '{t}' AS table_name, {key} AS row_key, '{c}' AS column_name FROM {t} WHERE {_BLANK.format(c=c)}")
+        for c in REQUIRED_IDS.get(t, []):
+            parts.append(f"SELECT '{t}', {key}, '{c}' FROM {t} WHERE {c} IS NULL OR {c} = '{EMPTY_UUID}'")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _lengths_sql() -> str:
+    parts = []
+    for t, limits in LENGTH_LIMITS.items():
+        key = row_key_column(t)
+        for c, n in limits.items():
+            u = _U16.format(c=c)
+            parts.append(f"SELECT '{t}' AS table_name, {key} AS row_key, '{c}' AS column_name, CAST({u} AS INTEGER) AS length FROM {t} WHERE {u} > {n}")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _normalize_sql() -> str:
+    parts = []
+    for t, cols in list(UPPER_CODES.items()) + list(LOWER_CODES.items()):
+        fn = "lower" if t in LOWER_CODES else "upper"
+        key = row_key_column(t)
+        for c in cols:
+            parts.append(f"SELECT '{t}' AS table_name, {key} AS row_key, '{c}' AS column_name, {c} AS old_value, {fn}({c}) AS new_value "
+                         f"FROM {t} WHERE {c} IS NOT NULL AND {c} <> {fn}({c})")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _duplicates_sql() -> str:
+    parts = []
+    for t, cols in UNIQUE_KEYS:
+        keys = ", ".join(f"upper(rtrim({c}, ' '))" for c in cols)
+        notnull = " AND ".join(f"{c} IS NOT NULL" for c in cols)
+        parts.append(f"SELECT '{t}({','.join(cols)})' AS constraint_name, concat_ws('|', {keys}) AS key, count(*) AS rows "
+                     f"FROM {t} WHERE {notnull} GROUP BY {keys} HAVING count(*) > 1")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _orphans_sql() -> str:
+    ids = [("stocks", "id"), ("etfs", "id"), ("cryptos", "id"), ("price_ticks", "asset_id"), ("market_events", "asset_id"),
+           ("executions", "asset_id")]
+    parts = [f"SELECT '{t}.{c}' AS relation, {c} AS child_key, count(*) AS rows FROM {t} WHERE {c} IS NOT NULL "
+             f"AND {c} NOT IN (SELECT id FROM assets WHERE id IS NOT NULL) GROUP BY {c}" for t, c in ids]
+    parts += [f"SELECT '{t}.user_id', user_id, count(*) FROM {t} WHERE user_id IS NOT NULL "
+              f"AND user_id NOT IN (SELECT id FROM users WHERE id IS NOT NULL) GROUP BY user_id" for t in ("user_balances", "executions")]
+    for t, c, p, pc in [("stocks", "exchange", "exchanges", "code"), ("etfs", "exchange", "exchanges", "code"),
+                        ("assets", "currency", "currencies", "code"), ("user_balances", "currency", "currencies", "code")]:
+        parts.append(f"SELECT '{t}.{c}', {c}, count(*) FROM {t} WHERE {c} IS NOT NULL AND upper(rtrim({c}, ' ')) NOT IN "
+                     f"(SELECT upper(rtrim({pc}, ' ')) FROM {p} WHERE {pc} IS NOT NULL) GROUP BY {c}")
+    return "\nUNION ALL\n".join(parts)
+
+
+REQUIRED_FIELD_FAILURES_SQL = _required_sql()
+OVERLONG_VALUES_SQL = _lengths_sql()
+OUT_OF_RANGE_VALUES_SQL = """
+SELECT 'etfs' AS table_name, id AS row_key, 'total_expense_ratio' AS column_name, CAST(total_expense_ratio AS DECIMAL(28,8)) AS value
+FROM etfs WHERE total_expense_ratio IS NULL OR total_expense_ratio < 0
+UNION ALL
+SELECT 'cryptos', id, 'max_supply', max_supply FROM cryptos WHERE max_supply IS NOT NULL AND max_supply <= 0
+UNION ALL
+SELECT 'user_balances', id, 'amount', amount FROM user_balances WHERE amount IS NULL OR amount < 0
+"""
+CODE_CASE_CHANGES_SQL = _normalize_sql()
+STALE_MARKET_IDENTIFIERS_SQL = """
+SELECT 'stocks' AS table_name, id, market_identifier AS stored, upper(symbol) || '@' || upper(exchange) AS expected FROM stocks
+WHERE market_identifier IS DISTINCT FROM upper(symbol) || '@' || upper(exchange)
+UNION ALL
+SELECT 'etfs', id, market_identifier, upper(symbol) || '@' || upper(exchange) FROM etfs
+WHERE market_identifier IS DISTINCT FROM upper(symbol) || '@' || upper(exchange)
+"""
+DANGLING_REFERENCES_SQL = _orphans_sql()
+DUPLICATE_KEY_VALUES_SQL = _duplicates_sql()

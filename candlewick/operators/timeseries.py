@@ -175,3 +175,86 @@ def event_details(events: DataFrame) -> DataFrame:
         member("expected_duration_s", ("BIGINT",), "bigint").alias("expected_duration_s"),
     )
 
+
+
+# Reference SQL (DuckDB, tables as views under their names, session time zone UTC).
+_ACCEPTED = """time IS NOT NULL AND asset_id IS NOT NULL AND symbol IS NOT NULL AND exchange IS NOT NULL
+    AND bid IS NOT NULL AND ask IS NOT NULL AND last IS NOT NULL"""
+
+QVX_TICKS_ON_DEC_30_SQL = """
+SELECT time, asset_id, symbol, exchange, bid, ask, last, volume, source, seq,
+       dense_rank() OVER (ORDER BY time DESC, seq DESC) AS rank
+FROM price_ticks
+WHERE symbol = 'QVX' AND exchange = 'XBRV'
+  AND time >= TIMESTAMPTZ '2025-12-30 00:00:00+00' AND time < TIMESTAMPTZ '2025-12-31 00:00:00+00'
+"""
+
+DECEMBER_HALTS_SQL = """
+SELECT time, asset_id, symbol, exchange, event_type, details,
+       dense_rank() OVER (ORDER BY time DESC) AS rank
+FROM market_events
+WHERE lower(regexp_replace(event_type, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g')) = 'halt'
+  AND time >= TIMESTAMPTZ '2025-12-01 00:00:00+00' AND time < TIMESTAMPTZ '2026-01-01 00:00:00+00'
+"""
+
+LATEST_PRICES_SQL = f"""
+SELECT asset_id, arg_max(time, k) AS time, arg_max(seq, k) AS seq, arg_max(symbol, k) AS symbol,
+       arg_max(exchange, k) AS exchange, arg_max(bid, k) AS bid, arg_max(ask, k) AS ask, arg_max(last, k) AS last
+FROM (SELECT *, epoch_us(time)::HUGEINT * 100000000000000000000 + seq AS k FROM price_ticks
+      WHERE {_ACCEPTED} AND time <= TIMESTAMPTZ '2025-12-31 12:34:56+00')
+GROUP BY asset_id
+"""
+
+LISTING_CHANGES_SQL = f"""
+WITH l AS (
+  SELECT asset_id, symbol, exchange, min(time) AS first_time, max(time) AS last_time, count(DISTINCT seq) AS ticks
+  FROM price_ticks WHERE {_ACCEPTED} GROUP BY asset_id, symbol, exchange
+)
+SELECT * FROM l WHERE asset_id IN (SELECT asset_id FROM l GROUP BY asset_id HAVING count(*) >= 2)
+"""
+
+STALE_ASSETS_SQL = f"""
+WITH n AS (SELECT asset_id, max(time) AS last_time FROM price_ticks
+           WHERE {_ACCEPTED} AND time <= TIMESTAMPTZ '2025-12-31 12:34:56+00' GROUP BY asset_id)
+SELECT a.id AS asset_id, n.last_time,
+       (epoch_us(TIMESTAMPTZ '2025-12-31 12:34:56+00') - epoch_us(n.last_time)) // 1000000 AS age_s
+FROM assets a LEFT JOIN n ON n.asset_id = a.id
+WHERE a.is_active AND (n.last_time IS NULL OR n.last_time < TIMESTAMPTZ '2025-12-30 12:34:56+00')
+"""
+
+TICK_QUALITY_SQL = """
+WITH s AS (SELECT seq, any_value(time) AS time, any_value(asset_id) AS asset_id FROM price_ticks
+           WHERE seq IS NOT NULL AND time IS NOT NULL GROUP BY seq),
+     l AS (SELECT *, max(epoch_us(time)) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - epoch_us(time) AS lat FROM s),
+     late AS (SELECT asset_id, CAST(time AS DATE) AS date, count(*) AS late FROM l WHERE lat > 3600000000 GROUP BY ALL),
+     c AS (SELECT asset_id, CAST(time AS DATE) AS date, count(*) AS rows,
+                  count(*) FILTER (WHERE bid IS NULL OR ask IS NULL OR last IS NULL) AS rejected,
+                  count(*) - count(DISTINCT seq) AS redelivered,
+                  count(*) FILTER (WHERE bid > ask) AS crossed,
+                  count(*) FILTER (WHERE volume IS NULL OR volume = 0) AS zero_volume
+           FROM price_ticks GROUP BY ALL)
+SELECT c.asset_id, c.date, rows, rejected, redelivered, crossed, zero_volume, coalesce(late.late, 0) AS late
+FROM c LEFT JOIN late ON c.asset_id IS NOT DISTINCT FROM late.asset_id AND c.date = late.date
+"""
+
+LATE_TICKS_SQL = f"""
+WITH s AS (SELECT seq, any_value(time) AS time, any_value(asset_id) AS asset_id FROM price_ticks
+           WHERE {_ACCEPTED} GROUP BY seq),
+     l AS (SELECT *, greatest(coalesce(max(epoch_us(time)) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                                       - epoch_us(time), 0), 0) AS lat FROM s)
+SELECT seq, asset_id, time, lat // 1000000 AS lateness_s, lat > 3600000000 AS missed_1m,
+       lat > 21600000000 AS missed_5m, lat > 172800000000 AS missed_1h, lat > 2592000000000 AS missed_1d
+FROM l WHERE lat > 3600000000
+"""
+
+DAILY_EXCHANGE_SUMMARY_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (seq) * FROM price_ticks WHERE {_ACCEPTED})
+SELECT exchange, CAST(time AS DATE) AS date, count(*) AS ticks, count(DISTINCT asset_id) AS assets,
+       CAST(sum(coalesce(volume, 0)) AS DECIMAL(38,8)) AS volume, min(time) AS first_time, max(time) AS last_time
+FROM d GROUP BY ALL
+"""
+
+ACTIVE_ASSETS_EXACT_SQL = f"""
+SELECT exchange, CAST(time AS DATE) AS date, count(DISTINCT asset_id) AS assets, count(*) AS ticks
+FROM price_ticks WHERE {_ACCEPTED} GROUP BY ALL
+"""

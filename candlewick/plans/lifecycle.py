@@ -87,3 +87,32 @@ def run_candle_policies(spark: SparkSession, ticks: TimeSeriesStore, events: Tim
         r = apply_retention(store, as_of)
         report.append((store.table, "retention", f"{r['dropped_dates']} dates dropped"))
     return spark.createDataFrame(report, "target string, action string, detail string")
+
+
+# Reference SQL (DuckDB) at the default as-of time 2025-12-31 12:34:56 UTC.
+_STORED_TICKS = """
+SELECT time, asset_id, symbol, exchange, bid, ask, last, coalesce(volume, 0) AS volume, coalesce(source, 'simulator') AS source,
+       seq, CAST(time AS DATE) AS date
+FROM price_ticks
+WHERE time IS NOT NULL AND asset_id IS NOT NULL AND symbol IS NOT NULL AND exchange IS NOT NULL
+  AND bid IS NOT NULL AND ask IS NOT NULL AND last IS NOT NULL
+"""
+
+COMPACTED_TICKS_SQL = _STORED_TICKS
+
+RETAINED_TICKS_SQL = f"SELECT * FROM ({_STORED_TICKS}) WHERE date >= DATE '2023-12-31'"
+
+PARTITION_TIERS_SQL = f"""
+WITH p AS (
+  SELECT 'price_ticks' AS table_name, date, count(*) AS rows FROM ({_STORED_TICKS}) GROUP BY date
+  UNION ALL
+  SELECT 'market_events', CAST(time AS DATE), count(*) FROM market_events
+  WHERE time IS NOT NULL AND asset_id IS NOT NULL AND symbol IS NOT NULL AND exchange IS NOT NULL AND event_type IS NOT NULL
+    AND (details IS NULL OR json_valid(details)) GROUP BY 2
+), a AS (SELECT *, CAST(date + INTERVAL 1 DAY AS TIMESTAMPTZ) AS day_end FROM p)
+SELECT table_name, date,
+       CASE WHEN day_end > TIMESTAMPTZ '2025-12-24 12:34:56+00' THEN 'hot'
+            WHEN day_end > TIMESTAMPTZ '2025-10-02 12:34:56+00' THEN 'warm'
+            WHEN day_end > TIMESTAMPTZ '2023-12-31 12:34:56+00' THEN 'cold' ELSE 'archive' END AS tier, rows
+FROM a
+"""
