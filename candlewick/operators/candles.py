@@ -163,17 +163,19 @@ def backfill_candles(spark: SparkSession, stored_path: str, ticks: DataFrame, wi
 
 def reconcile_candles(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Every bucket whose stored and freshly computed candles differ, or exist on one side only."""
-    s = stored.select(*KEY, *[F.col(c).alias(f"stored_{c}") for c in ("open", "close", "high", "low", "volume")], F.lit(True).alias("_s"))
-    f = fresh.select(*KEY, *[F.col(c).alias(f"fresh_{c}") for c in ("open", "close", "high", "low", "volume")], F.lit(True).alias("_f"))
-    j = s.join(f, on=[s[k].eqNullSafe(f[k]) for k in KEY], how="full_outer")
+    vals = ("open", "close", "high", "low", "volume")
+    s = stored.select(*[F.col(k).alias(f"_s_{k}") for k in KEY], *[F.col(c).alias(f"stored_{c}") for c in vals],
+                      F.lit(True).alias("_s"))
+    f = fresh.select(*[F.col(k).alias(f"_f_{k}") for k in KEY], *[F.col(c).alias(f"fresh_{c}") for c in vals],
+                     F.lit(True).alias("_f"))
+    j = s.join(f, on=[F.col(f"_s_{k}") == F.col(f"_f_{k}") for k in KEY], how="full_outer")
     differs = F.col("_s").isNull() | F.col("_f").isNull()
-    for c in ("open", "close", "high", "low", "volume"):
+    for c in vals:
         differs = differs | ~F.col(f"stored_{c}").eqNullSafe(F.col(f"fresh_{c}"))
-    keys = [F.coalesce(s[k], f[k]).alias(k) for k in KEY]
     return j.filter(differs).select(
-        *keys,
-        *[F.col(f"stored_{c}") for c in ("open", "close", "high", "low", "volume")],
-        *[F.col(f"fresh_{c}") for c in ("open", "close", "high", "low", "volume")],
+        *[F.coalesce(f"_s_{k}", f"_f_{k}").alias(k) for k in KEY],
+        *[F.col(f"stored_{c}") for c in vals],
+        *[F.col(f"fresh_{c}") for c in vals],
     )
 
 
