@@ -73,10 +73,15 @@ def with_date(candle_df: DataFrame) -> DataFrame:
 
 
 def write_candles(candle_df: DataFrame, path: str) -> None:
-    """Write a whole candle table partitioned by the UTC date of its bucket."""
+    """Write a whole candle table partitioned by the UTC date of its bucket.
+
+    Range partitioning on (date, asset_id) gives balanced write tasks whose
+    files each cover a contiguous slice of one or a few dates, so a heavy
+    day is split across tasks instead of landing in one.
+    """
     (with_date(candle_df)
-        .repartition("date")
-        .sortWithinPartitions("asset_id", "bucket")
+        .repartitionByRange("date", "asset_id")
+        .sortWithinPartitions("date", "asset_id", "bucket")
         .write.mode("overwrite").option("compression", "zstd")
         .partitionBy("date").parquet(path))
 

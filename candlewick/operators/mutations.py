@@ -31,9 +31,6 @@ from candlewick.functions.columns import (
 )
 from candlewick.sources.storage import cut_lineage
 
-OUTCOME_COLUMNS = ["seq", "outcome"]
-
-
 def blank_or_long(limits: dict[str, int]) -> Column:
     """True when any listed field is blank or longer than its limit (UTF-16 units)."""
     bad = None
@@ -43,18 +40,6 @@ def blank_or_long(limits: dict[str, int]) -> Column:
     return bad
 
 
-def _key_struct(cols: list[Column]) -> Column:
-    return F.struct(*[c.alias(f"k{i}") for i, c in enumerate(cols)])
-
-
-def _key_present(cols: list[Column]) -> Column:
-    ok = None
-    for c in cols:
-        cond = c.isNotNull()
-        ok = cond if ok is None else ok & cond
-    return ok
-
-
 def first_come_claims(candidates: DataFrame, keys: list[str]) -> DataFrame:
     """Seqs of the candidates created under serial first-come order.
 
@@ -428,3 +413,15 @@ def remaining_rows(tables: dict[str, DataFrame]) -> DataFrame:
         rows = df.select(F.lit(t).alias("table_name"), F.col("id").alias("row_key"))
         out = rows if out is None else out.unionByName(rows)
     return out
+
+
+# Reference SQL (DuckDB): rows left after inactive assets and users go with their children.
+REMAINING_AFTER_CASCADE_SQL = """
+WITH da AS (SELECT id FROM assets WHERE NOT is_active), du AS (SELECT id FROM users WHERE NOT is_active)
+SELECT 'assets' AS table_name, id AS row_key FROM assets WHERE id NOT IN (SELECT id FROM da)
+UNION ALL SELECT 'stocks', id FROM stocks WHERE id NOT IN (SELECT id FROM da)
+UNION ALL SELECT 'etfs', id FROM etfs WHERE id NOT IN (SELECT id FROM da)
+UNION ALL SELECT 'cryptos', id FROM cryptos WHERE id NOT IN (SELECT id FROM da)
+UNION ALL SELECT 'users', id FROM users WHERE id NOT IN (SELECT id FROM du)
+UNION ALL SELECT 'user_balances', id FROM user_balances WHERE user_id NOT IN (SELECT id FROM du)
+"""
