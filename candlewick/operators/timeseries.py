@@ -18,6 +18,7 @@ from candlewick.functions.columns import (
 )
 from candlewick.operators.asof import running_max_before
 from candlewick.operators.candles import accepted_ticks, ticks_between
+from candlewick.operators.ranking import dense_rank_by
 
 
 def ticks_in_range(ticks: DataFrame, symbol: str = "QVX", exchange: str = "XBRV",
@@ -26,8 +27,7 @@ def ticks_in_range(ticks: DataFrame, symbol: str = "QVX", exchange: str = "XBRV"
     sel = ticks_between(ticks, start, end).filter((F.col("symbol") == symbol) & (F.col("exchange") == exchange))
     if "date" in sel.columns:
         sel = sel.drop("date")
-    w = Window.orderBy(F.col("time").desc(), F.col("seq").desc())
-    return sel.withColumn("rank", F.dense_rank().over(w).cast("long"))
+    return dense_rank_by(sel, [F.col("time").desc(), F.col("seq").desc()], ["time", "seq"])
 
 
 def events_in_range(events: DataFrame, event_type: str = "halt", start="2025-12-01", end="2026-01-01") -> DataFrame:
@@ -35,8 +35,7 @@ def events_in_range(events: DataFrame, event_type: str = "halt", start="2025-12-
     sel = ticks_between(events, start, end).filter(F.lower(strip_ws("event_type")) == event_type.strip().lower())
     if "date" in sel.columns:
         sel = sel.drop("date")
-    w = Window.orderBy(F.col("time").desc())
-    return sel.withColumn("rank", F.dense_rank().over(w).cast("long"))
+    return dense_rank_by(sel, [F.col("time").desc()], ["time"])
 
 
 def latest_prices(ticks: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
