@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from candlewick.functions.columns import (
     DEFAULT_AS_OF,
     MICROS_PER_HOUR,
+    as_utc,
     MICROS_PER_SECOND,
     strip_ws,
     tick_order_key,
@@ -64,7 +65,7 @@ def stale_assets(assets: DataFrame, ticks: DataFrame, as_of=DEFAULT_AS_OF, max_a
               .groupBy("asset_id").agg(F.max("time").alias("last_time")))
     a = assets.filter(F.col("is_active")).select(F.col("id").alias("asset_id"))
     j = a.join(newest, "asset_id", "left")
-    cutoff = ts_lit(as_of) - F.expr(f"INTERVAL {int(max_age.total_seconds() * 1_000_000)} MICROSECONDS")
+    cutoff = ts_lit(as_utc(as_of) - max_age)
     age = F.floor((F.unix_micros(ts_lit(as_of)) - F.unix_micros("last_time")) / F.lit(MICROS_PER_SECOND)).cast("long")
     return (j.filter(F.col("last_time").isNull() | (F.col("last_time") < cutoff))
              .select("asset_id", "last_time", age.alias("age_s")))
@@ -77,7 +78,7 @@ def tick_lateness(ticks: DataFrame) -> DataFrame:
     tick's own time, or 0. Rows sharing a seq are copies, so one stands for all.
     """
     per_seq = (ticks.filter(F.col("seq").isNotNull() & F.col("time").isNotNull())
-               .groupBy("seq").agg(F.first("time").alias("time"), F.first("asset_id").alias("asset_id")))
+               .select("seq", "time", "asset_id").distinct())
     per_seq = per_seq.withColumn("_t", F.unix_micros("time"))
     withmax = running_max_before(per_seq, "seq", "_t", "_prev")
     lateness = F.greatest(F.coalesce(F.col("_prev") - F.col("_t"), F.lit(0)), F.lit(0))
@@ -118,8 +119,13 @@ def tick_quality_report(ticks: DataFrame, late_after=dt.timedelta(hours=1)) -> D
 
 
 def distinct_accepted(ticks: DataFrame) -> DataFrame:
-    """Accepted ticks with redelivered copies (same seq) collapsed to one."""
-    return accepted_ticks(ticks).dropDuplicates(["seq"])
+    """Accepted ticks with redelivered copies collapsed to one.
+
+    Rows sharing a seq are whole copies, so a distinct over all columns
+    removes exactly the redeliveries and stays a hash aggregate (keeping the
+    first row per seq would need a sort aggregate for the text columns).
+    """
+    return accepted_ticks(ticks).distinct()
 
 
 def daily_exchange_summary(ticks: DataFrame) -> DataFrame:
