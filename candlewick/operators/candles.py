@@ -75,12 +75,13 @@ def with_date(candle_df: DataFrame) -> DataFrame:
 def write_candles(candle_df: DataFrame, path: str) -> None:
     """Write a whole candle table partitioned by the UTC date of its bucket.
 
-    Range partitioning on (date, asset_id) gives balanced write tasks whose
-    files each cover a contiguous slice of one or a few dates, so a heavy
-    day is split across tasks instead of landing in one.
+    One write task per date: a day of candles is bounded by listings times
+    buckets per day, whatever the tick volume, so hashing on the date gives
+    one well-sized file per partition. (Range partitioning would evaluate
+    the whole aggregation a second time to sample its bounds.)
     """
     (with_date(candle_df)
-        .repartitionByRange("date", "asset_id")
+        .repartition("date")
         .sortWithinPartitions("date", "asset_id", "bucket")
         .write.mode("overwrite").option("compression", "zstd")
         .partitionBy("date").parquet(path))

@@ -160,22 +160,23 @@ class TimeSeriesStore:
         if dates:
             rows = fold_in.select(*cols)
             hist = self._read(self.history)
-            if hist is not None and prev is not None:
-                old = [d for d in dates if d <= prev]
-                if old:
-                    rows = rows.unionByName(hist.filter(F.col("date").isin(old)).select(*cols))
+            old = [d for d in dates if prev is not None and d <= prev]
             order = [F.col("date"), F.col("asset_id"), F.col("time").desc()]
             if "seq" in cols:
                 order.append(F.col("seq").desc())
+            if hist is not None and old:
+                # History partitions are both read and rewritten: stage the new contents first.
+                rows = rows.unionByName(hist.filter(F.col("date").isin(old)).select(*cols))
+                stage_path = f"{self.root}/_staging/compact-{time.time_ns()}"
+                rows.write.mode("overwrite").option("compression", "zstd").partitionBy("date").parquet(stage_path)
+                rows = self.spark.read.schema(self.schema).parquet(stage_path)
+            else:
+                stage_path = None
             # Range partitioning splits a hot asset's day across tasks while
-            # keeping files clustered by (date, asset, newest first). The rows
-            # are staged first: history may be both read and overwritten.
-            staged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-            stage_path = f"{self.root}/_staging/compact-{time.time_ns()}"
-            staged.write.mode("overwrite").option("compression", "zstd").partitionBy("date").parquet(stage_path)
-            overwrite_partitions(self.spark.read.schema(self.schema).parquet(stage_path).repartitionByRange(*order)
-                                 .sortWithinPartitions(*order), self.history, "date")
-            self._delete_own(stage_path)
+            # keeping files clustered by (date, asset, newest first).
+            overwrite_partitions(rows.repartitionByRange(*order).sortWithinPartitions(*order), self.history, "date")
+            if stage_path:
+                self._delete_own(stage_path)
         after = sum(directory_bytes(self.spark, f"{self.history}/date={d.isoformat()}") for d in dates)
         self.publish(compacted_through=through, ingest_horizon=horizon.isoformat() if horizon else st.get("ingest_horizon"))
         return {"rewritten_dates": len(dates), "bytes_before": before, "bytes_after": after}
