@@ -179,7 +179,9 @@ class TimeSeriesStore:
                 self._delete_own(stage_path)
         after = sum(directory_bytes(self.spark, f"{self.history}/date={d.isoformat()}") for d in dates)
         self.publish(compacted_through=through, ingest_horizon=horizon.isoformat() if horizon else st.get("ingest_horizon"))
-        return {"rewritten_dates": len(dates), "bytes_before": before, "bytes_after": after}
+        report = {"rewritten_dates": len(dates), "bytes_before": before, "bytes_after": after}
+        self._log("compaction", through=through.isoformat(), **report)
+        return report
 
     def retain_from(self, first_kept: dt.date) -> dict:
         """Detach every partition before ``first_kept`` from the table."""
@@ -190,6 +192,20 @@ class TimeSeriesStore:
             self.publish(retained_from=first_kept)
         return {"dropped_dates": len(dropped)}
 
+    def _log(self, action: str, **fields) -> None:
+        """Append one JSON record to the store's activity log."""
+        fs, jvm = self._fs()
+        name = f"{self.root}/_log/{action}-{time.time_ns():020d}.json"
+        out = fs.create(jvm.org.apache.hadoop.fs.Path(name), False)
+        try:
+            out.write(bytearray(json.dumps({"action": action, **fields}).encode()))
+        finally:
+            out.close()
+
+    def activity(self) -> DataFrame:
+        """The activity log (compactions with bytes before and after)."""
+        return self.spark.read.json(f"{self.root}/_log")
+
     def _delete_own(self, path: str) -> None:
         """Remove a staging folder this store created in the same run."""
         fs, jvm = self._fs()

@@ -63,3 +63,38 @@ def test_halt_intervals_and_ticks(spark):
                                   PRICE_TICKS)
     got = sorted(r.seq for r in H.ticks_during_halts(ticks, H.halt_intervals(events)).collect())
     assert got == [1, 2, 5, 6, 8]
+
+
+def _expected_details(text):
+    import json
+
+    if text is None:
+        return (False, None, None, None)
+    try:
+        obj = json.loads(text)
+    except ValueError:
+        return (False, None, None, None)
+    if not isinstance(obj, dict):
+        return (False, None, None, None)
+
+    def integer(v, bits):
+        ok = isinstance(v, int) and not isinstance(v, bool) and -(2 ** (bits - 1)) <= v < 2 ** (bits - 1)
+        return v if ok else None
+
+    reason = obj.get("reason")
+    return (True, reason if isinstance(reason, str) else None, integer(obj.get("level"), 32),
+            integer(obj.get("expected_duration_s"), 64))
+
+
+def test_event_details_match_python_json(spark, data_root):
+    import os
+
+    from candlewick.sources.tables import Catalog
+
+    prepare(spark)
+    for scale in ("sf0.01", "odd"):
+        events = Catalog(spark, os.path.join(data_root, scale)).market_events
+        rows = events.select("time", "asset_id", "event_type", "details").collect()
+        want = sorted((r.time, r.asset_id, r.event_type) + _expected_details(r.details) for r in rows)
+        got = sorted(tuple(r) for r in event_details(events).collect())
+        assert got == want
