@@ -68,6 +68,59 @@ def candles(ticks: DataFrame, width="1 hour") -> DataFrame:
     )
 
 
+def candle_partials(ticks: DataFrame, width="1 minute") -> DataFrame:
+    """Candles that keep the (time, seq) keys of their open and close ticks.
+
+    Partials of a fine width roll up exactly into any coarser width that is
+    a multiple of it (``rollup``), so several candle tables can be built
+    from one pass over the ticks.
+    """
+    key = tick_order_key("time", "seq")
+    return (
+        accepted_ticks(ticks)
+        .select(bucket_start("time", width).alias("bucket"), "asset_id", "symbol", "exchange", "last", "volume", key.alias("_k"))
+        .groupBy(*KEY)
+        .agg(
+            F.min("_k").alias("open_k"), F.min_by("last", "_k").alias("open"),
+            F.max("last").alias("high"), F.min("last").alias("low"),
+            F.max("_k").alias("close_k"), F.max_by("last", "_k").alias("close"),
+            F.sum("volume").cast("decimal(38,8)").alias("volume"),
+        )
+    )
+
+
+def rollup(partials: DataFrame, width, keep_keys: bool = False) -> DataFrame:
+    """Coarser candles from finer partials; the width must be a multiple of theirs."""
+    out = (partials.withColumn("bucket", bucket_start("bucket", width))
+           .groupBy(*KEY)
+           .agg(F.min("open_k").alias("open_k"), F.min_by("open", "open_k").alias("open"),
+                F.max("high").alias("high"), F.min("low").alias("low"),
+                F.max("close_k").alias("close_k"), F.max_by("close", "close_k").alias("close"),
+                F.sum("volume").cast("decimal(38,8)").alias("volume")))
+    return out if keep_keys else out.select(*CANDLE_COLUMNS)
+
+
+def build_candle_tables(ticks: DataFrame, root: str, widths=("1 minute", "5 minutes", "1 hour", "1 day"),
+                        names=("candles_1m", "candles_5m", "candles_1h", "candles_1d")) -> dict[str, str]:
+    """Write several candle tables from one pass over the ticks.
+
+    Ticks are aggregated once to partials of the finest width; the partials
+    are checkpointed (a reliable copy in the cluster's checkpoint folder)
+    and every table is rolled up from them.
+    """
+    from candlewick.sources.storage import cut_lineage
+
+    finest = min(widths, key=width_micros)
+    if any(width_micros(w) % width_micros(finest) for w in widths):
+        raise ValueError("every width must be a multiple of the finest")
+    partials = cut_lineage(candle_partials(ticks, finest))
+    paths = {}
+    for w, name in zip(widths, names):
+        paths[name] = f"{root.rstrip('/')}/{name}"
+        write_candles(rollup(partials, w), paths[name])
+    return paths
+
+
 def with_date(candle_df: DataFrame) -> DataFrame:
     return candle_df.withColumn("date", utc_date("bucket"))
 

@@ -231,8 +231,8 @@ TICK_QUALITY_SQL = """
 WITH s AS (SELECT seq, any_value(time) AS time, any_value(asset_id) AS asset_id FROM price_ticks
            WHERE seq IS NOT NULL AND time IS NOT NULL GROUP BY seq),
      l AS (SELECT *, max(epoch_us(time)) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - epoch_us(time) AS lat FROM s),
-     late AS (SELECT asset_id, CAST(time AS DATE) AS date, count(*) AS late FROM l WHERE lat > 3600000000 GROUP BY ALL),
-     c AS (SELECT asset_id, CAST(time AS DATE) AS date, count(*) AS rows,
+     late AS (SELECT asset_id, (DATE '1970-01-01' + CAST(epoch_us(time) // 86400000000 AS INTEGER)) AS date, count(*) AS late FROM l WHERE lat > 3600000000 GROUP BY ALL),
+     c AS (SELECT asset_id, (DATE '1970-01-01' + CAST(epoch_us(time) // 86400000000 AS INTEGER)) AS date, count(*) AS rows,
                   count(*) FILTER (WHERE bid IS NULL OR ask IS NULL OR last IS NULL) AS rejected,
                   count(*) - count(DISTINCT seq) AS redelivered,
                   count(*) FILTER (WHERE bid > ask) AS crossed,
@@ -254,12 +254,12 @@ FROM l WHERE lat > 3600000000
 
 DAILY_EXCHANGE_SUMMARY_SQL = f"""
 WITH d AS (SELECT DISTINCT ON (seq) * FROM price_ticks WHERE {_ACCEPTED})
-SELECT exchange, CAST(time AS DATE) AS date, count(*) AS ticks, count(DISTINCT asset_id) AS assets,
+SELECT exchange, (DATE '1970-01-01' + CAST(epoch_us(time) // 86400000000 AS INTEGER)) AS date, count(*) AS ticks, count(DISTINCT asset_id) AS assets,
        CAST(sum(coalesce(volume, 0)) AS DECIMAL(38,8)) AS volume, min(time) AS first_time, max(time) AS last_time
 FROM d GROUP BY ALL
 """
 
 ACTIVE_ASSETS_EXACT_SQL = f"""
-SELECT exchange, CAST(time AS DATE) AS date, count(DISTINCT asset_id) AS assets, count(*) AS ticks
+SELECT exchange, (DATE '1970-01-01' + CAST(epoch_us(time) // 86400000000 AS INTEGER)) AS date, count(DISTINCT asset_id) AS assets, count(*) AS ticks
 FROM price_ticks WHERE {_ACCEPTED} GROUP BY ALL
 """

@@ -73,8 +73,17 @@ def run_candle_policies(spark: SparkSession, ticks: TimeSeriesStore, events: Tim
 
     Returns one row per action with what it did.
     """
+    from candlewick.sources.storage import path_exists
+
     report = []
     tick_df = ticks.read()
+    root = candle_root.rstrip("/")
+    missing = [p for p in ("1m", "5m", "1h", "1d") if not path_exists(spark, f"{root}/candles_{p}")]
+    if missing:
+        # Tables start empty and the policies only look back so far: build the
+        # missing ones in full, from one pass over the ticks.
+        C.build_candle_tables(tick_df, root, [C.POLICIES[p][0] for p in missing], [f"candles_{p}" for p in missing])
+        report.append((",".join(f"candles_{p}" for p in missing), "build", "all buckets"))
     for policy in ("1m", "5m", "1h", "1d"):
         width, start_off, end_off = C.POLICIES[policy]
         start, end = C.policy_window(width, as_of, start_off, end_off)
@@ -92,7 +101,7 @@ def run_candle_policies(spark: SparkSession, ticks: TimeSeriesStore, events: Tim
 # Reference SQL (DuckDB) at the default as-of time 2025-12-31 12:34:56 UTC.
 _STORED_TICKS = """
 SELECT time, asset_id, symbol, exchange, bid, ask, last, coalesce(volume, 0) AS volume, coalesce(source, 'simulator') AS source,
-       seq, CAST(time AS DATE) AS date
+       seq, (DATE '1970-01-01' + CAST(epoch_us(time) // 86400000000 AS INTEGER)) AS date
 FROM price_ticks
 WHERE time IS NOT NULL AND asset_id IS NOT NULL AND symbol IS NOT NULL AND exchange IS NOT NULL
   AND bid IS NOT NULL AND ask IS NOT NULL AND last IS NOT NULL
@@ -106,10 +115,10 @@ PARTITION_TIERS_SQL = f"""
 WITH p AS (
   SELECT 'price_ticks' AS table_name, date, count(*) AS rows FROM ({_STORED_TICKS}) GROUP BY date
   UNION ALL
-  SELECT 'market_events', CAST(time AS DATE), count(*) FROM market_events
+  SELECT 'market_events', (DATE '1970-01-01' + CAST(epoch_us(time) // 86400000000 AS INTEGER)), count(*) FROM market_events
   WHERE time IS NOT NULL AND asset_id IS NOT NULL AND symbol IS NOT NULL AND exchange IS NOT NULL AND event_type IS NOT NULL
     AND (details IS NULL OR json_valid(details)) GROUP BY 2
-), a AS (SELECT *, CAST(date + INTERVAL 1 DAY AS TIMESTAMPTZ) AS day_end FROM p)
+), a AS (SELECT *, (to_timestamp(0) + to_microseconds((date - DATE '1970-01-01' + 1) * 86400000000)) AS day_end FROM p)
 SELECT table_name, date,
        CASE WHEN day_end > TIMESTAMPTZ '2025-12-24 12:34:56+00' THEN 'hot'
             WHEN day_end > TIMESTAMPTZ '2025-10-02 12:34:56+00' THEN 'warm'

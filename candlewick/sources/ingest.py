@@ -116,14 +116,14 @@ def single_file_source(path: str) -> str:
 # Reference SQL (DuckDB) for the stored tables after one load into an empty table.
 STORED_TICKS_SQL = """
 SELECT time, asset_id, symbol, exchange, bid, ask, last, coalesce(volume, 0) AS volume, coalesce(source, 'simulator') AS source,
-       seq, CAST(time AS DATE) AS date
+       seq, (DATE '1970-01-01' + CAST(epoch_us(time) // 86400000000 AS INTEGER)) AS date
 FROM price_ticks
 WHERE time IS NOT NULL AND asset_id IS NOT NULL AND symbol IS NOT NULL AND exchange IS NOT NULL
   AND bid IS NOT NULL AND ask IS NOT NULL AND last IS NOT NULL
 """
 
 STORED_EVENTS_SQL = """
-SELECT time, asset_id, symbol, exchange, event_type, details, CAST(time AS DATE) AS date
+SELECT time, asset_id, symbol, exchange, event_type, details, (DATE '1970-01-01' + CAST(epoch_us(time) // 86400000000 AS INTEGER)) AS date
 FROM market_events
 WHERE time IS NOT NULL AND asset_id IS NOT NULL AND symbol IS NOT NULL AND exchange IS NOT NULL AND event_type IS NOT NULL
   AND (details IS NULL OR json_valid(details))

@@ -17,7 +17,7 @@ TABLE_NAMES = [
 
 def duck(base_dir: str):
     con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
+    con.execute(f"SET TimeZone='{os.environ.get("CHECK_SQL_TIME_ZONE", "UTC")}'")
     for t in TABLE_NAMES:
         p = os.path.join(base_dir, f"{t}.parquet")
         if os.path.exists(p):

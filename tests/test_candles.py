@@ -123,3 +123,27 @@ def test_candle_laws(spark, sf0001):
         total = c.agg(F.sum("volume")).first()[0]
         want = C.accepted_ticks(ticks).agg(F.sum("volume")).first()[0]
         assert total == want
+
+
+def test_rollup_equals_direct_candles(spark, sf0001):
+    from collections import Counter
+
+    from candlewick.sources.tables import Catalog
+
+    ticks = Catalog(spark, sf0001).price_ticks
+    partials = C.candle_partials(ticks, "1 minute")
+    for width in ("5 minutes", "1 hour", "1 day"):
+        want = Counter(tuple(r) for r in C.candles(ticks, width).collect())
+        assert Counter(tuple(r) for r in C.rollup(partials, width).collect()) == want
+
+
+def test_build_candle_tables_one_pass(spark, sf0001, scratch_dir):
+    from collections import Counter
+
+    from candlewick.sources.tables import Catalog
+
+    ticks = Catalog(spark, sf0001).price_ticks
+    paths = C.build_candle_tables(ticks, scratch_dir)
+    for name, width in (("candles_1m", "1 minute"), ("candles_1d", "1 day")):
+        stored = C.read_candles(spark, paths[name]).select(*C.CANDLE_COLUMNS)
+        assert Counter(tuple(r) for r in stored.collect()) == Counter(tuple(r) for r in C.candles(ticks, width).collect())
