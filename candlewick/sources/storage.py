@@ -104,3 +104,21 @@ def directory_bytes(spark: SparkSession, path: str) -> int:
     if not fs.exists(jpath):
         return 0
     return int(fs.getContentSummary(jpath).getLength())
+
+
+def partition_bytes(spark: SparkSession, path: str, column: str) -> dict[str, int]:
+    """Bytes per partition value under a table folder.
+
+    Spark lists the files (only their paths and lengths are selected, so no
+    file is opened) and sums them per partition; one small row per
+    partition comes back.
+    """
+    from pyspark.sql import functions as F
+
+    if not path_exists(spark, path):
+        return {}
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.parquet").load(path).select("path", "length"))
+    value = F.regexp_extract("path", f"/{column}=([^/]+)/", 1)
+    rows = files.groupBy(value.alias("v")).agg(F.sum("length").alias("n")).collect()
+    return {r.v: int(r.n) for r in rows if r.v}

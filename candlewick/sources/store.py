@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candlewick.sources.schemas import STORED_EVENTS, STORED_TICKS
-from candlewick.sources.storage import directory_bytes, list_partition_values, overwrite_partitions, path_exists
+from candlewick.sources.storage import list_partition_values, overwrite_partitions, partition_bytes, path_exists
 
 SCHEMAS = {"price_ticks": STORED_TICKS, "market_events": STORED_EVENTS}
 INGESTED_AT = "_ingested_at"
@@ -156,7 +156,8 @@ class TimeSeriesStore:
         if horizon is not None:
             fold_in = fold_in.filter(F.col(INGESTED_AT) <= F.lit(horizon))
         dates = [r[0] for r in fold_in.select("date").distinct().collect()]
-        before = sum(directory_bytes(self.spark, f"{self.live}/date={d.isoformat()}") for d in dates)
+        live_bytes = partition_bytes(self.spark, self.live, "date")
+        before = sum(live_bytes.get(d.isoformat(), 0) for d in dates)
         if dates:
             rows = fold_in.select(*cols)
             hist = self._read(self.history)
@@ -177,7 +178,8 @@ class TimeSeriesStore:
             overwrite_partitions(rows.repartitionByRange(*order).sortWithinPartitions(*order), self.history, "date")
             if stage_path:
                 self._delete_own(stage_path)
-        after = sum(directory_bytes(self.spark, f"{self.history}/date={d.isoformat()}") for d in dates)
+        hist_bytes = partition_bytes(self.spark, self.history, "date")
+        after = sum(hist_bytes.get(d.isoformat(), 0) for d in dates)
         self.publish(compacted_through=through, ingest_horizon=horizon.isoformat() if horizon else st.get("ingest_horizon"))
         report = {"rewritten_dates": len(dates), "bytes_before": before, "bytes_after": after}
         self._log("compaction", through=through.isoformat(), **report)
