@@ -63,8 +63,12 @@ def export_archive(stores: list[TimeSeriesStore], tiers: DataFrame, archive_root
     """Copy archive-tier partitions to ``archive_root/<table>``; sources stay in place."""
     for s in stores:
         dates = tiers.filter((F.col("table_name") == s.table) & (F.col("tier") == "archive")).select("date")
-        rows = s.read().join(dates, "date", "left_semi")
-        overwrite_partitions(rows.repartition("date"), f"{archive_root.rstrip('/')}/{s.table}", "date")
+        rows = s.read().join(F.broadcast(dates), "date", "left_semi")
+        # Raw rows of one day can be huge: range partitioning splits a heavy day
+        # across tasks while keeping each file clustered by asset, newest first.
+        order = [F.col("date"), F.col("asset_id"), F.col("time").desc()]
+        overwrite_partitions(rows.repartitionByRange(*order).sortWithinPartitions(*order),
+                             f"{archive_root.rstrip('/')}/{s.table}", "date")
 
 
 def run_candle_policies(spark: SparkSession, ticks: TimeSeriesStore, events: TimeSeriesStore, candle_root: str,
