@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 STORAGE_CONF = "spark.candlewick.storage"
 
+# Layout version of the folders jobs keep state in; a new layout gets new folders.
+STORAGE_FORMAT = "2"
+
 
 def storage_root(spark: SparkSession) -> str:
     root = spark.conf.get(STORAGE_CONF, None)
@@ -31,7 +34,7 @@ def storage_root(spark: SparkSession) -> str:
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for one job over one input, so reruns find their own state."""
-    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
+    tag = hashlib.sha1(f"{STORAGE_FORMAT}:{source}".encode()).hexdigest()[:12]
     return f"{storage_root(spark)}/{job}/{tag}"
 
 
