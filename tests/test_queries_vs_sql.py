@@ -64,6 +64,7 @@ CASES = {
     "cash_balances": (jobs.cash_balances, TR.CASH_BALANCES_SQL),
     "portfolio_value": (jobs.portfolio_value, TR.PORTFOLIO_VALUE_SQL),
     "daily_trade_summary": (jobs.daily_trade_summary, TR.DAILY_TRADE_SUMMARY_SQL),
+    "halt_exposure": (jobs.halt_exposure, TR.HALT_EXPOSURE_SQL),
     "cascade_delete": (jobs.cascade_delete, M.REMAINING_AFTER_CASCADE_SQL),
     "ingest_ticks": (jobs.ingest_ticks, ING.STORED_TICKS_SQL),
     "ingest_market_events": (jobs.ingest_market_events, ING.STORED_EVENTS_SQL),
