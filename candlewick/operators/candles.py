@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.columns import (
     DEFAULT_AS_OF,
-    MICROS_PER_DAY,
     accepted_tick,
     bucket_start,
     ceil_micros,
@@ -255,13 +254,6 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
     jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
 
 
-__all__ = [
-    "KEY", "POLICIES", "accepted_ticks", "candles", "write_candles", "read_candles",
-    "policy_window", "recompute_range", "refresh_candles", "backfill_candles",
-    "reconcile_candles", "last_n_candles", "MICROS_PER_DAY",
-]
-
-
 # Reference SQL (DuckDB, tables as views under their names) for candles of
 # one width; {width_us} is the width in microseconds.
 _CANDLES_SQL = """

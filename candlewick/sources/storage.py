@@ -100,15 +100,6 @@ def list_partition_values(spark: SparkSession, path: str, column: str) -> list[s
     return sorted(out)
 
 
-def directory_bytes(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jpath):
-        return 0
-    return int(fs.getContentSummary(jpath).getLength())
-
-
 def partition_bytes(spark: SparkSession, path: str, column: str) -> dict[str, int]:
     """Bytes per partition value under a table folder.
 
