@@ -40,13 +40,21 @@ def events_in_range(events: DataFrame, event_type: str = "halt", start="2025-12-
 
 
 def latest_prices(ticks: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Newest accepted tick per asset at or before ``as_of``, by (time, seq)."""
-    t = accepted_ticks(ticks).filter(F.col("time") <= ts_lit(as_of))
-    k = tick_order_key("time", "seq")
-    cols = ["time", "seq", "symbol", "exchange", "bid", "ask", "last"]
-    return (t.withColumn("_k", k).groupBy("asset_id")
-             .agg(*[F.max_by(c, "_k").alias(c) for c in cols])
-             .select("asset_id", *cols))
+    """Newest accepted tick per asset at or before ``as_of``, by (time, seq).
+
+    Numeric fields and the winning order key come from one hash aggregate
+    (partial per task, so a hot asset is reduced before the shuffle). Text
+    fields cannot live in a hash-aggregate buffer, so symbol and exchange are
+    fetched by a semi join of the ticks to the winning (asset, key) pairs,
+    one row per asset, instead of sorting every tick for a sort aggregate.
+    """
+    t = accepted_ticks(ticks).filter(F.col("time") <= ts_lit(as_of)).withColumn("_k", tick_order_key("time", "seq"))
+    nums = t.groupBy("asset_id").agg(F.max("_k").alias("_k"),
+                                     *[F.max_by(c, "_k").alias(c) for c in ("time", "seq", "bid", "ask", "last")])
+    winners = nums.select("asset_id", "_k")
+    names = (t.select("asset_id", "_k", "symbol", "exchange").join(winners, ["asset_id", "_k"], "left_semi")
+              .groupBy("asset_id").agg(F.max("symbol").alias("symbol"), F.max("exchange").alias("exchange")))
+    return nums.join(names, "asset_id").select("asset_id", "time", "seq", "symbol", "exchange", "bid", "ask", "last")
 
 
 def listing_changes(ticks: DataFrame) -> DataFrame:
@@ -101,21 +109,26 @@ def late_tick_report(ticks: DataFrame, threshold=dt.timedelta(hours=1)) -> DataF
 
 
 def tick_quality_report(ticks: DataFrame, late_after=dt.timedelta(hours=1)) -> DataFrame:
-    """Daily data-quality counts per asset over raw ticks."""
+    """Daily data-quality counts per asset over raw ticks.
+
+    Row-level counts are one partial aggregation. Distinct seqs and late
+    ticks both come from the per-seq table that lateness needs anyway, so
+    all ticks are shuffled once (by seq), not once more for a distinct count.
+    """
     t = ticks.withColumn("date", utc_date("time"))
     counts = t.groupBy("asset_id", "date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("bid").isNull() | F.col("ask").isNull() | F.col("last").isNull(), 1)).alias("rejected"),
-        (F.count(F.lit(1)) - F.count_distinct("seq")).alias("redelivered"),
         F.count(F.when(F.col("bid") > F.col("ask"), 1)).alias("crossed"),
         F.count(F.when(F.col("volume").isNull() | (F.col("volume") == 0), 1)).alias("zero_volume"),
     )
     limit = int(late_after.total_seconds() * MICROS_PER_SECOND)
-    late = (tick_lateness(ticks).filter(F.col("lateness_us") > limit)
-            .groupBy("asset_id", utc_date("time").alias("date")).agg(F.count(F.lit(1)).alias("late")))
-    j = counts.join(late, on=[counts.asset_id.eqNullSafe(late.asset_id), counts.date == late.date], how="left")
-    return j.select(counts.asset_id, counts.date, "rows", "rejected", "redelivered", "crossed", "zero_volume",
-                    F.coalesce(late.late, F.lit(0)).cast("long").alias("late"))
+    per_seq = (tick_lateness(ticks).groupBy("asset_id", utc_date("time").alias("date"))
+               .agg(F.count(F.lit(1)).alias("_seqs"), F.count(F.when(F.col("lateness_us") > limit, 1)).alias("late")))
+    j = counts.join(per_seq, on=[counts.asset_id.eqNullSafe(per_seq.asset_id), counts.date == per_seq.date], how="left")
+    return j.select(counts.asset_id, counts.date, "rows", "rejected",
+                    (F.col("rows") - F.coalesce("_seqs", F.lit(0))).alias("redelivered"), "crossed", "zero_volume",
+                    F.coalesce(per_seq.late, F.lit(0)).cast("long").alias("late"))
 
 
 def distinct_accepted(ticks: DataFrame) -> DataFrame:
@@ -129,14 +142,21 @@ def distinct_accepted(ticks: DataFrame) -> DataFrame:
 
 
 def daily_exchange_summary(ticks: DataFrame) -> DataFrame:
-    """Per exchange and UTC day: distinct ticks, distinct assets, volume and first/last tick."""
+    """Per exchange and UTC day: distinct ticks, distinct assets, volume and first/last tick.
+
+    Two plain aggregations (per asset, then per exchange) count distinct
+    assets without the row expansion of a distinct-count aggregate.
+    """
     t = distinct_accepted(ticks).withColumn("date", utc_date("time"))
-    return t.groupBy("exchange", "date").agg(
-        F.count(F.lit(1)).alias("ticks"),
-        F.count_distinct("asset_id").alias("assets"),
-        F.sum("volume").cast("decimal(38,8)").alias("volume"),
-        F.min("time").alias("first_time"),
-        F.max("time").alias("last_time"),
+    per_asset = t.groupBy("exchange", "date", "asset_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("volume").alias("_v"),
+        F.min("time").alias("_first"), F.max("time").alias("_last"))
+    return per_asset.groupBy("exchange", "date").agg(
+        F.sum("_n").alias("ticks"),
+        F.count(F.lit(1)).alias("assets"),
+        F.sum("_v").cast("decimal(38,8)").alias("volume"),
+        F.min("_first").alias("first_time"),
+        F.max("_last").alias("last_time"),
     )
 
 
