@@ -44,3 +44,15 @@ def test_stream_latest_prices_never_regress(spark, scratch_dir):
     all_ticks = spark.createDataFrame([t for c in chunks for t in c], PRICE_TICKS)
     want = sorted(tuple(r) for r in latest_prices(all_ticks, dt.datetime(2030, 1, 1, tzinfo=UTC)).collect())
     assert sorted(tuple(r) for r in job.read().collect()) == want
+
+
+def test_replayed_batch_counts_once(spark, scratch_dir):
+    ticks = spark.createDataFrame([_tick(1, 0, "10"), _tick(2, 1, "11"), _tick(3, 2, "9")], PRICE_TICKS)
+    later = spark.createDataFrame([_tick(4, 3, "12")], PRICE_TICKS)
+    job = StreamCandles(spark, f"{scratch_dir}/state")
+    job._process(ticks, 0)
+    job._process(ticks, 0)
+    job._process(later, 1)
+    job._process(later, 1)
+    want = Counter(tuple(r) for r in candles(ticks.unionByName(later), "1 minute").collect())
+    assert Counter(tuple(r) for r in job.read().collect()) == want
