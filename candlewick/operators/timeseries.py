@@ -58,10 +58,15 @@ def latest_prices(ticks: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 
 def listing_changes(ticks: DataFrame) -> DataFrame:
-    """Every listing of assets whose accepted ticks carry two or more (symbol, exchange) pairs."""
-    per_listing = (accepted_ticks(ticks).groupBy("asset_id", "symbol", "exchange")
-                   .agg(F.min("time").alias("first_time"), F.max("time").alias("last_time"),
-                        F.count_distinct("seq").alias("ticks")))
+    """Every listing of assets whose accepted ticks carry two or more (symbol, exchange) pairs.
+
+    Distinct seqs per listing come from two plain aggregations (per seq, then
+    per listing) rather than a distinct-count aggregate.
+    """
+    per_seq = (accepted_ticks(ticks).groupBy("asset_id", "symbol", "exchange", "seq")
+               .agg(F.min("time").alias("_first"), F.max("time").alias("_last")))
+    per_listing = per_seq.groupBy("asset_id", "symbol", "exchange").agg(
+        F.min("_first").alias("first_time"), F.max("_last").alias("last_time"), F.count(F.lit(1)).alias("ticks"))
     multi = per_listing.groupBy("asset_id").count().filter(F.col("count") >= 2).select("asset_id")
     return per_listing.join(multi, "asset_id", "left_semi").select(
         "asset_id", "symbol", "exchange", "first_time", "last_time", "ticks")
