@@ -45,7 +45,7 @@ def main(argv=None) -> None:
             raise SystemExit(f"unknown job {a.job!r}; see `python -m candlewick list`")
         df = getattr(jobs, a.job)(spark, a.base_dir)
         if a.output:
-            df.write.mode("overwrite").parquet(a.output)
+            df.write.mode("errorifexists").parquet(a.output)
         else:
             df.show(20, truncate=False)
         return

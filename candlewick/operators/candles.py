@@ -125,7 +125,7 @@ def with_date(candle_df: DataFrame) -> DataFrame:
 
 
 def write_candles(candle_df: DataFrame, path: str) -> None:
-    """Write a whole candle table partitioned by the UTC date of its bucket.
+    """Write a new candle table partitioned by the UTC date of its bucket (the path must not exist).
 
     One write task per date: a day of candles is bounded by listings times
     buckets per day, whatever the tick volume, so hashing on the date gives
@@ -135,7 +135,7 @@ def write_candles(candle_df: DataFrame, path: str) -> None:
     (with_date(candle_df)
         .repartition("date")
         .sortWithinPartitions("date", "asset_id", "bucket")
-        .write.mode("overwrite").option("compression", "zstd")
+        .write.mode("errorifexists").option("compression", "zstd")
         .partitionBy("date").parquet(path))
 
 
@@ -199,7 +199,7 @@ def recompute_range(spark: SparkSession, stored_path: str, ticks: DataFrame, wid
         parts.append(kept.select(*CANDLE_COLUMNS, "date"))
     new_parts = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     staging = f"{stored_path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    new_parts.write.mode("overwrite").partitionBy("date").parquet(staging)
+    new_parts.write.mode("errorifexists").partitionBy("date").parquet(staging)
     staged = read_candles(spark, staging)
     overwrite_partitions(staged.repartition("date"), stored_path, "date")
     _remove_own_folder(spark, staging)

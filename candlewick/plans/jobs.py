@@ -19,7 +19,7 @@ from candlewick.operators import trading as TR
 from candlewick.plans import lifecycle as L
 from candlewick.plans.session import prepare
 from candlewick.sources import ingest as ING
-from candlewick.sources.storage import job_dir, write_table
+from candlewick.sources.storage import job_dir, run_dir, write_table
 from candlewick.sources.store import TimeSeriesStore
 from candlewick.sources.tables import Catalog, table_path
 
@@ -29,7 +29,7 @@ CATALOGUE = ["assets", "stocks", "etfs", "cryptos", "exchanges", "currencies", "
 def _candle_job(spark: SparkSession, base_dir: str, width: str, name: str) -> DataFrame:
     prepare(spark)
     cat = Catalog(spark, base_dir)
-    out = f"{job_dir(spark, name, base_dir)}/{name}"
+    out = f"{run_dir(spark, name)}/{name}"
     C.write_candles(C.candles(cat.price_ticks, width), out)
     return C.read_candles(spark, out).select(*C.CANDLE_COLUMNS)
 
@@ -88,7 +88,7 @@ def publish_snapshot(spark: SparkSession, job: str, base_dir: str, tables: dict[
     root = f"{job_dir(spark, job, base_dir)}/snapshots/{time.time_ns():020d}"
     for name, df in tables.items():
         write_table(df, f"{root}/{name}.parquet")
-    spark.createDataFrame([(len(tables),)], "tables int").write.mode("overwrite").json(f"{root}/_PUBLISHED")
+    spark.createDataFrame([(len(tables),)], "tables int").write.mode("errorifexists").json(f"{root}/_PUBLISHED")
     return root
 
 

@@ -61,7 +61,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = None, mode: str = "overwrite") -> None:
+def write_table(df: DataFrame, path: str, partition_by: str | None = None, mode: str = "errorifexists") -> None:
     w = df.write.mode(mode).option("compression", "zstd")
     if partition_by:
         w = w.partitionBy(partition_by)

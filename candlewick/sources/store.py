@@ -169,7 +169,7 @@ class TimeSeriesStore:
                 # History partitions are both read and rewritten: stage the new contents first.
                 rows = rows.unionByName(hist.filter(F.col("date").isin(old)).select(*cols))
                 stage_path = f"{self.root}/_staging/compact-{time.time_ns()}"
-                rows.write.mode("overwrite").option("compression", "zstd").partitionBy("date").parquet(stage_path)
+                rows.write.mode("errorifexists").option("compression", "zstd").partitionBy("date").parquet(stage_path)
                 rows = self.spark.read.schema(self.schema).parquet(stage_path)
             else:
                 stage_path = None
