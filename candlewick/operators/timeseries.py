@@ -22,18 +22,31 @@ from candlewick.operators.candles import accepted_ticks, ticks_between
 from candlewick.operators.ranking import dense_rank_by
 
 
-def ticks_in_range(ticks: DataFrame, symbol: str = "QVX", exchange: str = "XBRV",
-                   start="2025-12-30", end="2025-12-31") -> DataFrame:
-    """Ticks of one listing (exact match) in [start, end), newest first with a dense rank."""
-    sel = ticks_between(ticks, start, end).filter((F.col("symbol") == symbol) & (F.col("exchange") == exchange))
+def ticks_in_range(ticks: DataFrame, symbol: str | None = "QVX", exchange: str | None = "XBRV",
+                   start="2025-12-30", end="2025-12-31", asset_id: str | None = None) -> DataFrame:
+    """Ticks of one listing (or one asset) in [start, end), newest first with a dense rank.
+
+    With ``asset_id`` the asset's ticks under every listing are returned;
+    otherwise the listing (symbol, exchange) is matched exactly as stored.
+    """
+    sel = ticks_between(ticks, start, end)
+    if asset_id is not None:
+        sel = sel.filter(F.col("asset_id") == asset_id)
+    else:
+        sel = sel.filter((F.col("symbol") == symbol) & (F.col("exchange") == exchange))
     if "date" in sel.columns:
         sel = sel.drop("date")
     return dense_rank_by(sel, [F.col("time").desc(), F.col("seq").desc()], ["time", "seq"])
 
 
-def events_in_range(events: DataFrame, event_type: str = "halt", start="2025-12-01", end="2026-01-01") -> DataFrame:
-    """Events of one kind (trimmed, case-insensitive) in [start, end), newest first with a dense rank."""
-    sel = ticks_between(events, start, end).filter(F.lower(strip_ws("event_type")) == event_type.strip().lower())
+def events_in_range(events: DataFrame, event_type: str | None = "halt", start="2025-12-01", end="2026-01-01",
+                    asset_id: str | None = None) -> DataFrame:
+    """Events of one kind (trimmed, case-insensitive) and/or one asset in [start, end), newest first."""
+    sel = ticks_between(events, start, end)
+    if event_type is not None:
+        sel = sel.filter(F.lower(strip_ws("event_type")) == event_type.strip().lower())
+    if asset_id is not None:
+        sel = sel.filter(F.col("asset_id") == asset_id)
     if "date" in sel.columns:
         sel = sel.drop("date")
     return dense_rank_by(sel, [F.col("time").desc()], ["time"])
