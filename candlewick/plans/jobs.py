@@ -155,6 +155,11 @@ def halt_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.halt_intervals(_cat(spark, base_dir).market_events)
 
 
+def halt_reopen_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Halt counts and reopen latency per exchange and UTC day."""
+    return H.halt_reopen_latency(_cat(spark, base_dir).market_events)
+
+
 def ticks_during_halts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ticks stamped while their asset was halted."""
     cat = _cat(spark, base_dir)

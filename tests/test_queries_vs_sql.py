@@ -31,6 +31,7 @@ CASES = {
     "late_tick_report": (jobs.late_tick_report, TS.LATE_TICKS_SQL),
     "daily_exchange_summary": (jobs.daily_exchange_summary, TS.DAILY_EXCHANGE_SUMMARY_SQL),
     "halt_intervals": (jobs.halt_intervals, H.HALT_INTERVALS_SQL),
+    "halt_reopen_latency": (jobs.halt_reopen_latency, H.HALT_REOPEN_LATENCY_SQL),
     "ticks_during_halts": (jobs.ticks_during_halts, H.TICKS_DURING_HALTS_SQL),
     "enrich_ticks": (jobs.enrich_ticks, EN.ENRICHED_TICKS_SQL),
     "stock_view": (jobs.stock_view, K.STOCK_VIEW_SQL),
