@@ -62,6 +62,11 @@ def candles_custom_width(spark: SparkSession, base_dir: str, width_minutes: int
     return C.candles(Catalog(spark, base_dir).price_ticks, width_minutes)
 
 
+def vwap_by_bucket(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly volume-weighted average price per listing."""
+    return C.vwap_by_bucket(_cat(spark, base_dir).price_ticks, "1 hour")
+
+
 def last_n_candles(spark: SparkSession, base_dir: str) -> DataFrame:
     """The newest 24 closed hourly candles of every listing."""
     prepare(spark)
