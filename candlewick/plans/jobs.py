@@ -411,6 +411,12 @@ def cash_balances(spark: SparkSession, base_dir: str) -> DataFrame:
     return TR.cash_balances(cat.user_balances, _valid(cat), cat.users)
 
 
+def balance_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """End-of-day cash per user and currency on each day it changed."""
+    cat = _cat(spark, base_dir)
+    return TR.balance_history(cat.user_balances, _valid(cat), cat.users)
+
+
 def portfolio_value(spark: SparkSession, base_dir: str) -> DataFrame:
     cat = _cat(spark, base_dir)
     return TR.portfolio_value(_valid(cat), cat.assets, cat.price_ticks)

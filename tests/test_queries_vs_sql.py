@@ -64,6 +64,7 @@ CASES = {
     "validate_orders": (jobs.validate_orders, TR.ORDER_VALIDATION_SQL),
     "positions": (jobs.positions, TR.POSITIONS_SQL),
     "cash_balances": (jobs.cash_balances, TR.CASH_BALANCES_SQL),
+    "balance_history": (jobs.balance_history, TR.BALANCE_HISTORY_SQL),
     "portfolio_value": (jobs.portfolio_value, TR.PORTFOLIO_VALUE_SQL),
     "daily_trade_summary": (jobs.daily_trade_summary, TR.DAILY_TRADE_SUMMARY_SQL),
     "halt_exposure": (jobs.halt_exposure, TR.HALT_EXPOSURE_SQL),
