@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.columns import (
     DEFAULT_AS_OF,
+    MICROS_PER_DAY,
     accepted_tick,
     bucket_start,
     ceil_micros,
@@ -88,6 +89,36 @@ def vwap_by_bucket(ticks: DataFrame, width="1 hour") -> DataFrame:
     return out.select(*KEY, "ticks", "volume", "notional", vwap.alias("vwap"))
 
 
+def candle_gaps(ticks: DataFrame, width="1 hour") -> DataFrame:
+    """Runs of empty buckets between two candles of the same listing.
+
+    One row per gap: ``gap_start`` is the first bucket without a tick,
+    ``gap_end`` the next bucket with one, ``missing_buckets`` the count in
+    between. Long gaps point at feed outages, short ones at quiet markets.
+    The next bucket is found in two steps so that no window spans a whole
+    listing: within each (listing, UTC day) by the buckets of that day, and
+    across days by one (first, last) row per listing and day. Both steps
+    read the distinct buckets, which are checkpointed so the ticks are
+    scanned and reduced once.
+    """
+    from candlewick.sources.storage import cut_lineage
+
+    w = width_micros(width)
+    listing = ["asset_id", "symbol", "exchange"]
+    b = cut_lineage(accepted_ticks(ticks)
+                    .select(*listing, F.unix_micros(bucket_start("time", width)).alias("_b"))
+                    .distinct()
+                    .withColumn("_day", F.floor(F.col("_b") / F.lit(MICROS_PER_DAY)).cast("long")))
+    in_day = b.select(*listing, "_b", F.lead("_b").over(Window.partitionBy(*listing, "_day").orderBy("_b")).alias("_next"))
+    days = b.groupBy(*listing, "_day").agg(F.min("_b").alias("_first"), F.max("_b").alias("_last"))
+    across = days.select(*listing, F.col("_last").alias("_b"),
+                         F.lead("_first").over(Window.partitionBy(*listing).orderBy("_day")).alias("_next"))
+    pairs = in_day.unionByName(across).filter(F.col("_next") - F.col("_b") > F.lit(w))
+    return pairs.select(*listing, F.timestamp_micros(F.col("_b") + F.lit(w)).alias("gap_start"),
+                        F.timestamp_micros("_next").alias("gap_end"),
+                        ((F.col("_next") - F.col("_b")) / F.lit(w) - 1).cast("long").alias("missing_buckets"))
+
+
 def candle_partials(ticks: DataFrame, width="1 minute") -> DataFrame:
     """Candles that keep the (time, seq) keys of their open and close ticks.
 
@@ -334,3 +365,16 @@ SELECT to_timestamp(0) + to_microseconds(b) AS bucket, asset_id, symbol, exchang
        CASE WHEN volume <> 0 THEN round(CAST(notional AS DOUBLE) / CAST(volume AS DOUBLE), 6) END AS vwap
 FROM g
 """
+
+# Reference SQL (DuckDB): runs of empty hourly buckets between two candles of a listing.
+HOURLY_CANDLE_GAPS_SQL = """
+WITH c AS (
+  SELECT DISTINCT asset_id, symbol, exchange, epoch_us(time) - (epoch_us(time) % 3600000000) AS b
+  FROM price_ticks
+  WHERE time IS NOT NULL AND asset_id IS NOT NULL AND symbol IS NOT NULL AND exchange IS NOT NULL
+    AND bid IS NOT NULL AND ask IS NOT NULL AND last IS NOT NULL
+), n AS (SELECT *, lead(b) OVER (PARTITION BY asset_id, symbol, exchange ORDER BY b) AS nb FROM c)
+SELECT asset_id, symbol, exchange, to_timestamp(0) + to_microseconds(b + 3600000000) AS gap_start,
+       to_timestamp(0) + to_microseconds(nb) AS gap_end, (nb - b) // 3600000000 - 1 AS missing_buckets
+FROM n WHERE nb - b > 3600000000
+"""

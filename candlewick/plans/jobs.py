@@ -67,6 +67,11 @@ def vwap_by_bucket(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.vwap_by_bucket(_cat(spark, base_dir).price_ticks, "1 hour")
 
 
+def candle_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of empty hourly buckets inside each listing's trading span."""
+    return C.candle_gaps(_cat(spark, base_dir).price_ticks, "1 hour")
+
+
 def last_n_candles(spark: SparkSession, base_dir: str) -> DataFrame:
     """The newest 24 closed hourly candles of every listing."""
     prepare(spark)
