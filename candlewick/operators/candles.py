@@ -119,6 +119,33 @@ def candle_gaps(ticks: DataFrame, width="1 hour") -> DataFrame:
                         ((F.col("_next") - F.col("_b")) / F.lit(w) - 1).cast("long").alias("missing_buckets"))
 
 
+def candle_returns(ticks: DataFrame, width="1 hour") -> DataFrame:
+    """Close-to-close return of every candle against the listing's previous candle.
+
+    ``ret`` is ``close / prev_close - 1`` rounded to eight places; it is null
+    for a listing's first candle and where the previous close is zero. The
+    previous close comes from within the (listing, UTC day) for all but the
+    first candle of a day, and from one (first, last) row per listing and
+    day otherwise, so no window spans a whole listing. The candles are
+    checkpointed because both steps read them.
+    """
+    from candlewick.sources.storage import cut_lineage
+
+    listing = ["asset_id", "symbol", "exchange"]
+    c = cut_lineage(candles(ticks, width).select("bucket", *listing, "close")
+                    .withColumn("_day", F.floor(F.unix_micros("bucket") / F.lit(MICROS_PER_DAY)).cast("long")))
+    in_day = (c.withColumn("prev_close", F.lag("close").over(Window.partitionBy(*listing, "_day").orderBy("bucket")))
+              .filter(F.col("prev_close").isNotNull())
+              .select("bucket", *listing, "close", "prev_close"))
+    days = c.groupBy(*listing, "_day").agg(F.min("bucket").alias("bucket"), F.min_by("close", "bucket").alias("close"),
+                                           F.max_by("close", "bucket").alias("_last"))
+    first = days.select("bucket", *listing, "close",
+                        F.lag("_last").over(Window.partitionBy(*listing).orderBy("_day")).alias("prev_close"))
+    ret = F.when(F.col("prev_close") != 0,
+                 F.round(F.col("close").cast("double") / F.col("prev_close").cast("double") - F.lit(1.0), 8))
+    return in_day.unionByName(first).select("*", ret.alias("ret"))
+
+
 def candle_partials(ticks: DataFrame, width="1 minute") -> DataFrame:
     """Candles that keep the (time, seq) keys of their open and close ticks.
 
@@ -378,3 +405,13 @@ SELECT asset_id, symbol, exchange, to_timestamp(0) + to_microseconds(b + 3600000
        to_timestamp(0) + to_microseconds(nb) AS gap_end, (nb - b) // 3600000000 - 1 AS missing_buckets
 FROM n WHERE nb - b > 3600000000
 """
+
+# Reference SQL (DuckDB): hourly close-to-close returns against the listing's previous candle.
+HOURLY_CANDLE_RETURNS_SQL = """
+WITH c AS (""" + HOURLY_CANDLES_SQL + """),
+     l AS (SELECT bucket, asset_id, symbol, exchange, close,
+                  lag(close) OVER (PARTITION BY asset_id, symbol, exchange ORDER BY bucket) AS prev_close FROM c)
+SELECT bucket, asset_id, symbol, exchange, close, prev_close,
+       CASE WHEN prev_close <> 0 THEN round(CAST(close AS DOUBLE) / CAST(prev_close AS DOUBLE) - 1.0, 8) END AS ret
+FROM l
+"""

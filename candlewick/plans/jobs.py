@@ -72,6 +72,11 @@ def candle_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.candle_gaps(_cat(spark, base_dir).price_ticks, "1 hour")
 
 
+def candle_returns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly close-to-close returns per listing."""
+    return C.candle_returns(_cat(spark, base_dir).price_ticks, "1 hour")
+
+
 def last_n_candles(spark: SparkSession, base_dir: str) -> DataFrame:
     """The newest 24 closed hourly candles of every listing."""
     prepare(spark)

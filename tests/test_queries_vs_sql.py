@@ -24,6 +24,7 @@ CASES = {
     "last_n_candles": (jobs.last_n_candles, C.LAST_24_HOURLY_CANDLES_SQL),
     "vwap_by_bucket": (jobs.vwap_by_bucket, C.HOURLY_VWAP_SQL),
     "candle_gaps": (jobs.candle_gaps, C.HOURLY_CANDLE_GAPS_SQL),
+    "candle_returns": (jobs.candle_returns, C.HOURLY_CANDLE_RETURNS_SQL),
     "ticks_in_range": (jobs.ticks_in_range, TS.QVX_TICKS_ON_DEC_30_SQL),
     "events_in_range": (jobs.events_in_range, TS.DECEMBER_HALTS_SQL),
     "latest_prices": (jobs.latest_prices, TS.LATEST_PRICES_SQL),
