@@ -57,3 +57,25 @@ def test_candle_gaps_by_hand(spark):
         ("XA", t(1, 13), t(1, 23), 10),
         ("XA", t(2, 0), t(3, 1), 25),
     ]
+
+
+def test_candle_returns_by_hand(spark):
+    # Made-up ticks for this test.
+    def tick(ts, last, seq):
+        return (ts, "a1", "AAA", "XA", D("1"), D("1"), D(last), D("1"), "feed", seq)
+
+    ticks = spark.createDataFrame([
+        tick(t(1, 9, 10), "10", 1),
+        tick(t(1, 9, 50), "12", 2),
+        tick(t(1, 10, 30), "0", 3),
+        tick(t(1, 11, 0), "5", 4),
+        tick(t(3, 1, 0), "6", 5),     # 2 March has no candle
+    ], PRICE_TICKS)
+    got = sorted((r.bucket.astimezone(UTC), r.close, r.prev_close, r.ret)
+                 for r in C.candle_returns(ticks, "1 hour").collect())
+    assert got == [
+        (t(1, 9), D("12"), None, None),
+        (t(1, 10), D("0"), D("12"), -1.0),
+        (t(1, 11), D("5"), D("0"), None),
+        (t(3, 1), D("6"), D("5"), 0.2),
+    ]
