@@ -22,6 +22,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.llm.arrays import SliceHashes, ragged, slices
+
 Ranks = dict[bytes, int]
 
 #: How the vocabularies here split text: contractions, then letters, numbers or signs with one space before them, then white space.
@@ -134,39 +136,12 @@ def pair_merger(ranks: Ranks) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Indexes of all runs [start, start + length), end to end."""
-    ends = np.cumsum(lengths)
-    return np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)
-
-
-class PieceHashes:
-    """64-bit hashes of slices of a byte array, from one pass over its bytes."""
-
-    BASE = 0x9E3779B97F4A7C15
-
-    def __init__(self) -> None:
-        self.values = np.random.default_rng(20).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
-        self.powers = self.inverses = np.ones(1, np.uint64)
-
-    def of(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        if len(self.powers) <= len(data):
-            n = 2 * len(data) + 1
-            inverse = pow(self.BASE, -1, 1 << 64)
-            self.powers = np.cumprod(np.r_[np.uint64(1), np.full(n, self.BASE, np.uint64)])
-            self.inverses = np.cumprod(np.r_[np.uint64(1), np.full(n, inverse, np.uint64)])
-        sums = np.r_[np.uint64(0), np.cumsum(self.values[data] * self.powers[:len(data)])]
-        h = (sums[ends] - sums[starts]) * self.inverses[starts] + (ends - starts).astype(np.uint64)
-        h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-        return h ^ (h >> np.uint64(32))
-
-
 class ColumnEncoder:
     """Encodes many texts at once; remembers at most about ``cache_size`` pieces."""
 
     def __init__(self, ranks: Ranks, classes: np.ndarray, cache_size: int = 1 << 20) -> None:
         self.merge, self.classes, self.cache_size = pair_merger(ranks).encode_ordinary, classes, cache_size
-        self.hashes = PieceHashes()
+        self.hashes = SliceHashes()
         self.mask = np.uint64((1 << (2 * cache_size - 1).bit_length()) - 1)
         self._forget()
 
@@ -213,19 +188,6 @@ class ColumnEncoder:
         return [ids[i:j] for i, j in zip(ends, ends[1:])]
 
 
-def slices(texts: pa.Array, most: int = 1 << 20) -> Iterator[list[str]]:
-    """Texts of a column in order, some at a time: up to about ``most`` characters, or one text that is longer."""
-    held, size = [], 0
-    for text in texts:
-        held.append(text.as_py() or "")
-        size += len(held[-1])
-        if size >= most:
-            yield held
-            held, size = [], 0
-    if held:
-        yield held
-
-
 def read_ranks(path: str) -> Ranks:
     """Vocabulary of a rank file: a token in base 64 and its rank on each line."""
     with open(path, "rb") as lines:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from candlewick.llm.byte_pairs import decode_ids, encode_texts, read_ranks, tokenizer_file
 from candlewick.llm.exact_dedup import exact_duplicates
 from candlewick.llm.packing import pack_documents
+from candlewick.llm.repeated_passages import remove_repeated_passages
 from candlewick.llm.toxicity import Lexicon, learn_lexicon, toxicity_scores
 
 #: Documents that score as much or more count as toxic.
@@ -50,3 +51,9 @@ def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents packed into training sequences of 1024 tokens."""
     return pack_documents(_table(spark, base_dir, "documents"), read_ranks(tokenizer_file("byte_bpe_50k.tiktoken")))
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without passages of 13 words that an earlier one has."""
+    left = remove_repeated_passages(_table(spark, base_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
