@@ -37,8 +37,12 @@ class SliceHashes:
 
     def of_windows(self, values: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
         """Hash of the ``width`` 64-bit values from each start."""
+        return self.of_values(values, starts, starts + width)
+
+    def of_values(self, values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hash of each slice [start, end) of 64-bit values."""
         self._reach(len(values))
-        return self._mixed(values, starts, starts + width)
+        return self._mixed(values, starts, ends)
 
     def _mixed(self, values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         sums = np.r_[np.uint64(0), np.cumsum(values * self.powers[:len(values)])]
@@ -84,3 +88,11 @@ def joined_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, counts:
     bounds = np.r_[0, stops][np.r_[0, np.cumsum(counts)]]
     whole = out.tobytes()
     return [whole[a:max(a, b - 1)] for a, b in zip(bounds.tolist(), bounds[1:].tolist())]
+
+
+def remaining_texts(data: np.ndarray, starts: np.ndarray, gone: np.ndarray, counts: np.ndarray) -> list[bytes]:
+    """Each text without the words that are gone, every other word with the white space after it."""
+    lengths = np.diff(np.r_[starts, len(data)]) * ~gone
+    whole = data[ragged(starts, lengths)].tobytes()
+    bounds = np.r_[0, np.cumsum(lengths)][np.r_[0, np.cumsum(counts)]].tolist()
+    return [whole[a:b].rstrip(b" \t\n\r\v\f") for a, b in zip(bounds, bounds[1:])]

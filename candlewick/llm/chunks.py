@@ -33,13 +33,17 @@ def key_ranges(docs: DataFrame) -> int:
     return int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def in_chunks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``chunk``, ``doc_id`` and ``text`` (null: empty), with about CHUNK_BYTES of text in a chunk."""
+def in_chunks(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int]:
+    """``chunk``, ``doc_id`` and ``text`` (null: empty), with about CHUNK_BYTES of text in a chunk; the number of chunks.
+
+    A document's chunk is the 64-bit hash of its id modulo that number.
+    """
     text = F.coalesce(F.col(text_col), F.lit(""))
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     chunks = max(key_ranges(docs), -(-size // CHUNK_BYTES))
     key = F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text))
-    return docs.select(F.pmod(F.xxhash64(key), F.lit(chunks)).cast("int").alias("chunk"), F.coalesce(F.col(id_col).cast("long"), F.lit(int(NO_ID))).alias("doc_id"), text.alias("text"))
+    rows = docs.select(F.pmod(F.xxhash64(key), F.lit(chunks)).cast("int").alias("chunk"), F.coalesce(F.col(id_col).cast("long"), F.lit(int(NO_ID))).alias("doc_id"), text.alias("text"))
+    return rows, chunks
 
 
 class Question:
@@ -81,6 +85,13 @@ class Question:
         by_entry[self.order] = found
         return by_entry[self.entry]
 
+    def values(self, answers: pa.Table, column: str) -> np.ndarray:
+        """The 64-bit answer for each entry."""
+        by_range = dict(zip(answers.column("key_range").to_pylist(), answers.column(column).to_pylist()))
+        found = np.empty(len(self.hashes), np.int64)
+        found[self.order] = np.frombuffer(b"".join(by_range[r] for r in sorted(by_range)), np.int64)
+        return found
+
 
 def answer(questions: DataFrame, judge: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
     """One bit for every hash that chunks have sent; ``judge`` gets all hashes of a range with their documents."""

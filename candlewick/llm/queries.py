@@ -9,6 +9,7 @@ from candlewick.llm.byte_pairs import decode_ids, encode_texts, read_ranks, toke
 from candlewick.llm.exact_dedup import exact_duplicates
 from candlewick.llm.packing import pack_documents
 from candlewick.llm.repeated_passages import remove_repeated_passages
+from candlewick.llm.shingle_join import similar_documents
 from candlewick.llm.toxicity import Lexicon, learn_lexicon, toxicity_scores
 
 #: Documents that score as much or more count as toxic.
@@ -57,3 +58,8 @@ def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without passages of 13 words that an earlier one has."""
     left = remove_repeated_passages(_table(spark, base_dir, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles."""
+    return similar_documents(_table(spark, base_dir, "documents"), width=4, percent=85)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.llm.arrays import SliceHashes, joined_words, slices, word_bounds
+from candlewick.llm.arrays import SliceHashes, joined_words, remaining_texts, slices, word_bounds
 from candlewick.llm.chunks import NO_ID, QUESTION, Question, answer, in_chunks, in_other_documents, in_smaller_documents, key_ranges
 
 #: Remainders modulo PERIOD; every difference modulo PERIOD is one between two of them.
@@ -64,11 +64,12 @@ class Words:
         return windows, self._question(windows, self.window, ranges)
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text", keep_layout: bool = False) -> DataFrame:
     """Texts without the words of any ``window`` consecutive words that also occur in a document with a smaller id.
 
     Returns ``doc_id``, ``n_words``, ``n_removed`` and ``kept``, the remaining
-    words joined by one space, for every input row. Words are separated by
+    words joined by one space, for every input row; with ``keep_layout`` the
+    white space around them stays as it was. Words are separated by
     ASCII white space and compared as they are. Windows are judged on the
     input, so the order of removal does not matter. A null text has no words.
     Rows with equal ids never remove each other's words; rows without an id
@@ -77,7 +78,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "d
     if window < PERIOD:
         raise ValueError(f"window must be at least {PERIOD}")
     ranges = key_ranges(docs)
-    chunks = in_chunks(docs, id_col, text_col)
+    chunks, _ = in_chunks(docs, id_col, text_col)
 
     def ask_anchors(key: tuple, rows: pa.Table) -> pa.Table:
         return Words(rows, window).anchors(ranges)[1].rows(key[0].as_py())
@@ -97,7 +98,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "d
             data, starts, ends, counts = word_bounds([t.encode() for t in texts])
             gone = removed[word:word + len(starts)]
             left = counts - np.diff(np.r_[0, np.cumsum(gone)][np.r_[0, np.cumsum(counts)]])
-            kept += joined_words(data, starts[~gone], ends[~gone], left)
+            if keep_layout:
+                rest = remaining_texts(data, starts, gone, counts)
+                kept += [t.encode() if n == m else r for t, r, n, m in zip(texts, rest, counts, left)]
+            else:
+                kept += joined_words(data, starts[~gone], ends[~gone], left)
             n_removed.append(counts - left)
             text, word = text + len(texts), word + len(starts)
         ids = rows.column("doc_id").to_numpy()
