@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from candlewick.llm.byte_pairs import decode_ids, encode_texts, read_ranks, tokenizer_file
 from candlewick.llm.exact_dedup import exact_duplicates
+from candlewick.llm.nearest import nearest_vectors
 from candlewick.llm.packing import pack_documents
+from candlewick.llm.pages import main_texts
 from candlewick.llm.repeated_passages import remove_repeated_passages
 from candlewick.llm.shingle_join import similar_documents
 from candlewick.llm.toxicity import Lexicon, learn_lexicon, toxicity_scores
@@ -63,3 +65,13 @@ def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles."""
     return similar_documents(_table(spark, base_dir, "documents"), width=4, percent=85)
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return nearest_vectors(_table(spark, base_dir, "embeddings"), "vec_id % 20 = 0")
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Article text of every web page."""
+    return main_texts(_table(spark, base_dir, "pages"))
