@@ -25,7 +25,7 @@ from candlewick.llm.components import components
 from candlewick.sources.storage import cut_lineage
 
 #: Coordinates of a point, and points in a leaf of the tree.
-COORDINATES = 32
+COORDINATES = 256
 LEAF = 64
 
 #: Most points of one gathering that one task compares with each other.
@@ -68,7 +68,7 @@ class Sets:
         return self.shingles[self.bounds[i]:self.bounds[i + 1]]
 
     def points(self) -> np.ndarray:
-        cell = self.owner * COORDINATES + (self.shingles >> np.uint64(59)).astype(np.int64)
+        cell = self.owner * COORDINATES + (self.shingles >> np.uint64(56)).astype(np.int64)
         return np.bincount(cell, minlength=len(self.ids) * COORDINATES).astype(np.int32).reshape(-1, COORDINATES)
 
 
@@ -141,7 +141,7 @@ def tree_search(queries: np.ndarray, points: np.ndarray, percent: int) -> tuple[
         leaf = points[order[at:at + LEAF]]
         sizes = leaf.sum(1)
         inside = np.flatnonzero(_similar(np.minimum(queries, leaf.max(0)).sum(1), n_queries, sizes[0], percent))
-        for some in np.array_split(inside, -(-len(inside) // 256) or 1):
+        for some in np.array_split(inside, -(-len(inside) // 64) or 1):
             overlap = np.minimum(queries[some][:, None, :], leaf[None]).sum(2)
             q, p = np.nonzero(_similar(overlap, n_queries[some][:, None], sizes[None], percent))
             found_q.append(some[q])
@@ -221,19 +221,25 @@ def _links(texts: DataFrame, pairs: DataFrame, chunk: Column, other_chunk: Colum
     return texts.groupBy("chunk").cogroup(foreign.union(asked).groupBy("chunk")).applyInArrow(compare, "a long, b long")
 
 
+def _labelled(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) with the components that both belong to so far."""
+    for side in ("a", "b"):
+        label = labels.select(F.col("doc_id").alias(side), F.col("component_id").alias(f"label_{side}"))
+        pairs = pairs.join(label, side, "left").withColumn(f"label_{side}", F.coalesce(f"label_{side}", side))
+    return pairs
+
+
 def _open_pairs(members: DataFrame, labels: DataFrame, percent: int, tasks: int) -> DataFrame:
     """Pairs of different components within a gathering that may be similar by their points."""
-    label = F.coalesce("component_id", "doc_id")
-    known = members.select("doc_id", "point", F.explode("smallest").alias("smallest")).join(labels, "doc_id", "left").withColumn("label", label).drop("component_id")
-    firsts = labels.select(F.col("doc_id").alias("smallest"), F.col("component_id").alias("first"))
-    known = cut_lineage(known.join(firsts, "smallest", "left").withColumn("open", F.col("label") != F.coalesce("first", "smallest")).drop("first"))
+    known = cut_lineage(_labelled(members.select(F.col("doc_id").alias("a"), F.explode("smallest").alias("b")), labels)
+                        .select(F.col("a").alias("doc_id"), F.col("b").alias("smallest"), F.col("label_a").alias("label"), (F.col("label_a") != F.col("label_b")).alias("open")))
     sizes = (known.groupBy("smallest").agg(F.count(F.lit(1)).alias("n"), F.count_if("open").alias("m")).where("m > 0")
              .select("smallest", F.ceil(F.col("n") / BLOCK).cast("int").alias("n"), F.ceil(F.col("m") / BLOCK).cast("int").alias("m")))
     known = known.join(sizes, "smallest")
     mine, all_of = (F.pmod(F.xxhash64("doc_id"), F.col(c)).cast("int") for c in ("m", "n"))
-    sides = (known.where("open").select("smallest", "doc_id", "label", "point", mine.alias("i"), F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("j"), F.lit(True).alias("query"))
-             .union(known.select("smallest", "doc_id", "label", "point", F.explode(F.sequence(F.lit(0), F.col("m") - 1)), all_of, F.lit(False))))
-    sides = sides.withColumn("task", F.pmod(F.xxhash64("smallest", "i", "j"), F.lit(8 * tasks)))
+    sides = (known.where("open").select("smallest", "doc_id", "label", mine.alias("i"), F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("j"), F.lit(True).alias("query"))
+             .union(known.select("smallest", "doc_id", "label", F.explode(F.sequence(F.lit(0), F.col("m") - 1)), all_of, F.lit(False))))
+    sides = sides.join(members.select("doc_id", "point"), "doc_id").withColumn("task", F.pmod(F.xxhash64("smallest", "i", "j"), F.lit(8 * tasks)))
 
     def search(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("smallest", "ascending"), ("i", "ascending"), ("j", "ascending")])
@@ -270,12 +276,16 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_col
     members = cut_lineage(_gatherings(chunks, width, percent, ranges))
     texts = members.where("text is not null").select("chunk", "doc_id", "text")
     chunk_of = lambda c: F.pmod(F.xxhash64(c), F.lit(number)).cast("int")
-    pairs = members.select(F.col("doc_id").alias("a"), F.explode("smallest").alias("b")).where("a <> b")
-    links = cut_lineage(_links(texts, pairs, chunk_of("a"), chunk_of("b"), width, percent))
-    found = components(links)
-    left = cut_lineage(_open_pairs(members.where("text is not null"), found, percent, ranges))
-    more = cut_lineage(_links(texts, left, chunk_of("a"), chunk_of("b"), width, percent))
-    if not more.isEmpty():
-        found = components(found.select(F.col("doc_id").alias("a"), F.col("component_id").alias("b")).union(more))
+    found = members.select("doc_id", F.col("doc_id").alias("component_id")).limit(0)
+    turns = (
+        # Every document with the smallest one it gathers with, then with those of its other gatherings, then with all that are left.
+        lambda: members.select(F.col("doc_id").alias("a"), F.array_min("smallest").alias("b")).where("a <> b"),
+        lambda: _labelled(members.select(F.col("doc_id").alias("a"), F.explode("smallest").alias("b")), found).where("label_a <> label_b").select("a", "b"),
+        lambda: _open_pairs(members.where("text is not null"), found, percent, ranges),
+    )
+    for pairs in turns:
+        links = cut_lineage(_links(texts, cut_lineage(pairs()), chunk_of("a"), chunk_of("b"), width, percent))
+        if not links.isEmpty():
+            found = components(found.select(F.col("doc_id").alias("a"), F.col("component_id").alias("b")).union(links))
     nameless = docs.where(F.col(id_col).isNull()).select(*(F.lit(None).cast("long").alias(c) for c in ("doc_id", "n_shingles", "component_id")))
     return members.join(found, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")).union(nameless)
