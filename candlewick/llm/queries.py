@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from candlewick.llm.byte_pairs import decode_ids, encode_texts, read_ranks, tokenizer_file
 from candlewick.llm.exact_dedup import exact_duplicates
+from candlewick.llm.licenses import license_notices
 from candlewick.llm.nearest import nearest_vectors
 from candlewick.llm.packing import pack_documents
 from candlewick.llm.pages import main_texts
@@ -75,3 +76,8 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Article text of every web page."""
     return main_texts(_table(spark, base_dir, "pages"))
+
+
+def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licence notices in all documents."""
+    return license_notices(_table(spark, base_dir, "documents"))
