@@ -58,9 +58,9 @@ class Matcher:
     def __init__(self, lexicon: Lexicon) -> None:
         self.automaton = ahocorasick.Automaton()
         for phrase in lexicon.exceptions:
-            self.automaton.add_word(phrase, (len(phrase), 0.0))
+            self.automaton.add_word(folded(phrase), (len(phrase), 0.0))
         for entry, weight in lexicon.weights.items():
-            self.automaton.add_word(entry, (len(entry), weight))
+            self.automaton.add_word(folded(entry), (len(entry), weight))
         if len(self.automaton):
             self.automaton.make_automaton()
 
