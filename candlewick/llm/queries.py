@@ -11,6 +11,7 @@ from candlewick.llm.licenses import license_notices
 from candlewick.llm.nearest import nearest_vectors
 from candlewick.llm.packing import pack_documents
 from candlewick.llm.pages import main_texts
+from candlewick.llm.repeated_bytes import remove_repeated_bytes
 from candlewick.llm.repeated_passages import remove_repeated_passages
 from candlewick.llm.shingle_join import similar_documents
 from candlewick.llm.toxicity import Lexicon, learn_lexicon, toxicity_scores
@@ -57,6 +58,12 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return pack_documents(_table(spark, base_dir, "documents"), read_ranks(tokenizer_file("byte_bpe_50k.tiktoken")))
 
 
+def documents_without_repeated_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without strings of 50 bytes that an earlier one has."""
+    left = remove_repeated_bytes(_table(spark, base_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without passages of 13 words that an earlier one has."""
     left = remove_repeated_passages(_table(spark, base_dir, "documents"))

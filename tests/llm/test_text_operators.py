@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -14,8 +15,10 @@ from candlewick.llm.byte_pairs import SPLIT_PATTERN, ColumnEncoder, code_point_c
 from candlewick.llm.exact_dedup import exact_duplicates
 from candlewick.llm.licenses import license_notices
 from candlewick.llm.packing import pack_documents, piece_bounds
+from candlewick.llm.repeated_bytes import Pieces, remove_repeated_bytes
 from candlewick.llm.repeated_passages import remove_repeated_passages
 from candlewick.llm.shingle_join import similar_documents
+from candlewick.llm.suffixes import starts_earlier
 from candlewick.llm.toxicity import Lexicon, Matcher, learn_lexicon, toxicity_scores
 
 SCHEMA = "doc_id long, text string, kept string, chunk int, score string"  # names that operators use themselves
@@ -57,6 +60,50 @@ def test_exact_duplicates(docs, rows):
     assert {r[0]: tuple(r[1:]) for r in exact_duplicates(docs).collect()} == want
 
 
+def without_repeated_bytes(rows, length):
+    """Brute force: every string of a length with the smallest document it starts in."""
+    first, out = {}, {}
+    for i, t in sorted(rows):
+        t = (t or "").encode()
+        for k in range(len(t) - length + 1):
+            first.setdefault(t[k:k + length], i)
+    for i, t in rows:
+        t = (t or "").encode()
+        gone = bytearray(len(t))
+        for k in range(len(t) - length + 1):
+            if first[t[k:k + length]] < i:
+                gone[k:k + length] = b"\1" * length
+        spans = sum(g and not (k and gone[k - 1]) for k, g in enumerate(gone))
+        out[i] = (len(t), sum(gone), spans, bytes(b for b, g in zip(t, gone) if not g))
+    return out
+
+
+@pytest.mark.parametrize("crowd", [10_000, 2])
+def test_repeated_bytes(docs, rows, crowd):
+    pieces = Pieces(pa.table({"doc_id": [i for i, _ in rows], "text": [t or "" for _, t in rows]}), 50, 8)
+    assert max(pieces.anchor_counts()[1]) > 2
+    assert {r[0]: tuple(r[1:4]) + (bytes(r[4]),) for r in remove_repeated_bytes(docs, crowd=crowd, block_bytes=5_000).collect()} == without_repeated_bytes(rows, 50)
+
+
+def test_repeated_bytes_of_odd_rows(spark):
+    same = "the same sixty characters stand in each of these odd rows, ok"
+    odd = spark.createDataFrame([(None, same), (7, same), (7, same), (None, same), (8, None), (3, "short")], "doc_id long, text string")
+    got = sorted(((r.doc_id or -1), r.n_bytes, r.n_removed) for r in remove_repeated_bytes(odd).collect())
+    n = len(same)
+    assert got == [(-1, n, n), (-1, n, n), (3, 5, 0), (7, n, 0), (7, n, 0), (8, 0, 0)]
+    assert remove_repeated_bytes(odd.where("doc_id > 99")).count() == 0
+
+
+def test_strings_on_the_transform():
+    rnd = random.Random(3)
+    for case in range(60):
+        text = bytes(rnd.choices(b"ab" if case % 2 else b"abc", k=rnd.randrange(1, 90))) * (1 + case % 3)
+        docs, length = sorted(rnd.choices(range(5), k=len(text))), rnd.randrange(1, 30)
+        turned = [(text * 30)[k:k + length] for k in range(len(text))]
+        first = {s: d for s, d in reversed(list(zip(turned, docs)))}
+        assert starts_earlier(np.frombuffer(text, np.uint8), np.array(docs), length).tolist() == [first[s] < d for s, d in zip(turned, docs)]
+
+
 def test_repeated_passages(docs, rows):
     seen, want = {}, {}
     for i, t in rows:
