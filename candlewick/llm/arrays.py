@@ -35,6 +35,15 @@ class SliceHashes:
         self._reach(len(data))
         return self._mixed(self.values[data], starts, ends)
 
+    def of_all(self, data: np.ndarray, width: int) -> np.ndarray:
+        """Hash of the ``width`` bytes from each place that has so many."""
+        self._reach(len(data))
+        sums = self._sums(self.values[data])
+        h = sums[width:] - sums[:-width]
+        h *= self.inverses[:len(h)]
+        h += np.uint64(width)
+        return self._stirred(h)
+
     def of_windows(self, values: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
         """Hash of the ``width`` 64-bit values from each start."""
         return self.of_values(values, starts, starts + width)
@@ -44,9 +53,15 @@ class SliceHashes:
         self._reach(len(values))
         return self._mixed(values, starts, ends)
 
+    def _sums(self, values: np.ndarray) -> np.ndarray:
+        return np.r_[np.uint64(0), np.cumsum(values * self.powers[:len(values)])]
+
     def _mixed(self, values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        sums = np.r_[np.uint64(0), np.cumsum(values * self.powers[:len(values)])]
-        h = (sums[ends] - sums[starts]) * self.inverses[starts] + (ends - starts).astype(np.uint64)
+        sums = self._sums(values)
+        return self._stirred((sums[ends] - sums[starts]) * self.inverses[starts] + (ends - starts).astype(np.uint64))
+
+    @staticmethod
+    def _stirred(h: np.ndarray) -> np.ndarray:
         h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
         return h ^ (h >> np.uint64(32))
 

@@ -75,9 +75,8 @@ class Pieces:
         places = ragged(np.cumsum(sizes) - sizes, np.maximum(sizes - self.length + 1, 0))
         if not len(places):
             return places, places, places.astype(np.uint64)
-        seeds = np.arange(len(data) - seed + 1)
-        hashes = self.hashes.of(data, seeds, seeds + seed)
-        least, step = hashes >> np.uint64(32) << np.uint64(32) | seeds.astype(np.uint64), 1
+        hashes = self.hashes.of_all(data, seed)
+        least, step = hashes >> np.uint64(32) << np.uint64(32) | np.arange(len(hashes), dtype=np.uint64), 1
         while step < REACH:
             least, step = np.minimum(least[:-step], least[step:]), 2 * step
         anchors = (least[places] & np.uint64(0xFFFFFFFF)).astype(np.int64)
@@ -199,7 +198,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, id_col: str = "doc_
     """
     if length < REACH:
         raise ValueError(f"length must be at least {REACH}")
-    ranges = key_ranges(docs)
+    ranges = 4 * key_ranges(docs)  # several for each task, so that tasks get even shares
     chunks, _ = in_chunks(docs, id_col, text_col)
 
     def ask_anchors(key: tuple, rows: pa.Table) -> pa.Table:

@@ -56,14 +56,17 @@ def prefix_bounds(transform: np.ndarray, length: int) -> np.ndarray:
     extended[places] = np.arange(n)
     after[places[:-1][same]] = places[1:][same]
     before[places[1:][same]] = places[:-1][same]
+    heads = np.flatnonzero(np.r_[True, transform[1:] != transform[:-1]])
+    tails = np.r_[heads[1:], n] - 1
+    run = np.repeat(np.arange(len(heads)), tails - heads + 1)
     bounds = np.zeros(n + 1, bool)
     bounds[[0, n]] = True
     starts, ends = np.array([0]), np.array([n])
     for _ in range(length):
-        sizes = ends - starts
-        inside = ragged(starts, sizes)
-        firsts = inside[before[inside] < np.repeat(starts, sizes)]
-        lasts = inside[after[inside] >= np.repeat(ends, sizes)]
+        sizes = run[ends - 1] - run[starts] + 1
+        runs, lo, hi = ragged(run[starts], sizes), np.repeat(starts, sizes), np.repeat(ends, sizes)
+        firsts, lasts = np.maximum(heads[runs], lo), np.minimum(tails[runs], hi - 1)
+        firsts, lasts = firsts[before[firsts] < lo], lasts[after[lasts] >= hi]
         starts, ends = np.sort(extended[firsts]), np.sort(extended[lasts]) + 1
         new = ~bounds[ends]
         starts, ends = starts[new], ends[new]
