@@ -167,3 +167,29 @@ def strip_ws(c) -> Column:
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
+
+
+def wide_product(a: Column, b: Column) -> Column:
+    """Exact product of two decimals with up to 20 digits before the point and 8 after it.
+
+    Whole parts and fractions are multiplied on their own, as one product of
+    both would need more digits than a decimal has.
+    """
+    whole = [c.cast("decimal(20,0)") for c in (a, b)]
+    rest = [(c - w).cast("decimal(8,8)") for c, w in zip((a, b), whole)]
+    # Types are wide enough for each sum to keep 16 places: a sum may grow to 38 digits, not beyond.
+    mixed = (whole[0] * rest[1]).cast("decimal(36,16)") + (rest[0] * whole[1]).cast("decimal(36,16)")
+    return (whole[0] * whole[1]).cast("decimal(37,16)") + (mixed + rest[0] * rest[1]).cast("decimal(37,16)")
+
+
+def strict_json(text) -> Column:
+    """A text that is one JSON value as a variant, else null.
+
+    The parser ignores what follows the first value. So the text is parsed as
+    the first element of an array whose second one is the text's own digest,
+    which is only found there if the value ends where the text does.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    closed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.md5(text.cast("binary")), F.lit('"]')))
+    ends = F.try_variant_get(closed, "$[1]", "string") == F.md5(text.cast("binary"))
+    return F.when(ends, F.try_parse_json(text))

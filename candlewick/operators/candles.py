@@ -28,6 +28,7 @@ from candlewick.functions.columns import (
     tick_order_key,
     ts_lit,
     utc_date,
+    wide_product,
     width_micros,
 )
 from candlewick.sources.schemas import CANDLES
@@ -72,20 +73,20 @@ def vwap_by_bucket(ticks: DataFrame, width="1 hour") -> DataFrame:
     """Volume-weighted average price per listing and bucket, from the candle's ticks.
 
     The same ticks as the candle of that bucket count (copies included, so
-    ``volume`` equals the candle's volume). Each tick's notional
-    ``last * volume`` is settled at six decimal places (one micro-unit) and
-    summed exactly; ``vwap`` is notional over volume, rounded to six places,
+    ``volume`` equals the candle's volume). The notional
+    ``last * volume`` is exact; ``vwap`` is notional over volume, rounded to
+    the eight places that prices have, so it never leaves the candle's range,
     and null where the bucket traded no volume. One partial hash aggregate
     and a single shuffle on the group key, like the candles.
     """
     vol = F.sum("volume").cast("decimal(38,8)")
-    notional = F.sum((F.col("last") * F.col("volume")).cast("decimal(38,6)"))
+    notional = F.sum(wide_product(F.col("last"), F.col("volume")))
     out = (accepted_ticks(ticks)
            .select(bucket_start("time", width).alias("bucket"), "asset_id", "symbol", "exchange", "last", "volume")
            .groupBy(*KEY)
            .agg(F.count(F.lit(1)).alias("ticks"), vol.alias("volume"), notional.alias("notional")))
     vwap = F.when(F.col("volume") != 0,
-                  F.round(F.col("notional").cast("double") / F.col("volume").cast("double"), 6))
+                  (F.col("notional") / F.col("volume")).cast("decimal(38,8)").cast("double"))
     return out.select(*KEY, "ticks", "volume", "notional", vwap.alias("vwap"))
 
 
@@ -379,17 +380,17 @@ FROM r WHERE rank <= 24
 HOURLY_VWAP_SQL = """
 WITH t AS (
   SELECT epoch_us(time) - (epoch_us(time) % 3600000000) AS b, asset_id, symbol, exchange,
-         coalesce(volume, 0) AS volume, CAST(last * coalesce(volume, 0) AS DECIMAL(38,6)) AS n
+         coalesce(volume, 0) AS volume, CAST(last AS DECIMAL(18,8)) * CAST(coalesce(volume, 0) AS DECIMAL(18,8)) AS n
   FROM price_ticks
   WHERE time IS NOT NULL AND asset_id IS NOT NULL AND symbol IS NOT NULL AND exchange IS NOT NULL
     AND bid IS NOT NULL AND ask IS NOT NULL AND last IS NOT NULL
 ), g AS (
   SELECT b, asset_id, symbol, exchange, count(*) AS ticks, CAST(sum(volume) AS DECIMAL(38,8)) AS volume,
-         CAST(sum(n) AS DECIMAL(38,6)) AS notional
+         CAST(sum(n) AS DECIMAL(38,16)) AS notional
   FROM t GROUP BY b, asset_id, symbol, exchange
 )
 SELECT to_timestamp(0) + to_microseconds(b) AS bucket, asset_id, symbol, exchange, ticks, volume, notional,
-       CASE WHEN volume <> 0 THEN round(CAST(notional AS DOUBLE) / CAST(volume AS DOUBLE), 6) END AS vwap
+       CASE WHEN volume <> 0 THEN round(CAST(notional AS DOUBLE) / CAST(volume AS DOUBLE), 8) END AS vwap
 FROM g
 """
 

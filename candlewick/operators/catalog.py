@@ -176,7 +176,8 @@ def like_to_regex(pattern: str) -> str:
             if neg:
                 body = body[1:]
             esc = "".join("\\" + c if c in "\\[]&^" else c for c in body)
-            out.append("[" + ("^" if neg else "") + esc + "]")
+            # An empty class holds no character, and its complement holds all.
+            out.append("[" + ("^" if neg else "") + esc + "]" if esc else "." if neg else "(?!)")
             i = j
         else:
             out.append("\\" + ch if not ch.isalnum() else ch)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from candlewick.functions.columns import (
     DEFAULT_AS_OF,
     MICROS_PER_HOUR,
-    as_utc,
     MICROS_PER_SECOND,
+    as_utc,
+    strict_json,
     strip_ws,
     tick_order_key,
     ts_lit,
@@ -202,7 +203,7 @@ def approx_active_assets(ticks: DataFrame, lg_config_k: int = 14) -> DataFrame:
 
 def event_details(events: DataFrame) -> DataFrame:
     """Typed reason, level and expected duration from JSON details; null where absent or mistyped."""
-    v = F.try_parse_json("details")
+    v = strict_json("details")
     e = events.select("time", "asset_id", "event_type", v.alias("_v"))
     valid = F.col("_v").isNotNull() & F.schema_of_variant("_v").startswith("OBJECT")
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.functions.columns import utc_date
+from candlewick.functions.columns import strict_json, utc_date
 from candlewick.plans.session import prepare
 from candlewick.sources.schemas import MARKET_EVENTS, PRICE_TICKS
 from candlewick.sources.store import TimeSeriesStore
@@ -37,7 +37,7 @@ def tick_reject_reason() -> Column:
 
 def event_reject_reason() -> Column:
     """Why a raw event is rejected: a missing column, or details that are not JSON."""
-    bad_json = F.col("details").isNotNull() & F.try_parse_json("details").isNull()
+    bad_json = F.col("details").isNotNull() & strict_json("details").isNull()
     return F.coalesce(_first_null(EVENT_REQUIRED), F.when(bad_json, F.lit("invalid json details")))
 
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candlewick.sources.schemas import STORED_EVENTS, STORED_TICKS
-from candlewick.sources.storage import list_partition_values, overwrite_partitions, partition_bytes, path_exists
+from candlewick.sources.storage import list_partition_values, partition_bytes, path_exists
 
 SCHEMAS = {"price_ticks": STORED_TICKS, "market_events": STORED_EVENTS}
 INGESTED_AT = "_ingested_at"
@@ -104,9 +104,16 @@ class TimeSeriesStore:
             return live
         newer = F.col("date") > F.lit(dt.date.fromisoformat(through))
         if horizon:
-            newer = newer | (F.col(INGESTED_AT) > F.lit(dt.datetime.fromisoformat(horizon)))
+            newer = newer | (F.unix_micros(INGESTED_AT) > horizon)
         return live.filter(newer)
 
+    def _history(self, st: dict, dates: list[dt.date] | None = None) -> DataFrame | None:
+        """Current history partitions, of some dates or all; those of unfinished or replaced compactions are never read."""
+        versions = st.get("history", {})
+        wanted = sorted(versions) if dates is None else [d.isoformat() for d in dates if d.isoformat() in versions]
+        paths = [f"{self.history}/version={versions[d]}/date={d}" for d in wanted]
+        return self.spark.read.schema(self.schema).option("basePath", self.history).parquet(*paths) if paths else None
+
     def read(self) -> DataFrame:
         """The stored table as of the current state."""
         st = self.state()
@@ -116,7 +123,7 @@ class TimeSeriesStore:
         live = self._read(self.live, self.live_schema)
         if live is not None:
             parts.append(self._pending(live, st).select(*cols))
-        hist = self._read(self.history) if through else None
+        hist = self._history(st) if through else None
         if hist is not None:
             parts.append(hist.filter(F.col("date") <= F.lit(dt.date.fromisoformat(through))).select(*cols))
         if not parts:
@@ -132,7 +139,7 @@ class TimeSeriesStore:
         through = dt.date.fromisoformat(st["compacted_through"]) if st.get("compacted_through") else None
         since = dt.date.fromisoformat(st["retained_from"]) if st.get("retained_from") else None
         live = {dt.date.fromisoformat(v) for v in list_partition_values(self.spark, self.live, "date")}
-        hist = {dt.date.fromisoformat(v) for v in list_partition_values(self.spark, self.history, "date")}
+        hist = {dt.date.fromisoformat(d) for d in st.get("history", {})}
         out = {d for d in live if through is None or d > through} | {d for d in hist if through is not None and d <= through}
         return sorted(d for d in out if since is None or d >= since)
 
@@ -140,8 +147,9 @@ class TimeSeriesStore:
     def compact(self, through: dt.date) -> dict:
         """Fold live rows dated up to ``through`` into history, clustered by asset, newest first.
 
-        Touched history partitions are rewritten whole (stored rows plus the
-        newly folded ones) with dynamic partition overwrite; all others stay.
+        Touched history partitions are written whole (stored rows plus the
+        newly folded ones) to a new version. The state record then names the
+        version of each date, so a stop before that leaves the table as it was.
         """
         st = self.state()
         prev = dt.date.fromisoformat(st["compacted_through"]) if st.get("compacted_through") else None
@@ -150,37 +158,31 @@ class TimeSeriesStore:
         if live is None:
             self.publish(compacted_through=through)
             return {"rewritten_dates": 0, "bytes_before": 0, "bytes_after": 0}
-        horizon = live.agg(F.max(INGESTED_AT)).first()[0]
+        horizon = live.agg(F.max(F.unix_micros(INGESTED_AT))).first()[0]
         cols = [f.name for f in self.schema.fields]
         fold_in = self._pending(live, st).filter(F.col("date") <= F.lit(through))
         if horizon is not None:
-            fold_in = fold_in.filter(F.col(INGESTED_AT) <= F.lit(horizon))
+            fold_in = fold_in.filter(F.unix_micros(INGESTED_AT) <= horizon)
         dates = [r[0] for r in fold_in.select("date").distinct().collect()]
         live_bytes = partition_bytes(self.spark, self.live, "date")
         before = sum(live_bytes.get(d.isoformat(), 0) for d in dates)
+        versions, after = st.get("history", {}), 0
         if dates:
-            rows = fold_in.select(*cols)
-            hist = self._read(self.history)
-            old = [d for d in dates if prev is not None and d <= prev]
+            rows, hist = fold_in.select(*cols), self._history(st, dates)
+            if hist is not None:
+                rows = rows.unionByName(hist.select(*cols))
             order = [F.col("date"), F.col("asset_id"), F.col("time").desc()]
             if "seq" in cols:
                 order.append(F.col("seq").desc())
-            if hist is not None and old:
-                # History partitions are both read and rewritten: stage the new contents first.
-                rows = rows.unionByName(hist.filter(F.col("date").isin(old)).select(*cols))
-                stage_path = f"{self.root}/_staging/compact-{time.time_ns()}"
-                rows.write.mode("errorifexists").option("compression", "zstd").partitionBy("date").parquet(stage_path)
-                rows = self.spark.read.schema(self.schema).parquet(stage_path)
-            else:
-                stage_path = None
+            version = time.time_ns()
+            written = f"{self.history}/version={version}"
             # Range partitioning splits a hot asset's day across tasks while
             # keeping files clustered by (date, asset, newest first).
-            overwrite_partitions(rows.repartitionByRange(*order).sortWithinPartitions(*order), self.history, "date")
-            if stage_path:
-                self._delete_own(stage_path)
-        hist_bytes = partition_bytes(self.spark, self.history, "date")
-        after = sum(hist_bytes.get(d.isoformat(), 0) for d in dates)
-        self.publish(compacted_through=through, ingest_horizon=horizon.isoformat() if horizon else st.get("ingest_horizon"))
+            (rows.repartitionByRange(*order).sortWithinPartitions(*order)
+             .write.mode("errorifexists").option("compression", "zstd").partitionBy("date").parquet(written))
+            versions = {**versions, **{d.isoformat(): version for d in dates}}
+            after = sum(partition_bytes(self.spark, written, "date").values())
+        self.publish(compacted_through=through, ingest_horizon=horizon if horizon is not None else st.get("ingest_horizon"), history=versions)
         report = {"rewritten_dates": len(dates), "bytes_before": before, "bytes_after": after}
         self._log("compaction", through=through.isoformat(), **report)
         return report
@@ -208,11 +210,6 @@ class TimeSeriesStore:
         """The activity log (compactions with bytes before and after)."""
         return self.spark.read.json(f"{self.root}/_log")
 
-    def _delete_own(self, path: str) -> None:
-        """Remove a staging folder this store created in the same run."""
-        fs, jvm = self._fs()
-        fs.delete(jvm.org.apache.hadoop.fs.Path(path), True)
-
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(self.root)

@@ -12,7 +12,7 @@ from candlewick.operators.enrich import asset_attributes
 from candlewick.operators.halts import START_KINDS, event_kind
 from candlewick.plans.session import prepare
 from candlewick.sources.schemas import EXECUTIONS, MARKET_EVENTS
-from candlewick.streaming.upsert import broadcast_if_small, read_or_empty, replace_partitions, upsert_partitions
+from candlewick.streaming.upsert import read_or_empty, replace_partitions, upsert_partitions
 
 ALERTS = T.StructType([
     T.StructField("time", T.TimestampType()), T.StructField("asset_id", T.StringType()),
@@ -58,7 +58,7 @@ class StreamHaltAlerts:
     def start(self, source: str, available_now: bool = True, processing_time: str = "10 seconds",
               max_files_per_trigger: int | None = None):
         prepare(self.spark)
-        self._attrs = broadcast_if_small(self.attrs)
+        self._attrs = self.attrs
         r = self.spark.readStream.schema(MARKET_EVENTS)
         if max_files_per_trigger:
             r = r.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -109,8 +109,8 @@ class StreamPositions:
     def start(self, source: str, available_now: bool = True, processing_time: str = "10 seconds",
               max_files_per_trigger: int | None = None):
         prepare(self.spark)
-        self._users = broadcast_if_small(self.users.select("id", "is_active"))
-        self._assets = broadcast_if_small(self.assets.select("id", "is_active"))
+        self._users = self.users.select("id", "is_active")
+        self._assets = self.assets.select("id", "is_active")
         r = self.spark.readStream.schema(EXECUTIONS)
         if max_files_per_trigger:
             r = r.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -56,8 +56,3 @@ def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, partitio
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(stage)
     jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Broadcast a dimension only after checking its size; otherwise join it normally."""
-    return F.broadcast(df) if df.count() <= max_rows else df

@@ -2,9 +2,11 @@
 
 import datetime as dt
 import os
+import time
 from collections import Counter
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import Row
 
 from candlewick.functions.columns import UTC
@@ -64,3 +66,34 @@ def test_rejected_rows_keep_reason(spark, scratch_dir):
     store = TimeSeriesStore(spark, os.path.join(scratch_dir, "s"), "price_ticks")
     ING.ingest(spark, f"{src}/*/*.parquet", store)
     assert [r.reason for r in spark.read.parquet(store.quarantine).collect()] == ["null last"]
+
+
+def test_stopped_compaction_and_other_time_zone_change_no_rows(spark, scratch_dir, monkeypatch):
+    as_of = dt.datetime(2025, 12, 31, tzinfo=UTC)
+    days = [dt.datetime(2023, 12, 30, 10, tzinfo=UTC), dt.datetime(2023, 12, 31, 10, tzinfo=UTC)]
+    store = TimeSeriesStore(spark, f"{scratch_dir}/store", "price_ticks")
+    _write(spark, [_tick(i, days[i % 2]) for i in range(6)], f"{scratch_dir}/raw/part=1")
+    ING.ingest(spark, f"{scratch_dir}/raw/*/*.parquet", store)
+    L.compact_history(store, as_of)
+    _write(spark, [_tick(7, days[0])], f"{scratch_dir}/raw/part=2")
+    want = _rows(ING.ingest(spark, f"{scratch_dir}/raw/*/*.parquet", store))
+    assert sum(want.values()) == 7
+
+    def stop(**_):
+        raise RuntimeError("stopped before the state is published")
+
+    with monkeypatch.context() as m:
+        m.setattr(store, "publish", stop)
+        with pytest.raises(RuntimeError):
+            L.compact_history(store, as_of)
+    assert _rows(store.read()) == want
+    monkeypatch.setenv("TZ", "Asia/Tokyo")
+    time.tzset()
+    try:
+        L.compact_history(store, as_of)
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert _rows(store.read()) == want
+    _write(spark, [_tick(8, days[1])], f"{scratch_dir}/raw/part=3")
+    assert ING.ingest(spark, f"{scratch_dir}/raw/*/*.parquet", store).count() == 8
