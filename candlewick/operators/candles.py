@@ -380,7 +380,7 @@ FROM r WHERE rank <= 24
 HOURLY_VWAP_SQL = """
 WITH t AS (
   SELECT epoch_us(time) - (epoch_us(time) % 3600000000) AS b, asset_id, symbol, exchange,
-         coalesce(volume, 0) AS volume, CAST(last AS DECIMAL(18,8)) * CAST(coalesce(volume, 0) AS DECIMAL(18,8)) AS n
+         coalesce(volume, 0) AS volume, CAST(last AS DECIMAL(19,8)) * CAST(coalesce(volume, 0) AS DECIMAL(19,8)) AS n
   FROM price_ticks
   WHERE time IS NOT NULL AND asset_id IS NOT NULL AND symbol IS NOT NULL AND exchange IS NOT NULL
     AND bid IS NOT NULL AND ask IS NOT NULL AND last IS NOT NULL

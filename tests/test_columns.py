@@ -2,7 +2,7 @@
 
 import datetime as dt
 import re
-from decimal import Decimal
+from decimal import Context, Decimal
 
 from pyspark.sql import functions as F
 
@@ -17,7 +17,7 @@ def test_wide_product_is_exact(spark):
     pairs = [("1000000000000", "10"), ("1", "100000000000"), ("-3.99999999", "0.00000001"), ("123456789.12345678", "987654321.87654321"), ("0.5", "1.5")]
     pairs = [(Decimal(a), Decimal(b)) for a, b in pairs]
     got = spark.createDataFrame(pairs, "a decimal(28,8), b decimal(28,8)").select(wide_product(F.col("a"), F.col("b"))).collect()
-    assert [r[0] for r in got] == [a * b for a, b in pairs]
+    assert [r[0] for r in got] == [Context(prec=60).multiply(a, b) for a, b in pairs]
 
 
 def test_strict_json(spark):
