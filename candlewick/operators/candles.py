@@ -32,7 +32,7 @@ from candlewick.functions.columns import (
     width_micros,
 )
 from candlewick.sources.schemas import CANDLES
-from candlewick.sources.storage import overwrite_partitions, path_exists
+from candlewick.sources.storage import list_partition_values, overwrite_partitions, path_exists
 
 KEY = ["bucket", "asset_id", "symbol", "exchange"]
 CANDLE_COLUMNS = [f.name for f in CANDLES.fields]
@@ -223,7 +223,8 @@ def read_candles(spark: SparkSession, path: str) -> DataFrame:
     from pyspark.sql import types as T
 
     schema = T.StructType(CANDLES.fields + [T.StructField("date", T.DateType())])
-    return spark.read.schema(schema).parquet(path)
+    # A date that a refresh has emptied holds one row without a bucket.
+    return spark.read.schema(schema).parquet(path).filter(F.col("bucket").isNotNull())
 
 
 def policy_window(width, as_of, start_offset, end_offset) -> tuple[dt.datetime, dt.datetime]:
@@ -262,7 +263,9 @@ def recompute_range(spark: SparkSession, stored_path: str, ticks: DataFrame, wid
     Only the date partitions overlapping the range are rewritten; inside
     them, buckets outside the range are carried over unchanged. The new
     partition contents are staged first, because Spark must not overwrite
-    a path it is still reading. Returns the whole table after the run.
+    a path it is still reading. Overwriting replaces only dates that have
+    rows, so a date that loses all its candles gets one row without a
+    bucket, which ``read_candles`` skips. Returns the whole table after the run.
     """
     w = width_micros(width)
     lo = from_micros(ceil_micros(epoch_micros(start), w))
@@ -281,6 +284,11 @@ def recompute_range(spark: SparkSession, stored_path: str, ticks: DataFrame, wid
     staging = f"{stored_path.rstrip('/')}_staging/{uuid.uuid4().hex}"
     new_parts.write.mode("errorifexists").partitionBy("date").parquet(staging)
     staged = read_candles(spark, staging)
+    stored_dates = set(list_partition_values(spark, stored_path, "date")) & {d.isoformat() for d in dates}
+    emptied = stored_dates - set(list_partition_values(spark, staging, "date"))
+    if emptied:
+        no_candles = [(*[None] * len(CANDLE_COLUMNS), dt.date.fromisoformat(d)) for d in sorted(emptied)]
+        staged = staged.unionByName(spark.createDataFrame(no_candles, staged.schema))
     overwrite_partitions(staged.repartition("date"), stored_path, "date")
     _remove_own_folder(spark, staging)
     return read_candles(spark, stored_path).select(*CANDLE_COLUMNS)

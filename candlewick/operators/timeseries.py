@@ -56,19 +56,17 @@ def events_in_range(events: DataFrame, event_type: str | None = "halt", start="2
 def latest_prices(ticks: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Newest accepted tick per asset at or before ``as_of``, by (time, seq).
 
-    Numeric fields and the winning order key come from one hash aggregate
-    (partial per task, so a hot asset is reduced before the shuffle). Text
-    fields cannot live in a hash-aggregate buffer, so symbol and exchange are
-    fetched by a semi join of the ticks to the winning (asset, key) pairs,
-    one row per asset, instead of sorting every tick for a sort aggregate.
+    Ticks are read once. The newest tick of every listing comes from a hash
+    aggregate (partial per task, so a hot asset is reduced before the
+    shuffle); its symbol and exchange are group keys, because text cannot live
+    in a hash-aggregate buffer. The newest of an asset's few listings follows.
     """
     t = accepted_ticks(ticks).filter(F.col("time") <= ts_lit(as_of)).withColumn("_k", tick_order_key("time", "seq"))
-    nums = t.groupBy("asset_id").agg(F.max("_k").alias("_k"),
-                                     *[F.max_by(c, "_k").alias(c) for c in ("time", "seq", "bid", "ask", "last")])
-    winners = nums.select("asset_id", "_k")
-    names = (t.select("asset_id", "_k", "symbol", "exchange").join(winners, ["asset_id", "_k"], "left_semi")
-              .groupBy("asset_id").agg(F.max("symbol").alias("symbol"), F.max("exchange").alias("exchange")))
-    return nums.join(names, "asset_id").select("asset_id", "time", "seq", "symbol", "exchange", "bid", "ask", "last")
+    per_listing = t.groupBy("asset_id", "symbol", "exchange").agg(
+        F.max("_k").alias("_k"), *[F.max_by(c, "_k").alias(c) for c in ("time", "seq", "bid", "ask", "last")])
+    newest = F.max(F.struct("_k", "time", "seq", "symbol", "exchange", "bid", "ask", "last")).alias("_newest")
+    return (per_listing.groupBy("asset_id").agg(newest)
+            .select("asset_id", *[f"_newest.{c}" for c in ("time", "seq", "symbol", "exchange", "bid", "ask", "last")]))
 
 
 def listing_changes(ticks: DataFrame) -> DataFrame:
@@ -150,14 +148,15 @@ def tick_quality_report(ticks: DataFrame, late_after=dt.timedelta(hours=1)) -> D
                     F.coalesce(per_seq.late, F.lit(0)).cast("long").alias("late"))
 
 
-def distinct_accepted(ticks: DataFrame) -> DataFrame:
-    """Accepted ticks with redelivered copies collapsed to one.
+def distinct_accepted(ticks: DataFrame, *columns: str) -> DataFrame:
+    """Accepted ticks with redelivered copies collapsed to one: seq and ``columns`` (all columns if none are named).
 
-    Rows sharing a seq are whole copies, so a distinct over all columns
-    removes exactly the redeliveries and stays a hash aggregate (keeping the
-    first row per seq would need a sort aggregate for the text columns).
+    Rows sharing a seq are whole copies, so a distinct removes exactly the
+    redeliveries and stays a hash aggregate (keeping the first row per seq
+    would need a sort aggregate for the text columns).
     """
-    return accepted_ticks(ticks).distinct()
+    accepted = accepted_ticks(ticks)
+    return (accepted.select("seq", *columns) if columns else accepted).distinct()
 
 
 def daily_exchange_summary(ticks: DataFrame) -> DataFrame:
@@ -166,7 +165,7 @@ def daily_exchange_summary(ticks: DataFrame) -> DataFrame:
     Two plain aggregations (per asset, then per exchange) count distinct
     assets without the row expansion of a distinct-count aggregate.
     """
-    t = distinct_accepted(ticks).withColumn("date", utc_date("time"))
+    t = distinct_accepted(ticks, "exchange", "asset_id", "time", "volume").withColumn("date", utc_date("time"))
     per_asset = t.groupBy("exchange", "date", "asset_id").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("volume").alias("_v"),
         F.min("time").alias("_first"), F.max("time").alias("_last"))
@@ -181,7 +180,7 @@ def daily_exchange_summary(ticks: DataFrame) -> DataFrame:
 
 def spread_quantiles(ticks: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 95th percentile of the relative bid-ask spread per asset and day."""
-    t = distinct_accepted(ticks).filter((F.col("ask") + F.col("bid")) != 0)
+    t = distinct_accepted(ticks, "asset_id", "time", "bid", "ask").filter((F.col("ask") + F.col("bid")) != 0)
     spread = ((F.col("ask") - F.col("bid")).cast("double") / ((F.col("ask") + F.col("bid")).cast("double") / F.lit(2.0)))
     q = F.percentile_approx(spread, [0.5, 0.95], accuracy)
     return (t.groupBy("asset_id", utc_date("time").alias("date"))

@@ -2,8 +2,10 @@
 
 Jobs write under one shared root read from the session:
 ``spark.candlewick.storage`` when set, else a folder beside the cluster's
-``spark.checkpoint.dir``, else ``spark.sql.warehouse.dir``. Nothing is ever
-written to a machine-local temporary folder, and no code here deletes files:
+``spark.checkpoint.dir``. With neither, a local session writes to
+``spark.sql.warehouse.dir`` and a cluster session fails, because by default
+that folder is on one machine. Nothing is ever written to a machine-local
+temporary folder, and no code here deletes files:
 partition replacement is Spark's dynamic partition overwrite, and dropping a
 partition detaches it from the catalog table.
 """
@@ -28,6 +30,8 @@ def storage_root(spark: SparkSession) -> str:
         if ckpt:
             root = ckpt.rstrip("/") + "/candlewick-tables"
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {STORAGE_CONF} or spark.checkpoint.dir to a folder that the whole cluster shares")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 

@@ -3,7 +3,9 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from candlewick.functions.columns import UTC
 from candlewick.operators import candles as C
@@ -110,8 +112,6 @@ def test_candle_plan_is_one_hash_aggregate_shuffle(spark, sf0001):
 
 
 def test_candle_laws(spark, sf0001):
-    from pyspark.sql import functions as F
-
     from candlewick.sources.tables import Catalog
 
     ticks = Catalog(spark, sf0001).price_ticks
@@ -147,3 +147,40 @@ def test_build_candle_tables_one_pass(spark, sf0001, scratch_dir):
     for name, width in (("candles_1m", "1 minute"), ("candles_1d", "1 day")):
         stored = C.read_candles(spark, paths[name]).select(*C.CANDLE_COLUMNS)
         assert Counter(tuple(r) for r in stored.collect()) == Counter(tuple(r) for r in C.candles(ticks, width).collect())
+
+
+@pytest.mark.parametrize(("policy", "width"), [("1m", "1 minute"), ("5m", "5 minutes"), ("1h", "1 hour"), ("1d", "1 day")])
+def test_refresh_clears_a_date_without_ticks(spark, scratch_dir, policy, width):
+    def day(n):
+        return dt.timedelta(days=n, hours=11, minutes=50)
+
+    both = _ticks(spark, [(1, day(0), "10", "1"), (2, day(1), "20", "2")])
+    path = f"{scratch_dir}/candles"
+    C.write_candles(C.candles(both, width), path)
+    # The second day is the newest that the policy still reaches.
+    as_of = dt.datetime(2024, 1, 5 if policy == "1d" else 3, 12 if policy != "1h" else 14, 30, tzinfo=UTC)
+    first_only = both.filter("seq = 1")
+    left = C.refresh_candles(spark, path, first_only, policy, as_of)
+    assert [int(r.open) for r in left.collect()] == [10]
+    # The date fills again when its ticks are back.
+    assert sorted(int(r.open) for r in C.refresh_candles(spark, path, both, policy, as_of).collect()) == [10, 20]
+
+
+def test_backfill_clears_a_date_without_ticks(spark, scratch_dir):
+    ticks = _ticks(spark, [(1, H10, "10", "1")])
+    path = f"{scratch_dir}/candles"
+    C.write_candles(C.candles(ticks, "1 hour"), path)
+    assert C.backfill_candles(spark, path, ticks.filter("seq = 0"), "1 hour", "2024-01-01", "2024-01-05").count() == 0
+    assert C.reconcile_candles(C.read_candles(spark, path), C.candles(ticks, "1 hour")).count() == 1
+
+
+def test_latest_prices_of_a_moved_listing_in_one_scan(spark, sf0001):
+    from candlewick.operators.timeseries import latest_prices
+    from candlewick.sources.tables import Catalog
+
+    old = _ticks(spark, [(1, H10, "10", "1"), (3, H10, "12", "1"), (2, H10, "11", "1")])
+    new = _ticks(spark, [(4, H10, "13", "1")]).withColumn("symbol", F.lit("BBB"))
+    assert [(r.symbol, r.seq, int(r["last"])) for r in latest_prices(old.unionByName(new)).collect()] == [("BBB", 4, 13)]
+    assert [(r.symbol, r.seq, int(r["last"])) for r in latest_prices(old).collect()] == [("AAA", 3, 12)]
+    plan = latest_prices(Catalog(spark, sf0001).price_ticks)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
