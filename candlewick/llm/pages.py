@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.sources.storage import run_dir, write_table
+
 MARKUP = re.compile(r"""<!--.*?(?:-->|$)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
@@ -164,7 +166,11 @@ def main_texts(pages: DataFrame, least_pages: int = 5, least_share: float = 0.3,
 
     counts = rows.select("host", "html").mapInArrow(subtrees, "host string, subtree long").groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_pages)
     sizes = rows.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    templates = counts.join(sizes, "host").where(F.col("n") >= least_share * F.col("pages")).groupBy("host").agg(F.collect_list("subtree").alias("template"))
+    found = counts.join(sizes, "host").where(F.col("n") >= least_share * F.col("pages")).groupBy("host").agg(F.collect_list("subtree").alias("template"))
+    # As a table its size is known, so Spark sends a small one to every task, and otherwise splits the pages of a large host.
+    folder = run_dir(pages.sparkSession, "page_templates")
+    write_table(found, folder)
+    templates = pages.sparkSession.read.parquet(folder)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
