@@ -12,6 +12,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from candlewick.llm.byte_pairs import SPLIT_PATTERN, ColumnEncoder, code_point_classes, decode_ids, encode_texts, read_ranks, tokenizer_file
+from candlewick.llm.components import components
 from candlewick.llm.exact_dedup import exact_duplicates
 from candlewick.llm.licenses import license_notices
 from candlewick.llm.packing import pack_documents, piece_bounds
@@ -211,3 +212,18 @@ def test_missing_and_repeated_ids(spark):
     assert sorted(r.kept for r in exact_duplicates(rows).collect()) == [False, False, True, True]
     assert remove_repeated_passages(rows).count() == 4
     assert sorted(str(r.component_id) for r in similar_documents(rows).collect()) == ["1", "None", "None"]
+
+
+def test_components_of_chains_stars_and_rings(spark):
+    chain = [(i, i + 1) for i in range(100, 140)]
+    star, settled = [(500, i) for i in range(470, 530)], [(i, 900) for i in range(901, 910)]
+    ring = [(700 + i, 700 + (i * 7 + 7) % 20) for i in range(20)]
+    links = chain + star + settled + ring + [(3, 3), (2, 1), (2, 1)]
+    least = {x: x for link in links for x in link if link[0] != link[1]}
+    for _ in least:
+        for a, b in links:
+            if a != b:
+                least[a] = least[b] = min(least[a], least[b])
+    found = components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert len(found) == len(least) and {r.doc_id: r.component_id for r in found} == least
+    assert components(spark.createDataFrame([], "a long, b long")).count() == 0
