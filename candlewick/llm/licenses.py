@@ -1,11 +1,12 @@
 """Licence notices in texts, found with DataFrame functions alone.
 
-Texts and notices are cut into overlapping windows of word pairs. Each window
-has a band of two MinHash values, the smallest and the largest hash of its
-pairs. Windows are so short and so close that a notice in a text always holds a
-whole one, which is also a window of the notice: an unchanged notice collides
-with certainty, an edited one in every window that the edits leave alone. The
-share of a notice's word pairs around a collision then decides.
+Texts and notices are sequences of hashed word pairs. The smallest hashes of a
+notice are its MinHash values, and each is a band of its own. A part of a text
+can share such a value only if it holds the pair itself, so the pairs of a text
+are looked up among the bands, without minima for every window of every length.
+A notice has one band more than it may lack pairs: whatever the edits, a notice
+with the required containment keeps at least one band and is found with
+certainty. The share of its word pairs around that place then decides.
 """
 
 from __future__ import annotations
@@ -13,13 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Word pairs in a window, and between the starts of two windows of a text.
-WINDOW = 3
-STEP = 2
-
-#: Bits of the filter that candidate windows pass before they are joined.
-FILTER_BITS = 1 << 16
-
 # Usual notices of common licences.
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
@@ -41,18 +35,17 @@ def word_pairs(text: Column) -> Column:
     return F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.xxhash64(a, b))
 
 
-def band(pairs: Column, start: Column) -> Column:
-    window = F.slice(pairs, start, F.lit(WINDOW))
-    return F.xxhash64(F.array_min(window), F.array_max(window))
-
-
-def notice_windows(spark: SparkSession, notices: dict[str, str]) -> DataFrame:
-    """``band``, ``license``, ``start`` and all word pairs for every window of every notice."""
+def notice_bands(spark: SparkSession, notices: dict[str, str], containment: float) -> DataFrame:
+    """``band``, ``license``, ``notice_pairs`` (all word pairs) and ``offset`` (of the band's pair, from 1) for every band of every notice."""
     rows = spark.createDataFrame(list(notices.items()), "license string, notice string")
-    # The last hash of a text has no second word and belongs to no window.
-    rows = rows.select("license", word_pairs(F.col("notice")).alias("all")).select("license", F.slice("all", F.lit(1), F.size("all") - 1).alias("notice_pairs"))
-    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("notice_pairs") - WINDOW + 1))
-    return rows.select("license", "notice_pairs", F.explode(starts).alias("notice_start")).withColumn("band", band(F.col("notice_pairs"), F.col("notice_start")))
+    # Signs around a notice are no words. The last hash has no second word and is no pair.
+    rows = rows.select("license", word_pairs(F.regexp_replace("notice", r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")).alias("all"))
+    rows = rows.select("license", F.slice("all", F.lit(1), F.size("all") - 1).alias("notice_pairs")).where(F.size("notice_pairs") > 0)
+    distinct = F.array_distinct("notice_pairs")
+    # As many as there are numbers of shared pairs that suffice: one more than may be missing.
+    n_bands = F.size(F.filter(F.sequence(F.lit(1), F.size(distinct)), lambda n: n / F.size(distinct) >= containment))
+    return (rows.select("license", "notice_pairs", F.explode(F.slice(F.array_sort(distinct), F.lit(1), n_bands)).alias("band"))
+            .withColumn("offset", F.array_position("notice_pairs", F.col("band"))))
 
 
 def license_notices(docs: DataFrame, notices: dict[str, str] = NOTICES, containment: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -60,32 +53,24 @@ def license_notices(docs: DataFrame, notices: dict[str, str] = NOTICES, containm
 
     Returns one row for each text and licence found: ``doc_id``, ``license``,
     ``containment`` (largest share of the notice's distinct word pairs in one
-    place) and ``first_word`` (number of the word, from 1, around which it was
-    first seen). Texts without a notice, null and empty ones give no row; rows
-    with equal ids are reported together. Notices need at least WINDOW + STEP
-    words to be found with certainty.
+    place) and ``first_word`` (number of the word, from 1, at which it first
+    begins; words put into or left out of a notice can shift it). Texts without
+    a notice, null and empty ones give no row; rows with equal ids are reported
+    together. A place reaches over twice the words of the longest notice to both
+    sides. Notices need at least two words.
     """
-    spark = docs.sparkSession
-    windows = notice_windows(spark, notices)
-    # Both the filter and the table follow the list of notices, not the texts.
-    known = windows.collect()
-    longest = max(len(r.notice_pairs) for r in known)
-    bits = [0] * (FILTER_BITS // 64)
-    for row in known:
-        bit = row.band % FILTER_BITS
-        bits[bit // 64] |= 1 << bit % 64
-    table = F.lit([b - (1 << 64) if b >> 63 else b for b in bits]).cast("array<bigint>")
-
-    def maybe(start: Column) -> Column:
-        bit = F.pmod(band(F.col("pairs"), start), F.lit(FILTER_BITS))
-        word = F.get(table, F.shiftright(bit, 6).cast("int"))
-        return F.call_function("getbit", word, F.pmod(bit, F.lit(64)).cast("int")) == 1
+    bands = notice_bands(docs.sparkSession, notices, containment)
+    # Both the values looked up and the table follow the list of notices, not the texts.
+    known = bands.collect()
+    reach = 2 * max((len(r.notice_pairs) + 1 for r in known), default=0)
+    values = sorted({r.band for r in known})
 
     pairs = docs.select(F.col(id_col).alias("doc_id"), word_pairs(F.col(text_col)).alias("pairs"))
-    starts = F.filter(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("pairs") - WINDOW + 1), F.lit(STEP)), maybe)
+    starts = F.filter(F.sequence(F.lit(1), F.size("pairs")), lambda i: F.get("pairs", i - 1).isin(values))
     around = F.transform(starts, lambda i: F.struct(
-        i.alias("start"), band(F.col("pairs"), i).alias("band"), F.slice(F.col("pairs"), F.greatest(F.lit(1), i - longest), F.lit(2 * longest + WINDOW)).alias("near")))
+        i.alias("start"), F.get("pairs", i - 1).alias("band"), F.slice(F.col("pairs"), F.greatest(F.lit(1), i - reach), F.lit(2 * reach + 1)).alias("near")))
     places = pairs.select("doc_id", F.explode(around).alias("place")).select("doc_id", "place.*")
     share = F.size(F.array_intersect("notice_pairs", "near")) / F.size(F.array_distinct("notice_pairs"))
-    return (places.join(F.broadcast(windows), "band").withColumn("containment", share).where(F.col("containment") >= containment)
-            .groupBy("doc_id", "license").agg(F.max("containment").alias("containment"), F.min("start").alias("first_word")))
+    first = F.greatest(F.lit(1), F.col("start") - F.col("offset") + 1).cast("int")
+    return (places.join(F.broadcast(bands), "band").withColumn("containment", share).where(F.col("containment") >= containment)
+            .groupBy("doc_id", "license").agg(F.max("containment").alias("containment"), F.min(first).alias("first_word")))

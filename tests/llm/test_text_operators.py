@@ -3,6 +3,7 @@
 import hashlib
 import itertools
 import random
+import re
 import zlib
 
 import numpy as np
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 from candlewick.llm.byte_pairs import SPLIT_PATTERN, ColumnEncoder, code_point_classes, decode_ids, encode_texts, read_ranks, tokenizer_file
 from candlewick.llm.components import components
 from candlewick.llm.exact_dedup import exact_duplicates
-from candlewick.llm.licenses import license_notices
+from candlewick.llm.licenses import NOTICES, license_notices
 from candlewick.llm.packing import pack_documents, piece_bounds
 from candlewick.llm.repeated_bytes import Pieces, remove_repeated_bytes
 from candlewick.llm.repeated_passages import remove_repeated_passages
@@ -200,6 +201,20 @@ def test_licenses(spark):
     assert {(r.doc_id, r.license) for r in found} == {(1, "MIT"), (2, "Apache-2.0")}
 
 
+def test_licenses_with_inserted_words(spark):
+    """Made-up edits: every notice with as many words put in as a containment of 0.8 allows, each splitting one pair."""
+    rnd, texts = random.Random(3), {1: ("MIT", "Released under the terms of the MIT License")}
+    for name, notice in NOTICES.items():
+        for _ in range(20):
+            words = re.findall(r"\w+", notice)
+            pairs = len(set(zip(map(str.lower, words), map(str.lower, words[1:]))))
+            for at in sorted(rnd.sample(range(1, len(words)), pairs // 5), reverse=True):
+                words.insert(at, "inserted")
+            texts[len(texts) + 1] = (name, " ".join(["word"] * rnd.randrange(4) + words + ["end"]))
+    found = license_notices(spark.createDataFrame([(i, t) for i, (_, t) in texts.items()], "doc_id long, text string")).collect()
+    assert {(i, name) for i, (name, _) in texts.items()} <= {(r.doc_id, r.license) for r in found}
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     ranks = read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
