@@ -26,6 +26,7 @@ NOTICES = {
     "CC-BY": "This work is licensed under a Creative Commons Attribution 4.0 International License",
     "CC-BY-SA": "Licensed under CC BY-SA 4.0",
     "CC-BY-NC": "Licensed under CC BY-NC 4.0",
+    "All rights reserved": "All rights reserved.",
 }
 
 

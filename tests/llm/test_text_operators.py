@@ -201,6 +201,12 @@ def test_licenses(spark):
     assert {(r.doc_id, r.license) for r in found} == {(1, "MIT"), (2, "Apache-2.0")}
 
 
+def test_notice_of_three_words(spark):
+    texts = {1: "All rights reserved.", 2: "one two (c) 2020. ALL RIGHTS\nRESERVED", 3: "all rights are reserved", 4: "rights reserved"}
+    found = license_notices(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.license, r.first_word) for r in found} == {(1, "All rights reserved", 1), (2, "All rights reserved", 5)}
+
+
 def test_licenses_with_inserted_words(spark):
     """Made-up edits: every notice with as many words put in as a containment of 0.8 allows, each splitting one pair."""
     rnd, texts = random.Random(3), {1: ("MIT", "Released under the terms of the MIT License")}
