@@ -45,11 +45,18 @@ class Element:
     tag: str
     attributes: str = ""
     children: list[Element | str] = field(default_factory=list)
+    #: Characters of text in it, and of those in articles; elements that are an aside by their tag don't count.
+    n_text: int = 0
+    n_article: int = 0
+    #: Whether it holds the page's article or most of its text.
+    wraps: bool = False
 
     @property
     def aside(self) -> bool:
         if self.tag in ASIDE:
             return True
+        if self.wraps:
+            return False
         words = {w for found in NAMES.findall(self.attributes) for w in re.split(r"[^a-z0-9]+", "".join(found).lower())}
         return self.tag not in MAIN and self.tag not in ("html", "body") and bool(words & ASIDE_NAMES)
 
@@ -90,7 +97,31 @@ def parse(html: str) -> Element:
         elif tag not in VOID and not element.attributes.endswith("/"):
             path.append(element)
     path[-1].children.append(html[at:])
-    return root
+    return find_wrappers(root)
+
+
+def _measure(element: Element) -> None:
+    for child in element.children:
+        if isinstance(child, str):
+            element.n_text += len(child.strip())
+        elif child.tag not in ASIDE:
+            _measure(child)
+            element.n_text += child.n_text
+            element.n_article += child.n_article
+    if element.tag in MAIN:
+        element.n_article = element.n_text
+
+
+def find_wrappers(page: Element) -> Element:
+    """The page, with the elements marked that no class or id makes an aside: a name like has-sidebar can be that of the whole layout."""
+    _measure(page)
+    path = [page]
+    while path:
+        for child in path.pop().children:
+            if isinstance(child, Element) and (2 * child.n_text > page.n_text or 2 * child.n_article >= page.n_article > 0):
+                child.wraps = True
+                path.append(child)
+    return page
 
 
 def _mains(element: Element) -> list[Element]:

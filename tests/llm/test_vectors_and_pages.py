@@ -35,3 +35,12 @@ def test_page_texts(spark):
     found = {r.page_id: r.text for r in main_texts(table).collect()}
     assert found == {1: "A & B\n\nfirst line\n\nsecond part", 2: "plain text", 3: "", 4: "", 5: "no markup <here>"} | {i: f"text {i}" for i in range(10, 20)}
     assert main_texts(table.limit(0)).count() == 0
+
+
+def test_wrappers_named_like_asides(spark):
+    pages = {
+        1: "<div class='content has-sidebar'><article><p>the article</p></article><div class=sidebar>links</div></div>",
+        2: "<div id=with-header><p>most of the text of this page</p><div class=related>more</div></div><div>end</div>",
+        3: "<article><p>the article of the page</p></article><div class=related><article>card</article></div>"}
+    table = spark.createDataFrame([(i, f"https://{i}.example/", h) for i, h in pages.items()], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in main_texts(table).collect()} == {1: "the article", 2: "most of the text of this page\n\nend", 3: "the article of the page"}
