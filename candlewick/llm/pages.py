@@ -1,9 +1,11 @@
 """Main text of web pages without what their sites repeat on every page.
 
-Each page is parsed into elements, and every subtree outside the article gets a
-hash of its markup and text. Spark counts these per host; subtrees that recur
-on many pages of a host are its template and are removed, together with parts
-whose tag or class says that they are no article text.
+Each page is parsed into elements, and every subtree gets a hash of its markup
+and text. Spark counts per host around how many different texts a subtree
+stands: copies of an article share their subtrees as well, but not with other
+articles. Subtrees around many texts are the template of the host and are
+removed, together with parts whose tag or class says that they are no article
+text.
 """
 
 from __future__ import annotations
@@ -38,6 +40,11 @@ INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s",
     "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 MAIN = {"article", "main"}
+# Elements that are part of a sentence, list or table, or head a section. Articles share many of them by chance.
+PARTS = {"caption", "dd", "dt", "figcaption", "h1", "h2", "h3", "h4", "h5", "h6", "li", "tbody", "td", "tfoot", "th", "thead", "tr", *INLINE}
+
+#: Around so many texts of a host a subtree is always template, however large the host.
+MANY_TEXTS = 1000
 
 
 @dataclass
@@ -50,6 +57,8 @@ class Element:
     n_article: int = 0
     #: Whether it holds the page's article or most of its text.
     wraps: bool = False
+    #: Hash of the subtree, once ``digest`` has run.
+    mark: int = 0
 
     @property
     def aside(self) -> bool:
@@ -60,12 +69,12 @@ class Element:
         words = {w for found in NAMES.findall(self.attributes) for w in re.split(r"[^a-z0-9]+", "".join(found).lower())}
         return self.tag not in MAIN and self.tag not in ("html", "body") and bool(words & ASIDE_NAMES)
 
-    def digest(self, out: list[int]) -> bytes:
-        """Hash of the subtree; those of all elements in it are added to ``out``."""
+    def digest(self) -> bytes:
+        """Hash of the subtree; every element in it keeps its own as ``mark``."""
         h = blake2b(f"{self.tag}{self.attributes}".encode("utf-8", "replace"), digest_size=8)
         for child in self.children:
-            h.update(child.digest(out) if isinstance(child, Element) else child.encode("utf-8", "replace"))
-        out.append(int.from_bytes(h.digest(), "big", signed=True))
+            h.update(child.digest() if isinstance(child, Element) else child.encode("utf-8", "replace"))
+        self.mark = int.from_bytes(h.digest(), "big", signed=True)
         return h.digest()
 
 
@@ -130,20 +139,19 @@ def _mains(element: Element) -> list[Element]:
     return [m for c in element.children if isinstance(c, Element) and not c.aside for m in _mains(c)]
 
 
-def outer_subtrees(element: Element) -> list[int]:
-    """Hashes of the subtrees beside the article; articles and what contains them are no template."""
-    out: list[int] = []
+def subtrees(element: Element, article: bool) -> set[tuple[int, bool]]:
+    """Marks of the subtrees that may be template, each with whether it is one of PARTS; in an article those never are."""
+    out = set()
     for child in element.children:
-        if isinstance(child, Element) and child.tag not in MAIN:
-            if _mains(child):
-                out += outer_subtrees(child)
-            else:
-                child.digest(out)
+        if isinstance(child, Element) and not child.aside:
+            if not (part := child.tag in PARTS) or not article:
+                out.add((child.mark, part))
+            out |= subtrees(child, article)
     return out
 
 
-def blocks(element: Element, template: set[int]) -> list[str]:
-    """Texts of the blocks in page order."""
+def blocks(element: Element, template: set[int], article: bool = False) -> list[str]:
+    """Texts of the blocks in page order, without those of the template."""
     out, run = [], []
 
     def close() -> None:
@@ -155,7 +163,7 @@ def blocks(element: Element, template: set[int]) -> list[str]:
         for child in e.children:
             if isinstance(child, str):
                 run.append(child)
-            elif child.aside or template and child.tag not in MAIN and int.from_bytes(child.digest([]), "big", signed=True) in template:
+            elif child.aside or child.mark in template and not (article and child.tag in PARTS):
                 close()
             elif child.tag in INLINE:
                 run.append(" " if child.tag == "br" else "")
@@ -170,34 +178,59 @@ def blocks(element: Element, template: set[int]) -> list[str]:
     return out
 
 
+def page_subtrees(html: str) -> tuple[bool, int, set[tuple[int, bool]]]:
+    """Whether a page has an article, a hash of its text, and its subtrees that may be template."""
+    page = parse(html)
+    page.digest()
+    mains = _mains(page)
+    text = "\n".join(b for e in mains or [page] for b in blocks(e, set()))
+    found = set().union(*(subtrees(e, bool(mains)) for e in mains or [page]))
+    return bool(mains), int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True), found
+
+
 def main_text(html: str, template: set[int]) -> str:
     page = parse(html)
-    # Inside an article nothing counts as template: copies of an article recur as well.
-    if mains := _mains(page):
-        return "\n\n".join(b for m in mains for b in blocks(m, set()))
-    return "\n\n".join(blocks(page, template))
+    if template:
+        page.digest()
+    if not (mains := _mains(page)):
+        return "\n\n".join(blocks(page, template))
+    whole = "\n\n".join(b for m in mains for b in blocks(m, set()))
+    left = "\n\n".join(b for m in mains for b in blocks(m, template, True)) if template else whole
+    # Copies with small changes share most of their paragraphs around different texts; those are no template.
+    return left if 2 * len(left) >= len(whole) else whole
 
 
 def main_texts(pages: DataFrame, least_pages: int = 5, least_share: float = 0.3, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Article text of every page.
 
     Returns ``page_id``, ``url``, ``text`` and ``n_chars``. A subtree belongs to
-    the template of a host if it is on at least ``least_pages`` of its pages and
-    ``least_share`` of them, so a host has only a few. Blocks are joined by an
-    empty line. A null html is an empty page with an empty text; pages without a
-    url share one host.
+    the template of a host if it stands in at least ``least_pages`` different
+    texts, and in as many as the square root of their number or MANY_TEXTS.
+    Single parts of sentences, lists and tables need ``least_share`` of the texts
+    and never count in articles. Texts of pages with and without an article are
+    counted apart. An article keeps its template if that is more than half of
+    it. Blocks are joined by an empty line. A null html is an empty page with an
+    empty text; pages without a url share one host.
     """
     host = F.lower(F.coalesce(F.regexp_extract(F.col(url_col), r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)", 1), F.lit("")))
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host.alias("host"))
 
-    def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [{"host": h.as_py(), "subtree": s} for h, page in zip(batch.column(0), batch.column(1)) if not _mains(tree := parse(page.as_py() or "")) for s in set(outer_subtrees(tree))]
-            yield pa.RecordBatch.from_pylist(found, pa.schema([("host", pa.string()), ("subtree", pa.int64())]))
-
-    counts = rows.select("host", "html").mapInArrow(subtrees, "host string, subtree long").groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_pages)
-    sizes = rows.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    found = counts.join(sizes, "host").where(F.col("n") >= least_share * F.col("pages")).groupBy("host").agg(F.collect_list("subtree").alias("template"))
+            found = []
+            for h, html in zip(batch.column(0).to_pylist(), batch.column(1)):
+                article, body, marks = page_subtrees(html.as_py() or "")
+                # The row without a subtree counts the text itself.
+                found += [{"host": h, "article": article, "subtree": m, "part": part, "body": body} for m, part in [(None, False), *marks]]
+            yield pa.RecordBatch.from_pylist(found, pa.schema([("host", pa.string()), ("article", pa.bool_()), ("subtree", pa.int64()), ("part", pa.bool_()), ("body", pa.int64())]))
+
+    seen = rows.select("host", "html").mapInArrow(occurrences, "host string, article boolean, subtree long, part boolean, body long")
+    folder = run_dir(pages.sparkSession, "page_subtrees")
+    write_table(seen.groupBy("host", "article", "subtree", "part").agg(F.countDistinct("body").alias("n")).where(F.col("n") >= least_pages), folder)
+    counts = pages.sparkSession.read.parquet(folder)
+    sizes = counts.where("subtree is null").select("host", "article", F.col("n").alias("texts"))
+    enough = F.when(F.col("part"), least_share * F.col("texts")).otherwise(F.least(F.sqrt("texts"), F.lit(float(MANY_TEXTS))))
+    found = counts.where("subtree is not null").join(sizes, ["host", "article"]).where(F.col("n") >= enough).groupBy("host").agg(F.collect_set("subtree").alias("template"))
     # As a table its size is known, so Spark sends a small one to every task, and otherwise splits the pages of a large host.
     folder = run_dir(pages.sparkSession, "page_templates")
     write_table(found, folder)

@@ -44,3 +44,16 @@ def test_wrappers_named_like_asides(spark):
         3: "<article><p>the article of the page</p></article><div class=related><article>card</article></div>"}
     table = spark.createDataFrame([(i, f"https://{i}.example/", h) for i, h in pages.items()], "page_id long, url string, html string")
     assert {r.page_id: r.text for r in main_texts(table).collect()} == {1: "the article", 2: "most of the text of this page\n\nend", 3: "the article of the page"}
+
+
+def test_templates_in_articles_and_of_some_layouts(spark):
+    own = lambda i: " ".join(f"word{i}x{k}" for k in range(20))
+    menu = "<div class=x><a href=/a>Start</a> <a href=/b>Offers</a></div>"
+    articles = {i: f"<article>{menu}<p>{own(i)}</p></article>" for i in range(10)}
+    copies = {i: f"<article><p>{own(99)}</p><p>{own(98)}</p></article>" for i in range(10, 30)}
+    changed = {i: f"<article><p>{own(97)}</p><p>{own(96)}</p><p>changed {i}</p></article>" for i in range(30, 40)}
+    layouts = {i: f"<div><p>slogan of layout {i % 4}</p></div><p>{own(i)}</p>" for i in range(40, 80)}
+    pages = [(i, f"https://{'b' if i >= 40 else 'a'}.example/{i}", h) for i, h in (articles | copies | changed | layouts).items()]
+    found = {r.page_id: r.text for r in main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == ({i: own(i) for i in [*articles, *layouts]} | {i: f"{own(99)}\n\n{own(98)}" for i in copies}
+                     | {i: f"{own(97)}\n\n{own(96)}\n\nchanged {i}" for i in changed})
