@@ -15,9 +15,15 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 class SliceHashes:
-    """64-bit hashes of slices of a byte array, from one pass over its bytes."""
+    """64-bit hashes of slices of a byte array, from one pass over its bytes.
+
+    A long sum of powers modulo 2^64 is the same for some different texts,
+    whatever the base. So slices longer than PART are hashed in parts, and the
+    scrambled hashes of the parts in the same way.
+    """
 
     BASE = 0x9E3779B97F4A7C15
+    PART = 64
 
     def __init__(self) -> None:
         self.values = np.random.default_rng(20).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -57,8 +63,17 @@ class SliceHashes:
         return np.r_[np.uint64(0), np.cumsum(values * self.powers[:len(values)])]
 
     def _mixed(self, values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        sums = self._sums(values)
-        return self._stirred((sums[ends] - sums[starts]) * self.inverses[starts] + (ends - starts).astype(np.uint64))
+        self._reach(len(values))
+        sums, lengths = self._sums(values), ends - starts
+        h = self._stirred((sums[ends] - sums[starts]) * self.inverses[starts] + lengths.astype(np.uint64))
+        long = np.flatnonzero(lengths > self.PART)
+        if len(long):
+            counts = -(-lengths[long] // self.PART)
+            stops = np.cumsum(counts)
+            begins = np.repeat(starts[long], counts) + self.PART * ragged(np.zeros(len(long), np.int64), counts)
+            parts = self._mixed(values, begins, np.minimum(begins + self.PART, np.repeat(ends[long], counts)))
+            h[long] = self._mixed(parts, stops - counts, stops)
+        return h
 
     @staticmethod
     def _stirred(h: np.ndarray) -> np.ndarray:

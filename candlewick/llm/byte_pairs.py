@@ -149,24 +149,41 @@ class ColumnEncoder:
         self.slots = np.zeros(int(self.mask) + 1, np.int32)
         self.keys, self.starts, self.lengths = np.zeros(1, np.uint64), np.zeros(1, np.int64), np.full(1, -1, np.int64)
         self.pool = np.zeros(0, np.uint32)
-
-    def _known(self, keys: np.ndarray, whole: str, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Cache entry of each piece; new pieces are merged and added."""
+        self.text, self.text_starts, self.text_lengths = np.zeros(0, np.uint8), np.zeros(1, np.int64), np.zeros(1, np.int64)
+
+    def _add(self, keys: np.ndarray, pieces: list[bytes]) -> np.ndarray:
+        """Merges pieces and remembers them; their entries."""
+        ids = [self.merge(piece.decode("utf-8", "surrogatepass")) for piece in pieces]
+        lengths, sizes = (np.fromiter(map(len, x), np.int64, len(x)) for x in (ids, pieces))
+        entries = np.arange(len(self.keys), len(self.keys) + len(keys))
+        self.keys = np.r_[self.keys, keys]
+        self.starts = np.r_[self.starts, len(self.pool) + np.cumsum(lengths) - lengths]
+        self.lengths = np.r_[self.lengths, lengths]
+        self.pool = np.r_[self.pool, np.fromiter((i for x in ids for i in x), np.uint32, lengths.sum())]
+        self.text_starts = np.r_[self.text_starts, len(self.text) + np.cumsum(sizes) - sizes]
+        self.text_lengths = np.r_[self.text_lengths, sizes]
+        self.text = np.r_[self.text, np.frombuffer(b"".join(pieces), np.uint8)]
+        return entries
+
+    def _known(self, keys: np.ndarray, data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Cache entry of each piece of ``data``, which the pieces fill; new pieces are merged and added."""
         if len(self.keys) > self.cache_size:
             self._forget()
         entry = self.slots[keys & self.mask].astype(np.int64)
+        cut = lambda places: [data[a:b] for a, b in zip(starts[places].tolist(), ends[places].tolist())]
         new = np.flatnonzero((self.keys[entry] != keys) | (self.lengths[entry] < 0))
         if len(new):
             distinct, where, back = np.unique(keys[new], return_index=True, return_inverse=True)
-            ids = [self.merge(whole[a:b]) for a, b in zip(starts[new[where]].tolist(), ends[new[where]].tolist())]
-            lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-            base = len(self.keys)
-            self.keys = np.r_[self.keys, distinct]
-            self.starts = np.r_[self.starts, len(self.pool) + np.cumsum(lengths) - lengths]
-            self.lengths = np.r_[self.lengths, lengths]
-            self.pool = np.r_[self.pool, np.fromiter((i for x in ids for i in x), np.uint32, lengths.sum())]
-            self.slots[distinct & self.mask] = np.arange(base, base + len(distinct))
-            entry[new] = base + back
+            added = self._add(distinct, cut(new[where]))
+            self.slots[distinct & self.mask] = added
+            entry[new] = added[back]
+        # Equal hashes are not trusted: a piece with other bytes than its entry gets an entry of its own.
+        sizes = ends - starts
+        held = self.text[np.minimum(ragged(self.text_starts[entry], sizes), len(self.text) - 1)]
+        other = self.text_lengths[entry] != sizes
+        other[np.searchsorted(ends, np.flatnonzero(held != np.frombuffer(data, np.uint8)), "right")] = True
+        if other.any():
+            entry[other] = self._add(keys[other], cut(np.flatnonzero(other)))
         return entry
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -181,7 +198,7 @@ class ColumnEncoder:
         offsets = np.r_[0, np.cumsum(width, dtype=np.int64)]
         stops = np.r_[starts[1:], len(points)].astype(np.int64)[:len(starts)]
         keys = self.hashes.of(np.frombuffer(data, np.uint8), offsets[starts], offsets[stops])
-        entry = self._known(keys, whole, starts, stops)
+        entry = self._known(keys, data, offsets[starts], offsets[stops])
         counts = self.lengths[entry]
         ids = self.pool[ragged(self.starts[entry], counts)]
         ends = np.r_[0, np.cumsum(counts)][np.searchsorted(starts, bounds)]

@@ -29,7 +29,7 @@ COORDINATES = 256
 LEAF = 64
 
 #: Most points of one gathering that one task compares with each other.
-BLOCK = 4096
+BLOCK = 1024
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
@@ -149,7 +149,7 @@ def tree_search(queries: np.ndarray, points: np.ndarray, percent: int) -> tuple[
     return np.concatenate(found_q), np.concatenate(found_p)
 
 
-MEMBER = "chunk int, doc_id long, n_shingles long, point binary, smallest array<long>, text string"
+MEMBER = "chunk int, doc_id long, n_shingles long, smallest array<long>, text string"
 TEXT = "chunk int, doc_id long, text string, other long"
 
 
@@ -185,12 +185,11 @@ def _gatherings(chunks: DataFrame, width: int, percent: int, ranges: int) -> Dat
         pairs = np.unique(np.c_[docs[shared], least[question.entry][shared]], axis=0)
         cuts = np.searchsorted(pairs[:, 0], np.arange(len(sets.ids) + 1))
         text = dict(zip(rows.column("doc_id").to_pylist(), rows.column("text")))
-        points = sets.points()
         return pa.Table.from_pylist(
-            [{"chunk": key[0].as_py(), "doc_id": int(d), "n_shingles": int(n), "point": p.tobytes() if b > a else None,
+            [{"chunk": key[0].as_py(), "doc_id": int(d), "n_shingles": int(n),
               "smallest": pairs[a:b, 1].tolist(), "text": text[int(d)].as_py() if b > a else None}
-             for d, n, p, a, b in zip(sets.ids, sets.sizes, points, cuts, cuts[1:])],
-            pa.schema([("chunk", pa.int32()), ("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("point", pa.binary()), ("smallest", pa.list_(pa.int64())), ("text", pa.string())]))
+             for d, n, a, b in zip(sets.ids, sets.sizes, cuts, cuts[1:])],
+            pa.schema([("chunk", pa.int32()), ("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("smallest", pa.list_(pa.int64())), ("text", pa.string())]))
 
     answers = chunks.groupBy("chunk").applyInArrow(ask, QUESTION).groupBy("key_range").applyInArrow(_gather, "chunk int, key_range int, bits binary, least binary")
     return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(tell, MEMBER)
@@ -229,8 +228,28 @@ def _labelled(pairs: DataFrame, labels: DataFrame) -> DataFrame:
     return pairs
 
 
-def _open_pairs(members: DataFrame, labels: DataFrame, percent: int, tasks: int) -> DataFrame:
-    """Pairs of different components within a gathering that may be similar by their points."""
+def _forest(sets: Sets, queries: np.ndarray, others: np.ndarray, component: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links between ``queries`` and ``others`` that join components; each link makes two of them one.
+
+    A pair that is in one component already is not compared, so there are fewer
+    links than sets, however many pairs are similar.
+    """
+    points, links = sets.points(), []
+    for some in np.array_split(queries, -(-len(queries) // LEAF)):
+        found, at = tree_search(points[some], points[others], percent)
+        for k in np.unique(found):
+            rest = others[at[found == k]]
+            while (rest := rest[component[rest] != component[some[k]]]).size:
+                one, rest = rest[0], rest[1:]
+                overlap = np.intersect1d(sets.of(some[k]), sets.of(one), assume_unique=True).size
+                if _similar(overlap, sets.sizes[some[k]], sets.sizes[one], percent):
+                    links.append((some[k], one))
+                    component[component == component[one]] = component[some[k]]
+    return links
+
+
+def _open_links(members: DataFrame, labels: DataFrame, width: int, percent: int, tasks: int) -> DataFrame:
+    """Links (``a``, ``b``) between different components within a gathering: at most one for each document of a block."""
     known = cut_lineage(_labelled(members.select(F.col("doc_id").alias("a"), F.explode("smallest").alias("b")), labels)
                         .select(F.col("a").alias("doc_id"), F.col("b").alias("smallest"), F.col("label_a").alias("label"), (F.col("label_a") != F.col("label_b")).alias("open")))
     sizes = (known.groupBy("smallest").agg(F.count(F.lit(1)).alias("n"), F.count_if("open").alias("m")).where("m > 0")
@@ -239,24 +258,24 @@ def _open_pairs(members: DataFrame, labels: DataFrame, percent: int, tasks: int)
     mine, all_of = (F.pmod(F.xxhash64("doc_id"), F.col(c)).cast("int") for c in ("m", "n"))
     sides = (known.where("open").select("smallest", "doc_id", "label", mine.alias("i"), F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("j"), F.lit(True).alias("query"))
              .union(known.select("smallest", "doc_id", "label", F.explode(F.sequence(F.lit(0), F.col("m") - 1)), all_of, F.lit(False))))
-    sides = sides.join(members.select("doc_id", "point"), "doc_id").withColumn("task", F.pmod(F.xxhash64("smallest", "i", "j"), F.lit(8 * tasks)))
+    sides = sides.join(members.select("doc_id", "text"), "doc_id").withColumn("task", F.pmod(F.xxhash64("smallest", "i", "j"), F.lit(8 * tasks)))
 
     def search(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("smallest", "ascending"), ("i", "ascending"), ("j", "ascending")])
+        sets = Sets(rows, width)
+        place, query = np.searchsorted(sets.ids, rows.column("doc_id").to_numpy()), rows.column("query").to_numpy()
+        component = np.zeros(len(sets.ids), np.int64)
+        component[place] = rows.column("label").to_numpy()
         key = np.c_[tuple(rows.column(c).to_numpy() for c in ("smallest", "i", "j"))]
-        doc, component, query = (rows.column(c).to_numpy() for c in ("doc_id", "label", "query"))
-        points = np.frombuffer(b"".join(rows.column("point").to_pylist()), np.int32).reshape(-1, COORDINATES)
-        cuts = np.r_[np.flatnonzero(np.r_[True, (key[1:] != key[:-1]).any(1)]), len(key)]
-        out = [np.empty((0, 2), np.int64)]
-        for lo, hi in zip(cuts, cuts[1:]):
-            q, p = lo + np.flatnonzero(query[lo:hi]), lo + np.flatnonzero(~query[lo:hi])
-            x, y = tree_search(points[q], points[p], percent)
-            apart = component[q[x]] != component[p[y]]
-            out.append(np.c_[doc[q[x[apart]]], doc[p[y[apart]]]])
-        pairs = np.unique(np.sort(np.concatenate(out), axis=1), axis=0)
-        return pa.table({"a": pairs[:, 1], "b": pairs[:, 0]})
+        _, block = np.unique(key, axis=0, return_inverse=True)
+        order = np.argsort(block, kind="stable")
+        links = []
+        for some in np.split(order, np.cumsum(np.bincount(block))[:-1]):
+            if query[some].any():
+                links += _forest(sets, place[some[query[some]]], place[some[~query[some]]], component, percent)
+        pairs = sets.ids[np.array(links, np.int64).reshape(-1, 2)]
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    return sides.groupBy("task").applyInArrow(search, "a long, b long").distinct()
+    return sides.groupBy("task").applyInArrow(search, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -276,15 +295,16 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_col
     members = cut_lineage(_gatherings(chunks, width, percent, ranges))
     texts = members.where("text is not null").select("chunk", "doc_id", "text")
     chunk_of = lambda c: F.pmod(F.xxhash64(c), F.lit(number)).cast("int")
+    compared = lambda pairs: _links(texts, cut_lineage(pairs), chunk_of("a"), chunk_of("b"), width, percent)
     found = members.select("doc_id", F.col("doc_id").alias("component_id")).limit(0)
     turns = (
         # Every document with the smallest one it gathers with, then with those of its other gatherings, then with all that are left.
-        lambda: members.select(F.col("doc_id").alias("a"), F.array_min("smallest").alias("b")).where("a <> b"),
-        lambda: _labelled(members.select(F.col("doc_id").alias("a"), F.explode("smallest").alias("b")), found).where("label_a <> label_b").select("a", "b"),
-        lambda: _open_pairs(members.where("text is not null"), found, percent, ranges),
+        lambda: compared(members.select(F.col("doc_id").alias("a"), F.array_min("smallest").alias("b")).where("a <> b")),
+        lambda: compared(_labelled(members.select(F.col("doc_id").alias("a"), F.explode("smallest").alias("b")), found).where("label_a <> label_b").select("a", "b")),
+        lambda: _open_links(members.where("text is not null"), found, width, percent, ranges),
     )
-    for pairs in turns:
-        links = cut_lineage(_links(texts, cut_lineage(pairs()), chunk_of("a"), chunk_of("b"), width, percent))
+    for turn in turns:
+        links = cut_lineage(turn())
         if not links.isEmpty():
             found = components(found.select(F.col("doc_id").alias("a"), F.col("component_id").alias("b")).union(links))
     nameless = docs.where(F.col(id_col).isNull()).select(*(F.lit(None).cast("long").alias(c) for c in ("doc_id", "n_shingles", "component_id")))

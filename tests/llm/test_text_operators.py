@@ -19,7 +19,7 @@ from candlewick.llm.licenses import NOTICES, license_notices
 from candlewick.llm.packing import pack_documents, piece_bounds
 from candlewick.llm.repeated_bytes import Pieces, remove_repeated_bytes
 from candlewick.llm.repeated_passages import remove_repeated_passages
-from candlewick.llm.shingle_join import similar_documents
+from candlewick.llm.shingle_join import Sets, _forest, similar_documents
 from candlewick.llm.suffixes import starts_earlier
 from candlewick.llm.toxicity import Lexicon, Matcher, learn_lexicon, toxicity_scores
 
@@ -150,6 +150,37 @@ def test_encoding_matches_the_library_on_odd_strings():
         assert [x.tolist() for x in encoder.encode(texts)] == [library.encode_ordinary(t) for t in texts]
 
 
+def test_long_words_that_plain_power_sums_confuse(spark):
+    """A word of 1,024 letters in Thue-Morse order and the same with its two letters swapped."""
+    one = "".join("ab"[k.bit_count() % 2] for k in range(1024))
+    two = one.translate(str.maketrans("ab", "ba"))
+    ranks = read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    assert [x.tolist() for x in ColumnEncoder(ranks, code_point_classes()).encode([one, two])] == [library.encode_ordinary(t) for t in (one, two)]
+    words = "a b c d e f g h i j k l "
+    texts = spark.createDataFrame([(1, words + one), (2, words + two), (3, one), (4, two)], "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in remove_repeated_passages(texts).collect()} == {1: 0, 2: 0, 3: 0, 4: 0}
+    assert {r.doc_id: r.component_id for r in similar_documents(texts.where("doc_id > 2")).collect()} == {3: 3, 4: 4}
+
+
+def test_pieces_with_equal_hashes_keep_their_own_ids():
+    ranks = read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    encoder = ColumnEncoder(ranks, code_point_classes())
+    encoder.hashes.of = lambda data, starts, ends: np.full(len(starts), 7, np.uint64)
+    library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    texts = ["one two three", "", "two é", "three"]
+    assert [x.tolist() for x in encoder.encode(texts)] == [library.encode_ordinary(t) for t in texts]
+
+
+def test_few_links_of_a_crowd():
+    """Copies that differ in one word each: as many links as join them, not one for each pair."""
+    words = [f"w{k}" for k in range(200)]
+    texts = [" ".join([*words[:k], "other", *words[k + 1:]]) for k in range(0, 200, 2)]
+    sets = Sets(pa.table({"doc_id": range(len(texts)), "text": texts}), 5)
+    everyone = np.arange(len(texts))
+    assert len(_forest(sets, everyone, everyone, everyone.copy(), 80)) == len(texts) - 1
+
+
 def test_round_trip(docs, rows):
     ranks = read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     found = {r.doc_id: r for r in decode_ids(encode_texts(docs, ranks), ranks).collect()}
