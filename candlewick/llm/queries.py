@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from candlewick.llm.byte_pairs import decode_ids, encode_texts, read_ranks, tokenizer_file
 from candlewick.llm.exact_dedup import exact_duplicates
+from candlewick.llm.interleaving import interleaved_shards
 from candlewick.llm.licenses import license_notices
 from candlewick.llm.nearest import nearest_vectors
 from candlewick.llm.packing import pack_documents
 from candlewick.llm.pages import main_texts
+from candlewick.llm.phrases import collocations
+from candlewick.llm.prefix_tree import end_digests, prefix_tree
 from candlewick.llm.repeated_bytes import remove_repeated_bytes
 from candlewick.llm.repeated_passages import remove_repeated_passages
 from candlewick.llm.shingle_join import similar_documents
@@ -88,3 +91,24 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Licence notices in all documents."""
     return license_notices(_table(spark, base_dir, "documents"))
+
+
+def document_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of two or three words in each language."""
+    return collocations(_table(spark, base_dir, "documents"))
+
+
+def sharded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shard and place of every document, with 16 shards of equal row counts that all have the mixture of sources."""
+    text = F.coalesce("text", F.lit(""))
+    slim = _table(spark, base_dir, "documents").select("doc_id", "source", (F.octet_length(text) + F.lit(1)).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    placed = interleaved_shards(slim, 16)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def conversation_beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every common beginning of conversations with its place in their tree and a digest of those that end there."""
+    nodes, ends = prefix_tree(turns, conversations)
+    none = F.sha2(F.lit("").cast("binary"), 256)
+    return nodes.join(end_digests(ends), ["conv_id", "depth"], "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_words").alias("saved_tokens"), F.coalesce("ends_sha256", none).alias("ends_sha256"))
