@@ -29,6 +29,14 @@ COUNTED = "lang string, words int, phrase string, n long"
 COUNTED_ARROW = pa.schema([("lang", pa.string()), ("words", pa.int32()), ("phrase", pa.string()), ("n", pa.int64())])
 
 
+def places_in_order(numbers: np.ndarray) -> np.ndarray:
+    """Places of whole numbers from the smallest to the largest, equal ones as they come; sorts 16 bits at a time."""
+    order = np.argsort(numbers.astype(np.uint16), kind="stable")
+    for shift in range(16, int(numbers.max(initial=0)).bit_length(), 16):
+        order = order[np.argsort((numbers[order] >> shift).astype(np.uint16), kind="stable")]
+    return order
+
+
 class PhraseIndex:
     """Index of a row of word numbers; 0 stands between pieces, and first and last.
 
@@ -43,7 +51,7 @@ class PhraseIndex:
             key = np.zeros(len(row), np.int64)
             for words in following:
                 key = key << bits | words
-            self.order = np.argsort(key, kind="stable")
+            self.order = places_in_order(key)
         else:
             self.order = np.lexsort(following[::-1])
         self.row = row
@@ -51,7 +59,7 @@ class PhraseIndex:
         #: The transform's word before each place, and where that word's own place comes in the order.
         before = row[self.order - 1]
         self.extended = np.empty(len(row), np.int64)
-        self.extended[np.argsort(before, kind="stable")] = np.arange(len(row))
+        self.extended[places_in_order(before)] = np.arange(len(row))
 
     def words(self) -> tuple[np.ndarray, np.ndarray]:
         """Intervals of all words, as the starts and ends of their places in the order."""
@@ -87,7 +95,7 @@ class Shard:
         self.langs = rows.column("lang").to_pylist()
         self.text = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), self.starts, "right")
         lang_hash = rows.column("lang_hash").to_numpy().view(np.uint64)
-        hashes = mixed(SliceHashes().of(self.data, self.starts, self.ends) + lang_hash[self.text])
+        hashes = mixed(self._word_hashes() + lang_hash[self.text])
         distinct, number = np.unique(hashes, return_inverse=True)
         breaks = np.r_[0, np.cumsum(kind == 2)]
         new = np.r_[True, breaks[self.starts[1:]] > breaks[self.ends[:-1]]][:len(number)]
@@ -97,7 +105,7 @@ class Shard:
         row[place] = number + 1
         self.word_at = np.zeros(len(row), np.int64)
         self.word_at[place] = np.arange(len(number))
-        self.index = PhraseIndex(row, depth)
+        self.depth, self.index = depth, PhraseIndex(row, depth)
         # Phrases of no words: all words of a language.
         used, count = np.unique(lang_hash[self.text], return_counts=True)
         self.lang_counts = [(self.langs[int(np.flatnonzero(lang_hash == h)[0])], int(c)) for h, c in zip(used, count)]
@@ -106,6 +114,13 @@ class Shard:
         self.levels = [(starts, ends, distinct[self.index.first[starts] - 1])]
         self.word_hash = distinct
 
+    def _word_hashes(self, some: int = 1 << 17) -> np.ndarray:
+        hasher, found = SliceHashes(), [np.array([], np.uint64)]
+        for at in range(0, len(self.starts), some):
+            starts, ends = self.starts[at:at + some], self.ends[at:at + some]
+            found.append(hasher.of(self.data[starts[0]:ends[-1]], starts - starts[0], ends - starts[0]))
+        return np.concatenate(found)
+
     def extend(self, frequent: np.ndarray) -> None:
         """Phrases of one more word, if both phrases that they consist of are frequent."""
         starts, ends, hashes = self.levels[-1]
@@ -117,9 +132,21 @@ class Shard:
         first = self.word_hash[self.index.first[lo] - 1]
         self.levels.append((lo, hi, mixed(first * np.uint64(0x9E3779B97F4A7C15) + hashes[frequent][rest])))
 
-    def question(self, level: int, ranges: int) -> Question:
-        starts, ends, hashes = self.levels[level]
-        return Question(hashes, ends - starts, ranges)
+    def question(self, turn: int, ranges: int) -> Question:
+        """Counts of the phrases that a turn asks for: at first those of one and of two words, then one length at a time."""
+        levels = self.levels[:2] if turn == 0 else self.levels[turn + 1:turn + 2]
+        return Question(np.concatenate([x[2] for x in levels]), np.concatenate([x[1] - x[0] for x in levels]), ranges)
+
+    def extend_to(self, turn: int, answers: pa.Table, ranges: int) -> list[np.ndarray]:
+        """Finds all phrases that ``turn`` asks for; which of the shorter ones are frequent."""
+        self.extend(np.ones(len(self.levels[0][0]), bool))
+        frequent: list[np.ndarray] = []
+        for told in range(turn):
+            bits = self.question(told, ranges).bits(answers.filter(pa.compute.equal(answers.column("turn"), told)))
+            frequent += np.split(bits, [len(self.levels[0][0])]) if told == 0 else [bits]
+            if len(self.levels) < self.depth:
+                self.extend(frequent[-1])
+        return frequent
 
     def counted(self, level: int, frequent: np.ndarray) -> pa.Table:
         """Language, phrase and count of the frequent phrases of one length."""
@@ -141,45 +168,37 @@ def phrase_counts(docs: DataFrame, most_words: int = 3, least: int = 10, id_col:
     count each. An empty table has no phrases. One shard holds whole texts, so
     its memory grows with the longest one.
     """
+    depth = max(most_words, 2)
+    turns = depth - 1
     text, lang = F.coalesce(F.col(text_col), F.lit("")), F.coalesce(F.col(lang_col), F.lit("und"))
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     number = max(key_ranges(docs), -(-size // CHUNK_BYTES))
     ranges = max(key_ranges(docs), number // 4)
     shards = docs.select(F.pmod(F.xxhash64(F.col(id_col), text), F.lit(number)).cast("int").alias("chunk"), lang.alias("lang"), F.xxhash64(lang).alias("lang_hash"), text.alias("text"))
 
-    def told(shard: Shard, level: int, answers: pa.Table) -> np.ndarray:
-        return shard.question(level, ranges).bits(answers.filter(pa.compute.equal(answers.column("turn"), level)))
-
-    def ask_first(key: tuple, rows: pa.Table) -> pa.Table:
-        return Shard(rows, most_words).question(0, ranges).rows(key[0].as_py())
-
-    def asker(level: int):
-        def ask(key: tuple, rows: pa.Table, answers: pa.Table) -> pa.Table:
-            shard = Shard(rows, most_words)
-            for k in range(level):
-                shard.extend(told(shard, k, answers))
-            return shard.question(level, ranges).rows(key[0].as_py())
-        return ask
+    def asker(turn: int):
+        def ask(key: tuple, rows: pa.Table, answers: pa.Table | None = None) -> pa.Table:
+            shard = Shard(rows, depth)
+            shard.extend_to(turn, answers, ranges)
+            return shard.question(turn, ranges).rows(key[0].as_py())
+        return ask if turn else lambda key, rows: ask(key, rows)
 
     def count(key: tuple, rows: pa.Table, answers: pa.Table) -> pa.Table:
-        shard = Shard(rows, most_words)
-        out = [pa.Table.from_pylist([{"lang": lang, "words": 0, "phrase": "", "n": n} for lang, n in shard.lang_counts], COUNTED_ARROW)]
-        for level in range(most_words):
-            frequent = told(shard, level, answers)
-            out.append(shard.counted(level, frequent))
-            if level + 1 < most_words:
-                shard.extend(frequent)
-        return pa.concat_tables(out)
+        shard = Shard(rows, depth)
+        totals = pa.Table.from_pylist([{"lang": lang, "words": 0, "phrase": "", "n": n} for lang, n in shard.lang_counts], COUNTED_ARROW)
+        return pa.concat_tables([totals, *(shard.counted(k, f) for k, f in enumerate(shard.extend_to(turns, answers, ranges)[:most_words]))])
 
     def often(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
         _, back = np.unique(hashes, return_inverse=True)
         return np.bincount(back, counts)[back] >= least
 
+    # One plan for all turns, so that texts are dealt out once.
     answers = None
-    for level in range(most_words):
-        asked = shards.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(asker(level), QUESTION) if level else shards.groupBy("chunk").applyInArrow(ask_first, QUESTION)
-        told_now = cut_lineage(answer(asked, often).withColumn("turn", F.lit(level)))
-        answers = answers.unionByName(told_now) if level else told_now
+    for turn in range(turns):
+        grouped = shards.groupBy("chunk")
+        asked = (grouped.cogroup(answers.groupBy("chunk")) if turn else grouped).applyInArrow(asker(turn), QUESTION)
+        told = answer(asked, often).withColumn("turn", F.lit(turn))
+        answers = answers.unionByName(told) if turn else told
     counted = shards.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(count, COUNTED)
     return counted.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("words") == 0))
 
