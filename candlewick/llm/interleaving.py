@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: About so many rows are numbered in one piece.
-BUCKET_ROWS = 1 << 16
+BUCKET_ROWS = 1 << 13
 
 
 def _numbered(rows: DataFrame, group: list[str], bucket: Column, order: list[Column], name: str) -> DataFrame:
