@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.llm.arrays import SliceHashes, joined_words
+from candlewick.llm.arrays import SliceHashes, ragged
 from candlewick.llm.chunks import CHUNK_BYTES, QUESTION, Question, answer, key_ranges
 from candlewick.llm.shingle_join import LOWER, mixed
 from candlewick.sources.storage import cut_lineage
@@ -154,9 +154,16 @@ class Shard:
         starts, ends, size = starts[frequent], ends[frequent], level + 1
         first = self.word_at[self.index.order[starts]]
         words = (first[:, None] + np.arange(size)).ravel()
-        phrases = joined_words(self.data, self.starts[words], self.ends[words], np.full(len(starts), size)) if len(starts) else []
-        langs = [self.langs[t] for t in self.text[first].tolist()]
-        return pa.Table.from_arrays([pa.array(langs, pa.string()), pa.array(np.full(len(starts), size, np.int32)), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(ends - starts)], schema=COUNTED_ARROW)
+        lengths = self.ends[words] - self.starts[words] + 1
+        letters, stops = self.data[ragged(self.starts[words], lengths)], np.cumsum(lengths)
+        letters[stops - 1] = 0x20
+        last = stops[size - 1::size]
+        inside = np.ones(len(letters), bool)
+        inside[last - 1] = False
+        offsets = np.r_[0, last] - np.arange(len(starts) + 1)
+        phrases = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(letters[inside])).cast(pa.string())
+        langs = pa.array(self.langs, pa.string()).take(pa.array(self.text[first]))
+        return pa.Table.from_arrays([langs, pa.array(np.full(len(starts), size, np.int32)), phrases, pa.array(ends - starts)], schema=COUNTED_ARROW)
 
 
 def phrase_counts(docs: DataFrame, most_words: int = 3, least: int = 10, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -200,7 +207,8 @@ def phrase_counts(docs: DataFrame, most_words: int = 3, least: int = 10, id_col:
         told = answer(asked, often).withColumn("turn", F.lit(turn))
         answers = answers.unionByName(told) if turn else told
     counted = shards.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(count, COUNTED)
-    return counted.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("words") == 0))
+    # A shard has each phrase once, so counts are only added up where they meet.
+    return counted.repartition("lang", "words", "phrase").groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("words") == 0))
 
 
 def collocations(docs: DataFrame, most_words: int = 3, least: int = 10, contained_percent: int = 50, top: int = 2000, **columns: str) -> DataFrame:
