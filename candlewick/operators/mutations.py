@@ -104,6 +104,11 @@ def resolve_creates(requests: DataFrame, keys: dict[str, Column], stored: dict[s
     return r.withColumn("outcome", outcome).drop(*[c for c in r.columns if c.startswith("_")])
 
 
+def _instant(as_of) -> Column:
+    """The time at which requests take effect: one for all, or an expression over their ``seq``."""
+    return as_of if isinstance(as_of, Column) else ts_lit(as_of)
+
+
 def _new_id(target: str) -> Column:
     return F.when(F.col("outcome") == "created", deterministic_uuid(F.lit(target), F.col("seq"), F.col("received_at")))
 
@@ -127,7 +132,7 @@ def create_stocks(assets: DataFrame, stocks: DataFrame, requests: DataFrame, as_
 
 
 def _asset_rows(made: DataFrame, as_of) -> DataFrame:
-    return made.select("id", "name", "currency", F.lit(True).alias("is_active"), ts_lit(as_of).alias("created_at"),
+    return made.select("id", "name", "currency", F.lit(True).alias("is_active"), _instant(as_of).alias("created_at"),
                        F.lit(None).cast("timestamp").alias("deleted_at"))
 
 
@@ -167,7 +172,7 @@ def add_exchanges(exchanges: DataFrame, requests: DataFrame, as_of=DEFAULT_AS_OF
     res = res.withColumn("code", F.upper("code")).withColumn("country", F.upper("country"))
     made = res.filter(F.col("outcome") == "created")
     new = exchanges.unionByName(made.select("code", "name", "country", "timezone", F.lit(True).alias("is_active"),
-                                            ts_lit(as_of).alias("created_at")))
+                                            _instant(as_of).alias("created_at")))
     return res.select("seq", "outcome", "code", "country"), new
 
 
@@ -191,16 +196,22 @@ def add_users(users: DataFrame, requests: DataFrame, as_of=DEFAULT_AS_OF):
     res = res.withColumn("id", _new_id("user"))
     made = res.filter(F.col("outcome") == "created")
     new = users.unionByName(made.select("id", "email", "username", "password_hash", "password_salt",
-                                        F.lit(True).alias("is_active"), ts_lit(as_of).alias("created_at"),
+                                        F.lit(True).alias("is_active"), _instant(as_of).alias("created_at"),
                                         F.lit(None).cast("timestamp").alias("updated_at"),
                                         F.lit(None).cast("timestamp").alias("deleted_at")))
     return res.select("seq", "outcome", "id", "email", "username"), new
 
 
-def open_balances(users: DataFrame, balances: DataFrame, requests: DataFrame, as_of=DEFAULT_AS_OF):
-    """Opening balances: one per (existing user, currency), never negative."""
+def open_balances(users: DataFrame, balances: DataFrame, requests: DataFrame, as_of=DEFAULT_AS_OF, signed_up: DataFrame | None = None):
+    """Opening balances: one per (existing user, currency), never negative.
+
+    ``signed_up`` has ``id`` and ``seq`` of users who exist only from that request on.
+    """
     r = requests.filter((F.col("target") == "balance") & (F.col("op") == "create"))
-    known = users.select(F.lower("id").alias("_uid")).distinct().withColumn("_known", F.lit(True))
+    known = users.select(F.lower("id").alias("_uid"), F.lit(-1).cast("long").alias("_known"))
+    if signed_up is not None:
+        known = known.unionByName(signed_up.select(F.lower("id").alias("_uid"), F.col("seq").alias("_known")))
+    known = known.groupBy("_uid").agg(F.min("_known").alias("_known"))
     r = r.withColumn("_uid", F.lower("user_id")).join(known, "_uid", "left").drop("_uid")
     amt = F.col("amount")
     invalid = blank_or_long({"currency": 3}) | amt.isNull() | (amt < 0)
@@ -208,11 +219,11 @@ def open_balances(users: DataFrame, balances: DataFrame, requests: DataFrame, as
                  F.concat_ws("\u0000", F.lower("user_id"), fold("currency")))
     stored = balances.select(F.concat_ws("\u0000", F.lower("user_id"), fold("currency")).alias("k"))
     res = resolve_creates(r, {"balance": key}, {"balance": stored}, invalid,
-                          not_found=F.col("_known").isNull())
+                          not_found=F.col("_known").isNull() | (F.col("_known") > F.col("seq")))
     res = res.withColumn("id", _new_id("balance")).withColumn("currency", F.upper("currency"))
     made = res.filter(F.col("outcome") == "created")
     new = balances.unionByName(made.select("id", "user_id", "currency", F.col("amount").cast("decimal(28,8)").alias("amount"),
-                                           ts_lit(as_of).alias("updated_at")))
+                                           _instant(as_of).alias("updated_at")))
     return res.select("seq", "outcome", "id", "user_id", "currency"), new
 
 
@@ -233,7 +244,7 @@ _REPLAY_OUT = T.StructType([
 
 
 def _replay_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Serial replay of creates and updates of one symbol, in seq order."""
+    """Serial replay of creates and updates of one symbol, in seq order, and of deletes aimed at stocks created on the way."""
     listings = {}
     claimed = False
     for row in pdf[pdf["kind"] == "stock"].itertuples(index=False):
@@ -250,7 +261,11 @@ def _replay_group(pdf: pd.DataFrame) -> pd.DataFrame:
             else:
                 outcome = "created"
                 claimed = True
-                listings[f"new:{row.seq}"] = row.exch_key
+                listings[row.id] = row.exch_key
+        elif row.id not in listings:
+            outcome = "not_found"
+        elif row.kind == "delete":
+            outcome = "deactivated"
         else:
             if row.invalid:
                 outcome = "invalid"
@@ -270,36 +285,40 @@ def apply_stock_requests(assets: DataFrame, stocks: DataFrame, requests: DataFra
 
     Returns (outcomes, new assets, new stocks). Outcomes carry seq, op,
     outcome, id (the request's, or the new id of a created stock), and for
-    updates the new exchange and market identifier.
+    updates the new exchange and market identifier. A created stock can be
+    updated and deleted by its new id from then on.
     """
     r = requests.filter((F.col("target") == "stock") & F.col("op").isin(*ops))
     live = stocks.join(assets.select("id"), "id", "left_semi").select(F.lower("id").alias("_lid"), F.col("id").alias("_sid"),
-                                                                      F.col("symbol").alias("_ssym"))
+                                                                      F.col("symbol").alias("_ssym"), F.lit(False).alias("_is_new"))
+    future_id = deterministic_uuid(F.lit("stock"), F.col("seq"), F.col("received_at"))
+    future = r.filter((F.col("op") == "create") & F.col("symbol").isNotNull())
+    live = live.unionByName(future.select(future_id.alias("_lid"), future_id.alias("_sid"), F.upper("symbol").alias("_ssym"), F.lit(True).alias("_is_new")))
     r = r.withColumn("_lid", F.lower("id")).join(live, "_lid", "left").drop("_lid")
     creates = r.filter(F.col("op") == "create")
     updates = r.filter(F.col("op") == "update")
     deletes = r.filter(F.col("op") == "delete")
 
-    stock_rows = stocks.select(fold("symbol").alias("_group"), F.lit("stock").alias("kind"), F.lit(None).cast("long").alias("seq"),
+    # No null seq: pandas would turn the column into floats, which large numbers don't fit.
+    stock_rows = stocks.select(fold("symbol").alias("_group"), F.lit("stock").alias("kind"), F.lit(-1).cast("long").alias("seq"),
                                "id", fold("exchange").alias("exch_key"), F.lit(False).alias("invalid"))
-    create_rows = creates.select(fold("symbol").alias("_group"), F.lit("create").alias("kind"), "seq", F.lit(None).cast("string").alias("id"),
+    create_rows = creates.select(fold("symbol").alias("_group"), F.lit("create").alias("kind"), "seq", future_id.alias("id"),
                                  fold("exchange").alias("exch_key"), blank_or_long(STOCK_CREATE_LIMITS).alias("invalid"))
-    found = updates.filter(F.col("_sid").isNotNull())
-    update_rows = found.select(fold("_ssym").alias("_group"), F.lit("update").alias("kind"), "seq", F.col("_sid").alias("id"),
+    found = updates.filter(F.col("_sid").isNotNull()).unionByName(deletes.filter("_is_new"))
+    update_rows = found.select(fold("_ssym").alias("_group"), F.col("op").alias("kind"), "seq", F.col("_sid").alias("id"),
                                fold("exchange").alias("exch_key"), blank_or_long(STOCK_UPDATE_LIMITS).alias("invalid"))
     # A create with no symbol is invalid and claims nothing; it needs no group.
     null_creates = create_rows.filter(F.col("_group").isNull()).select("seq", F.lit("invalid").alias("outcome"))
     grouped = (stock_rows.unionByName(create_rows.filter(F.col("_group").isNotNull())).unionByName(update_rows)
                .groupBy("_group").applyInPandas(_replay_group, _REPLAY_OUT))
     not_found = updates.filter(F.col("_sid").isNull()).select("seq", F.lit("not_found").alias("outcome"))
-    del_out = deletes.select("seq", F.when(F.col("_sid").isNull(), "not_found").otherwise("deactivated").alias("outcome"))
+    del_out = deletes.filter(~F.coalesce("_is_new", F.lit(False))).select("seq", F.when(F.col("_sid").isNull(), "not_found").otherwise("deactivated").alias("outcome"))
     outcomes = grouped.unionByName(null_creates).unionByName(not_found).unionByName(del_out)
 
     res = r.join(outcomes, "seq", "inner")
     created = F.col("outcome") == "created"
     updated = F.col("outcome") == "updated"
-    new_id = F.when(created, deterministic_uuid(F.lit("stock"), F.col("seq"), F.col("received_at")))
-    res = res.withColumn("_new_id", new_id)
+    res = res.withColumn("_new_id", F.when(created, future_id))
     res = res.withColumn("_exchange", F.upper("exchange"))
     out = res.select(
         "seq", "op", "outcome",
@@ -320,23 +339,45 @@ def _replayed_state(assets: DataFrame, stocks: DataFrame, out: DataFrame, as_of)
 
     made = out.filter(F.col("outcome") == "created")
     new_assets_rows = made.select(F.col("id"), "name", "currency", F.lit(True).alias("is_active"),
-                                  ts_lit(as_of).alias("created_at"), F.lit(None).cast("timestamp").alias("deleted_at"))
+                                  _instant(as_of).alias("created_at"), F.lit(None).cast("timestamp").alias("deleted_at"))
     new_stock_rows = made.select("id", F.col("_c_symbol").alias("symbol"), F.col("_c_exchange").alias("exchange"), "sector",
                                  market_identifier("_c_symbol", "_c_exchange").alias("market_identifier"))
     last = Window.partitionBy("_sid").orderBy(F.col("seq").desc())
     upd = (out.filter(F.col("outcome") == "updated").withColumn("_r", F.row_number().over(last)).filter("_r = 1")
               .select(F.col("_sid").alias("id"), F.col("name").alias("_n"), F.col("currency").alias("_c"),
                       F.col("sector").alias("_sec"), F.col("exchange").alias("_x"), F.col("market_identifier").alias("_mi")))
-    dele = out.filter(F.col("outcome") == "deactivated").select(F.col("_sid").alias("id")).distinct().withColumn("_del", F.lit(True))
-    a = assets.join(upd.select("id", "_n", "_c"), "id", "left").join(dele, "id", "left")
+    dele = out.filter(F.col("outcome") == "deactivated").groupBy(F.col("_sid").alias("id")).agg(F.max(_instant(as_of)).alias("_del"))
+    a = assets.unionByName(new_assets_rows).join(upd.select("id", "_n", "_c"), "id", "left").join(dele, "id", "left")
     a = a.select("id", F.coalesce("_n", "name").alias("name"), F.coalesce("_c", "currency").alias("currency"),
-                 F.when(F.col("_del").isNotNull(), F.lit(False)).otherwise(F.col("is_active")).alias("is_active"),
-                 "created_at",
-                 F.when(F.col("_del").isNotNull(), ts_lit(as_of)).otherwise(F.col("deleted_at")).alias("deleted_at"))
-    s = stocks.join(upd, "id", "left").select(
+                 (F.col("is_active") & F.col("_del").isNull()).alias("is_active"), "created_at", F.coalesce("_del", "deleted_at").alias("deleted_at"))
+    s = stocks.unionByName(new_stock_rows).join(upd, "id", "left").select(
         "id", "symbol", F.coalesce("_x", "exchange").alias("exchange"), F.coalesce("_sec", "sector").alias("sector"),
         F.coalesce("_mi", "market_identifier").alias("market_identifier"))
-    return a.unionByName(new_assets_rows), s.unionByName(new_stock_rows)
+    return a, s
+
+
+def stock_versions(assets: DataFrame, stocks: DataFrame, out: DataFrame, period: Column, as_of) -> DataFrame:
+    """What each stock touched by the replayed requests ``out`` was like after every period in which it changed.
+
+    ``period`` and ``as_of`` are expressions over ``seq``. Returns the columns of
+    assets and stocks together with ``period``.
+    """
+    from pyspark.sql import Window
+
+    applied = out.filter(F.col("outcome").isin("created", "updated", "deactivated")).withColumn("_id", F.when(F.col("outcome") == "created", F.col("id")).otherwise(F.col("_sid")))
+    created, updated, gone = (F.col("outcome") == o for o in ("created", "updated", "deactivated"))
+    given = created | updated
+    changes = applied.select(
+        F.col("_id").alias("id"), "seq", F.when(given, F.col("name")).alias("name"), F.when(given, F.col("currency")).alias("currency"), F.col("_c_symbol").alias("symbol"),
+        F.coalesce("_c_exchange", "exchange").alias("exchange"), F.when(given, F.col("sector")).alias("sector"),
+        F.coalesce(market_identifier("_c_symbol", "_c_exchange"), F.col("market_identifier")).alias("market_identifier"),
+        F.when(created, True).when(gone, False).alias("is_active"), F.when(created, _instant(as_of)).alias("created_at"), F.when(gone, _instant(as_of)).alias("deleted_at"))
+    stored = assets.join(stocks, "id").join(changes.select("id").distinct(), "id", "left_semi").withColumn("seq", F.lit(-1).cast("long"))
+    columns = [c for c in changes.columns if c not in ("id", "seq")]
+    upto = Window.partitionBy("id").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    states = stored.select(*changes.columns).unionByName(changes).select("id", "seq", *(F.last(c, ignorenulls=True).over(upto).alias(c) for c in columns))
+    newest = Window.partitionBy("id", "period").orderBy(F.desc("seq"))
+    return states.filter("seq >= 0").withColumn("period", period).withColumn("_r", F.row_number().over(newest)).filter("_r = 1").drop("_r", "seq")
 
 
 def update_stocks(assets: DataFrame, stocks: DataFrame, requests: DataFrame):

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlewick.operators import accounts as AC
 from candlewick.operators import candles as C
 from candlewick.operators import catalog as K
 from candlewick.operators import halts as H
@@ -432,6 +433,25 @@ def portfolio_value(spark: SparkSession, base_dir: str) -> DataFrame:
     return TR.portfolio_value(_valid(cat), cat.assets, cat.price_ticks)
 
 
+def settle_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outcome of every order against its user's cash and holdings; writes the accounts that result.
+
+    The tables ``settled``, ``cash`` and ``holdings`` are in a new folder for each run.
+    """
+    cat, folder = _cat(spark, base_dir), run_dir(spark, "settle_orders")
+    write_table(AC.settle_orders(cat.executions, cat.users, cat.assets, cat.user_balances), f"{folder}/settled")
+    settled = spark.read.parquet(f"{folder}/settled")
+    write_table(AC.final_cash(settled, cat.user_balances), f"{folder}/cash")
+    write_table(AC.final_holdings(settled), f"{folder}/holdings")
+    return settled.select("seq", "outcome", "cash_after", "holding_after")
+
+
+def realized_gains(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Realized gain of every sale, first in, first out."""
+    cat = _cat(spark, base_dir)
+    return AC.realized_gains(TR.valid_executions(cat.executions, cat.users, cat.assets))
+
+
 def daily_trade_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return TR.daily_trade_summary(_valid(_cat(spark, base_dir)))
 
