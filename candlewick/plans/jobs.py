@@ -15,6 +15,7 @@ from candlewick.operators import catalog as K
 from candlewick.operators import halts as H
 from candlewick.operators import integrity as I
 from candlewick.operators import mutations as M
+from candlewick.operators import risk as RI
 from candlewick.operators import timeseries as TS
 from candlewick.operators import trading as TR
 from candlewick.plans import lifecycle as L
@@ -452,6 +453,19 @@ def realized_gains(spark: SparkSession, base_dir: str) -> DataFrame:
     return AC.realized_gains(TR.valid_executions(cat.executions, cat.users, cat.assets))
 
 
+def value_at_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-day value at risk per user and currency over the last 250 days."""
+    cat = _cat(spark, base_dir)
+    return RI.value_at_risk(TR.valid_executions(cat.executions, cat.users, cat.assets), cat.assets, cat.price_ticks)
+
+
+def clearing_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily net obligations against the clearing house, written partitioned by date."""
+    cat, folder = _cat(spark, base_dir), f"{run_dir(spark, 'clearing_run')}/obligations"
+    write_table(TR.clearing_obligations(TR.valid_executions(cat.executions, cat.users, cat.assets)).repartition("date"), folder, "date")
+    return spark.read.parquet(folder).select("date", "party", "kind", "instrument", "net", "trades")
+
+
 def daily_trade_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return TR.daily_trade_summary(_valid(_cat(spark, base_dir)))
 
@@ -510,10 +524,21 @@ def tier_and_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
     stores = [_ingested(spark, "tier_and_archive", base_dir, t) for t in ("price_ticks", "market_events")]
     tiers = L.partition_tiers(stores)
-    L.export_archive(stores, tiers, f"{job_dir(spark, 'tier_and_archive', base_dir)}/archive")
+    L.export_archive(stores, f"{job_dir(spark, 'tier_and_archive', base_dir)}/archive")
     return tiers
 
 
+def audit_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All ticks of QVX in December 2023 and January 2024, after older dates were archived and dropped."""
+    prepare(spark)
+    stores = [_ingested(spark, "audit_ticks", base_dir, t) for t in ("price_ticks", "market_events")]
+    archive = f"{job_dir(spark, 'audit_ticks', base_dir)}/archive"
+    L.export_archive(stores, archive)
+    for store in stores:
+        L.apply_retention(store)
+    return L.audit_ticks(stores[0], archive, "QVX", "2023-12-01", "2024-02-01")
+
+
 def run_candle_policies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scheduled run: refresh the four candle tables, compact, apply retention."""
     prepare(spark)

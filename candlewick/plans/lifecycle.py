@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.columns import DEFAULT_AS_OF, as_utc
 from candlewick.operators import candles as C
-from candlewick.sources.storage import overwrite_partitions
+from candlewick.sources.storage import overwrite_partitions, path_exists
 from candlewick.sources.store import TimeSeriesStore
 
 HOT = dt.timedelta(days=7)
@@ -59,11 +59,15 @@ def partition_tiers(stores: list[TimeSeriesStore], as_of=DEFAULT_AS_OF) -> DataF
     return out
 
 
-def export_archive(stores: list[TimeSeriesStore], tiers: DataFrame, archive_root: str) -> None:
-    """Copy archive-tier partitions to ``archive_root/<table>``; sources stay in place."""
+def export_archive(stores: list[TimeSeriesStore], archive_root: str, as_of=DEFAULT_AS_OF) -> None:
+    """Copy partitions of the archive tier to ``archive_root/<table>``; sources stay in place.
+
+    These are the dates that retention at the same time drops. Dates dropped
+    earlier are no longer in the table, so their archived copies stay as they are.
+    """
+    last = last_whole_day_before(minus_years(as_utc(as_of), KEEP_YEARS))
     for s in stores:
-        dates = tiers.filter((F.col("table_name") == s.table) & (F.col("tier") == "archive")).select("date")
-        rows = s.read().join(F.broadcast(dates), "date", "left_semi")
+        rows = s.read().filter(F.col("date") <= F.lit(last))
         # Raw rows of one day can be huge: range partitioning splits a heavy day
         # across tasks while keeping each file clustered by asset, newest first.
         order = [F.col("date"), F.col("asset_id"), F.col("time").desc()]
@@ -71,14 +75,30 @@ def export_archive(stores: list[TimeSeriesStore], tiers: DataFrame, archive_root
                              f"{archive_root.rstrip('/')}/{s.table}", "date")
 
 
+def audit_ticks(store: TimeSeriesStore, archive_root: str, symbol: str, start, end) -> DataFrame:
+    """Ticks of one symbol with ``start`` <= time < ``end``, from the table and, for dates that retention dropped, from the archive.
+
+    The first retained date divides the two, so no date is read twice. Both
+    reads are limited to the partitions of the period. ``origin`` says where a row
+    is from.
+    """
+    start, end = as_utc(start), as_utc(end)
+    asked = (F.col("date").between(F.lit(start.date()), F.lit(end.date())) & (F.col("symbol") == symbol)
+             & (F.col("time") >= F.lit(start)) & (F.col("time") < F.lit(end)))
+    rows = store.read().filter(asked).withColumn("origin", F.lit("live"))
+    since, archive = store.state().get("retained_from"), f"{archive_root.rstrip('/')}/{store.table}"
+    if since and path_exists(store.spark, archive):
+        old = store.spark.read.schema(store.schema).parquet(archive)
+        rows = rows.unionByName(old.filter(asked & (F.col("date") < F.lit(dt.date.fromisoformat(since)))).select(*store.schema.fieldNames()).withColumn("origin", F.lit("archive")))
+    return rows
+
+
 def run_candle_policies(spark: SparkSession, ticks: TimeSeriesStore, events: TimeSeriesStore, candle_root: str,
                         as_of=DEFAULT_AS_OF) -> DataFrame:
     """Scheduled run at ``as_of``: refresh the four candle tables, compact, then apply retention.
 
     Returns one row per action with what it did.
     """
-    from candlewick.sources.storage import path_exists
-
     report = []
     tick_df = ticks.read()
     root = candle_root.rstrip("/")
@@ -115,6 +135,11 @@ COMPACTED_TICKS_SQL = _STORED_TICKS
 
 RETAINED_TICKS_SQL = f"SELECT * FROM ({_STORED_TICKS}) WHERE date >= DATE '2023-12-31'"
 
+AUDITED_TICKS_SQL = f"""
+SELECT *, CASE WHEN date < DATE '2023-12-31' THEN 'archive' ELSE 'live' END AS origin FROM ({_STORED_TICKS})
+WHERE symbol = 'QVX' AND time >= TIMESTAMPTZ '2023-12-01 00:00:00+00' AND time < TIMESTAMPTZ '2024-02-01 00:00:00+00'
+"""
+
 PARTITION_TIERS_SQL = f"""
 WITH p AS (
   SELECT 'price_ticks' AS table_name, date, count(*) AS rows FROM ({_STORED_TICKS}) GROUP BY date

@@ -8,6 +8,7 @@ from candlewick.operators import enrich as EN
 from candlewick.operators import halts as H
 from candlewick.operators import integrity as I
 from candlewick.operators import mutations as M
+from candlewick.operators import risk as RI
 from candlewick.operators import timeseries as TS
 from candlewick.operators import trading as TR
 from candlewick.plans import jobs
@@ -16,6 +17,9 @@ from candlewick.sources import ingest as ING
 from oracle import assert_same
 
 CASES = {
+    "clearing_run": (jobs.clearing_run, TR.CLEARING_OBLIGATIONS_SQL),
+    "value_at_risk": (jobs.value_at_risk, RI.VALUE_AT_RISK_SQL),
+    "audit_ticks": (jobs.audit_ticks, L.AUDITED_TICKS_SQL),
     "candles_1m": (jobs.candles_1m, C.ONE_MINUTE_CANDLES_SQL),
     "candles_5m": (jobs.candles_5m, C.FIVE_MINUTE_CANDLES_SQL),
     "candles_1h": (jobs.candles_1h, C.HOURLY_CANDLES_SQL),
