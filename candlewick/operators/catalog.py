@@ -10,6 +10,8 @@ under the broadcast threshold.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -175,6 +177,8 @@ def like_to_regex(pattern: str) -> str:
             neg = body.startswith("^")
             if neg:
                 body = body[1:]
+            # A range from a later to an earlier character holds none.
+            body = re.sub("(.)-(.)", lambda m: m[0] if m[1] <= m[2] else "", body, flags=re.S)
             esc = "".join("\\" + c if c in "\\[]&^" else c for c in body)
             # An empty class holds no character, and its complement holds all.
             out.append("[" + ("^" if neg else "") + esc + "]" if esc else "." if neg else "(?!)")

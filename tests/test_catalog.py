@@ -15,7 +15,7 @@ T = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 @pytest.mark.parametrize("pattern,text,hit", [
     ("%A_A%", "AAA", True), ("%A_A%", "AA", False), ("%[A-C]X%", "BX", True), ("%[^A-C]X%", "BX", False),
     ("%[^A-C]X%", "DX", True), ("%.%", "A.B", True), ("%.%", "AB", False), ("%\\%", "A\\", True), ("%", "", True),
-    ("%(%", "A(B", True), ("%[%", "A[B", True),
+    ("%(%", "A(B", True), ("%[%", "A[B", True), ("%[C-A]%", "B", False), ("%[^C-A]%", "B", True), ("%[C-AX]%", "X", True), ("%[C-AX]%", "C", False),
 ])
 def test_like_to_regex(pattern, text, hit):
     assert (re.fullmatch(K.like_to_regex(pattern)[4:], text, re.S) is not None) == hit

@@ -253,3 +253,52 @@ def test_stock_cases(spark):
     assert a["a-old"].is_active is False and a["a-old"].deleted_at != t
     created = [r for r in a.values() if r.name == "N"]
     assert all(r.currency == "usd" for r in created)
+
+
+def test_new_exchanges_and_currencies(spark):
+    """Codes are unique without case and trailing spaces; all requests are made up for the test."""
+    import datetime as dt
+
+    from candlewick.sources.schemas import CURRENCIES, EXCHANGES
+
+    t, now = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc), dt.datetime(2025, 1, 2, tzinfo=dt.timezone.utc)
+    exchanges = spark.createDataFrame([Row(code="XAAA", name="A", country="DE", timezone="UTC", is_active=False, created_at=t)], EXCHANGES)
+    base = dict(received_at=t, target="exchange", op="create", name="New", country="fr", timezone="nowhere")
+    requests = _requests(spark, [dict(base, seq=1, code="xaaa "), dict(base, seq=2, code="xbbb", country="fra"), dict(base, seq=3, code="xbbb"), dict(base, seq=4, code="XBBB"),
+                                 dict(base, seq=5, code="\t"), dict(base, seq=6, code=None), dict(base, seq=7, code="C" * 20, timezone="z" * 51), dict(base, seq=8, code="C" * 20)])
+    out, stored = M.add_exchanges(exchanges, requests, now)
+    assert {r.seq: (r.outcome, r.code, r.country) for r in out.collect()} == {
+        1: ("conflict", "XAAA ", "FR"), 2: ("invalid", "XBBB", "FRA"), 3: ("created", "XBBB", "FR"), 4: ("conflict", "XBBB", "FR"),
+        5: ("invalid", "\t", "FR"), 6: ("invalid", None, "FR"), 7: ("invalid", "C" * 20, "FR"), 8: ("created", "C" * 20, "FR")}
+    added = {r.code: r for r in stored.collect()}
+    assert set(added) == {"XAAA", "XBBB", "C" * 20} and added["XBBB"].is_active and added["XBBB"].created_at.timestamp() == now.timestamp()
+    assert (added["XBBB"].name, added["XBBB"].timezone) == ("New", "nowhere")
+
+    currencies = spark.createDataFrame([Row(code="USD", name="Dollar", symbol="$", is_active=True)], CURRENCIES)
+    base = dict(received_at=t, target="currency", op="create", name="Coin", symbol="kr")
+    requests = _requests(spark, [dict(base, seq=1, code="usd"), dict(base, seq=2, code="abcd"), dict(base, seq=3, code="abc", symbol=" "), dict(base, seq=4, code="abc"),
+                                 dict(base, seq=5, code="ABC"), dict(base, seq=6, code="x", symbol="1234567890💰")])
+    out, stored = M.add_currencies(currencies, requests)
+    assert {r.seq: (r.outcome, r.code) for r in out.collect()} == {
+        1: ("conflict", "USD"), 2: ("invalid", "ABCD"), 3: ("invalid", "ABC"), 4: ("created", "ABC"), 5: ("conflict", "ABC"), 6: ("invalid", "X")}
+    assert {(r.code, r.name, r.symbol, r.is_active) for r in stored.collect()} == {("USD", "Dollar", "$", True), ("ABC", "Coin", "kr", True)}
+
+
+def test_columns_of_updates_and_deletes(spark):
+    """What the two jobs report besides the outcome, on one made-up stock."""
+    import datetime as dt
+
+    from candlewick.sources.schemas import ASSETS, STOCKS
+
+    t, now = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc), dt.datetime(2025, 1, 2, tzinfo=dt.timezone.utc)
+    assets = spark.createDataFrame([Row(id="a1", name="Alpha", currency="USD", is_active=True, created_at=t, deleted_at=None)], ASSETS)
+    stocks = spark.createDataFrame([Row(id="a1", symbol="AAA", exchange="X0", sector="Tech", market_identifier="AAA@X0")], STOCKS)
+    base = dict(received_at=t, target="stock", name="Beta", currency="EUR", sector="S")
+    requests = _requests(spark, [dict(base, seq=1, op="update", id="A1", exchange="x9 "), dict(base, seq=2, op="update", id="a1", exchange=" "), dict(base, seq=3, op="update", id=None, exchange="X1"),
+                                 dict(base, seq=4, op="delete", id="A1"), dict(base, seq=5, op="delete", id=None)])
+    out, _, changed = M.update_stocks(assets, stocks, requests)
+    assert sorted(map(tuple, out.collect())) == [(1, "A1", "updated", "X9 ", "AAA@X9 "), (2, "a1", "invalid", None, None), (3, None, "not_found", None, None)]
+    assert tuple(changed.first()) == ("a1", "AAA", "X9 ", "S", "AAA@X9 ")
+    out, gone, _ = M.deactivate_stocks(assets, stocks, requests, now)
+    assert sorted(map(tuple, out.collect())) == [(4, "A1", "deactivated"), (5, None, "not_found")]
+    assert gone.first().is_active is False and gone.first().deleted_at.timestamp() == now.timestamp()
