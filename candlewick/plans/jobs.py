@@ -462,7 +462,7 @@ def value_at_risk(spark: SparkSession, base_dir: str) -> DataFrame:
 def clearing_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily net obligations against the clearing house, written partitioned by date."""
     cat, folder = _cat(spark, base_dir), f"{run_dir(spark, 'clearing_run')}/obligations"
-    write_table(TR.clearing_obligations(TR.valid_executions(cat.executions, cat.users, cat.assets)).repartition("date"), folder, "date")
+    write_table(TR.clearing_obligations(TR.valid_executions(cat.executions, cat.users, cat.assets)).repartitionByRange("date", "party", "instrument"), folder, "date")
     return spark.read.parquet(folder).select("date", "party", "kind", "instrument", "net", "trades")
 
 
