@@ -16,6 +16,8 @@ from candlewick.operators import halts as H
 from candlewick.operators import integrity as I
 from candlewick.operators import mutations as M
 from candlewick.operators import risk as RI
+from candlewick.operators import sessions as SE
+from candlewick.operators import statements as ST
 from candlewick.operators import timeseries as TS
 from candlewick.operators import trading as TR
 from candlewick.plans import lifecycle as L
@@ -131,6 +133,12 @@ def listing_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return TS.listing_changes(_cat(spark, base_dir).price_ticks)
 
 
+def feed_outages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stretches of 15 minutes or more within trading hours in which an exchange sent no tick."""
+    cat = _cat(spark, base_dir)
+    return SE.feed_outages(cat.price_ticks, cat.exchanges, cat.trading_hours)
+
+
 def stale_assets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Active assets without a quote for a day or more."""
     cat = _cat(spark, base_dir)
@@ -466,6 +474,14 @@ def clearing_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(folder).select("date", "party", "kind", "instrument", "net", "trades")
 
 
+def monthly_statements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Account statements of every ended month, written partitioned by month."""
+    cat, folder = _cat(spark, base_dir), f"{run_dir(spark, 'monthly_statements')}/statements"
+    found = ST.monthly_statements(cat.user_balances, _valid(cat), cat.users, cat.price_ticks)
+    write_table(found.repartitionByRange("month", "user_id", "currency"), folder, "month")
+    return spark.read.schema(found.schema).parquet(folder).select(*found.columns)
+
+
 def daily_trade_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return TR.daily_trade_summary(_valid(_cat(spark, base_dir)))
 

@@ -134,6 +134,13 @@ CATALOGUE_REQUESTS = T.StructType([
     T.StructField("amount", PRICE),
 ])
 
+TRADING_HOURS = T.StructType([
+    T.StructField("exchange", T.StringType()),
+    T.StructField("opens", T.IntegerType()),
+    T.StructField("closes", T.IntegerType()),
+    T.StructField("days", T.ArrayType(T.IntegerType())),
+])
+
 EXECUTIONS = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("time", T.TimestampType()),
@@ -158,6 +165,7 @@ TABLES = {
     "user_balances": USER_BALANCES,
     "catalogue_requests": CATALOGUE_REQUESTS,
     "executions": EXECUTIONS,
+    "trading_hours": TRADING_HOURS,
 }
 
 # Stored tick and event tables carry the UTC date of `time` as partition column.

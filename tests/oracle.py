@@ -11,7 +11,7 @@ import duckdb
 
 TABLE_NAMES = [
     "price_ticks", "market_events", "assets", "stocks", "etfs", "cryptos", "exchanges",
-    "currencies", "users", "user_balances", "catalogue_requests", "executions",
+    "currencies", "users", "user_balances", "catalogue_requests", "executions", "trading_hours",
 ]
 
 

@@ -9,6 +9,8 @@ from candlewick.operators import halts as H
 from candlewick.operators import integrity as I
 from candlewick.operators import mutations as M
 from candlewick.operators import risk as RI
+from candlewick.operators import sessions as SE
+from candlewick.operators import statements as ST
 from candlewick.operators import timeseries as TS
 from candlewick.operators import trading as TR
 from candlewick.plans import jobs
@@ -17,6 +19,8 @@ from candlewick.sources import ingest as ING
 from oracle import assert_same
 
 CASES = {
+    "feed_outages": (jobs.feed_outages, SE.FEED_OUTAGES_SQL),
+    "monthly_statements": (jobs.monthly_statements, ST.MONTHLY_STATEMENTS_SQL),
     "clearing_run": (jobs.clearing_run, TR.CLEARING_OBLIGATIONS_SQL),
     "value_at_risk": (jobs.value_at_risk, RI.VALUE_AT_RISK_SQL),
     "audit_ticks": (jobs.audit_ticks, L.AUDITED_TICKS_SQL),
