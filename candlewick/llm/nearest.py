@@ -30,17 +30,25 @@ def rotation(size: int, seed: int = 7) -> np.ndarray:
 
 
 class Codes:
-    """One-bit codes of vectors: packed signs, length, and how well the signs fit."""
+    """One-bit codes of vectors: packed signs, length, and how well the signs fit.
+
+    Lengths are relative to the largest component of all the vectors, and those
+    of queries to their own, so that estimates of very large or small ones
+    neither overflow nor vanish. The order for one query stays as it is.
+    """
 
     def __init__(self, vectors: np.ndarray) -> None:
-        turned = vectors @ rotation(vectors.shape[1])
+        largest = np.abs(vectors).max(axis=1)
+        turned = (vectors / largest[:, None]) @ rotation(vectors.shape[1])
+        length = np.linalg.norm(turned, axis=1)
         self.size = vectors.shape[1]
         self.bits = np.packbits(turned > 0, axis=1)
-        self.length = np.linalg.norm(turned, axis=1)
-        self.fit = np.abs(turned).sum(1) / (self.length * np.sqrt(self.size))  # cosine between a vector and its signs
+        self.length = length * (largest / largest.max())
+        self.fit = np.abs(turned).sum(1) / (length * np.sqrt(self.size))  # cosine between a vector and its signs
 
     def estimate(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Estimated inner products (query, vector) and how far they may be off."""
+        """Estimated inner products (query, vector) and how far they may be off, each query with a scale of its own."""
+        queries = queries / np.abs(queries).max(axis=1)[:, None]
         turned = queries @ rotation(self.size)
         signs = np.unpackbits(self.bits, axis=1, count=self.size).astype(np.float32) * 2 - 1
         scale = (self.length / (self.fit * np.sqrt(self.size))).astype(np.float32)

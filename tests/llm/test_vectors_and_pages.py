@@ -57,3 +57,33 @@ def test_templates_in_articles_and_of_some_layouts(spark):
     found = {r.page_id: r.text for r in main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert found == ({i: own(i) for i in [*articles, *layouts]} | {i: f"{own(99)}\n\n{own(98)}" for i in copies}
                      | {i: f"{own(97)}\n\n{own(96)}\n\nchanged {i}" for i in changed})
+
+
+def test_names_that_only_contain_an_aside_word(spark):
+    names = ["id=related-work", "class='share-price'", 'class="notice-period"', "class=menu"]
+    kept = "".join(f"<div {name}><p>kept {k}</p></div>" for k, name in enumerate(names))
+    gone = "<div class='site-header'>a</div><div class='ad-slot-1'>b</div><ul class=menu><li><a href=/>c</a></ul><div class='box comments'>d</div>"
+    html = f"<article><p>{'long text ' * 20}</p>{kept}{gone}</article>"
+    text = main_texts(spark.createDataFrame([(1, "https://a.example/", html)], "page_id long, url string, html string")).first().text
+    assert text.split("\n\n")[1:] == ["kept 0", "kept 1", "kept 2", "kept 3"]
+
+
+def test_deep_unclosed_and_long_markup(spark):
+    pages = {1: "<div>" * 5000 + "deep" + "</div>" * 5000, 2: "before " + "<a " * 350_000, 3: "<p class=it's>one</p><p title='a > b'>two</p>", 4: "<i>" * 100_000 + "x" + "</u>" * 100_000}
+    table = spark.createDataFrame([(i, None, h, "clash") for i, h in pages.items()], "page_id long, url string, html string, host string")
+    assert {r.page_id: r.text for r in main_texts(table).collect()} == {1: "deep", 2: "before", 3: "one\n\ntwo", 4: "x"}
+
+
+def test_repeated_paragraphs_of_articles_stay(spark):
+    pages = [(i, f"https://a.example/{i}", f"<article><p>own text {i}</p><p>more own text {i}</p><p>All rights reserved.</p></article>") for i in range(30)]
+    found = main_texts(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert all(r.text.endswith("All rights reserved.") for r in found.collect())
+
+
+def test_nearest_vectors_of_any_length(spark):
+    rng = np.random.default_rng(3)
+    values = rng.normal(size=(60, 16)) * np.repeat([1e-170, 1e20, 1e140], 20)[:, None]
+    found = nearest_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id long, embedding array<double>"), "vec_id % 20 = 0", 5).collect()
+    for q in (0, 20, 40):
+        score = (values * values[q]).sum(1)
+        assert [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == q] == [i for i in np.lexsort((np.arange(60), -score)).tolist() if i != q][:5]
