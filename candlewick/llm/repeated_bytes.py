@@ -1,7 +1,7 @@
 """Removal of byte strings that an earlier document has already.
 
-Equal strings are found on a Burrows-Wheeler transform (``suffixes``). One
-transform of a whole corpus fits no machine, so texts are cut into pieces that
+Equal strings are found in a suffix array (``suffixes``). One
+array for a whole corpus fits no machine, so texts are cut into pieces that
 meet where they can match: every string of ``length`` bytes belongs to the
 anchor inside it, the run of ``length - REACH + 1`` bytes with the smallest hash, and equal strings have
 equal anchors. Pieces go to the range of hashes of their anchor, and only if
@@ -24,7 +24,7 @@ from candlewick.llm.suffixes import starts_earlier
 #: Strings of this length that one anchor can lead to; a power of two.
 REACH = 32
 CROWD = 10_000
-#: Bytes that one transform takes.
+#: Bytes that one suffix array takes.
 BLOCK_BYTES = 1 << 20
 
 ANCHORS = pa.schema([("key_range", pa.int32()), ("chunk", pa.int32()), ("hashes", pa.binary()), ("counts", pa.binary())])
@@ -56,6 +56,8 @@ class Pieces:
         self.length, self.ranges, self.hashes = length, ranges, SliceHashes()
         rows = rows.sort_by("doc_id")
         self.ids = rows.column("doc_id").to_numpy()
+        #: Where each part of the bytes begins that is hashed at once; no piece lies in two.
+        self.parts = [0]
         parts, sizes, found, at = [], [], [], 0
         for texts in slices(rows.column("text")):
             texts = [t.encode() for t in texts]
@@ -64,10 +66,17 @@ class Pieces:
             starts, strings, anchors = self._cut(parts[-1], np.array([len(t) for t in texts]))
             found.append((starts + at, strings, anchors, self.hashes.of(parts[-1], starts, starts + strings + length - 1)))
             at += len(parts[-1])
+            self.parts.append(at)
         self.data, self.sizes = np.concatenate([np.array([], np.uint8), *parts]), np.array(sizes, np.int64)
-        self.starts, self.strings, self.anchors, texts = (np.concatenate(c) for c in zip(*found))
+        self.starts, self.strings, self.anchors, self.texts = (np.concatenate(c) for c in zip(*found))
         self.first_bytes = np.cumsum(self.sizes) - self.sizes
-        self._distinct(texts)
+        self._distinct()
+
+    def _string_hashes(self, starts: np.ndarray) -> np.ndarray:
+        """Hashes of the strings from ``starts``, which ascend; hashing all bytes at once would take many times their size."""
+        cuts = np.searchsorted(starts, self.parts)
+        return np.concatenate([np.array([], np.uint64), *(self.hashes.of(self.data[lo:hi], starts[a:b] - lo, starts[a:b] - lo + self.length)
+                                                          for lo, hi, a, b in zip(self.parts, self.parts[1:], cuts, cuts[1:]) if b > a)])
 
     def _cut(self, data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, number of strings and hash of the anchor of each piece."""
@@ -83,9 +92,9 @@ class Pieces:
         cuts = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]])
         return places[cuts], np.diff(np.r_[cuts, len(places)]), hashes[anchors[cuts]]
 
-    def _distinct(self, texts: np.ndarray) -> None:
+    def _distinct(self) -> None:
         """Keeps the first of equal pieces in ``kept``; ``entry`` leads from each piece to the equal one kept."""
-        _, self.kept, self.entry = np.unique(texts, return_index=True, return_inverse=True)
+        _, self.kept, self.entry = np.unique(self.texts, return_index=True, return_inverse=True)
         docs = np.searchsorted(self.first_bytes, self.starts, "right") - 1
         self.docs = self.ids[docs]
         self.later = self.docs > self.docs[self.kept][self.entry]
@@ -110,12 +119,12 @@ class Pieces:
         self.repeated = ragged(self.starts[self.later], self.strings[self.later])
         whole, split = state == 1, state == 2
         singles = ragged(self.starts[split], self.strings[split])
-        keys = self.hashes.of(self.data, singles, singles + self.length)
+        keys = self._string_hashes(singles)
         self.starts, self.strings = np.r_[self.starts[whole], singles], np.r_[self.strings[whole], np.ones(len(singles), np.int64)]
-        self.anchors = np.r_[self.anchors[whole], keys]
+        self.anchors, self.texts = np.r_[self.anchors[whole], keys], np.r_[self.texts[whole], keys]
         order = np.argsort(self.starts)
-        self.starts, self.strings, self.anchors = self.starts[order], self.strings[order], self.anchors[order]
-        self._distinct(self.hashes.of(self.data, self.starts, self.starts + self.strings + self.length - 1))
+        self.starts, self.strings, self.anchors, self.texts = self.starts[order], self.strings[order], self.anchors[order], self.texts[order]
+        self._distinct()
         to = _ranges(self.anchors[self.kept], self.ranges)
         #: Entries in the order in which they are sent.
         self.sent = np.lexsort((self.docs[self.kept], to))
@@ -144,9 +153,11 @@ class Pieces:
         first = np.empty(len(sent), np.int64)
         first[self.sent] = np.cumsum(strings) - strings
         answers = found[ragged(first[self.entry], self.strings)] | np.repeat(self.later, self.strings)
-        starts = np.r_[self.repeated, ragged(self.starts, self.strings)[answers]]
-        size = len(self.data) + 1
-        return np.cumsum(np.bincount(starts, minlength=size) - np.bincount(starts + self.length, minlength=size))[:-1] > 0
+        places = np.arange(len(self.data), dtype=np.int32)
+        last = np.full(len(places), -self.length, np.int32)
+        for starts in (self.repeated, ragged(self.starts, self.strings)[answers]):
+            last[starts] = starts
+        return places - np.maximum.accumulate(last) < self.length
 
 
 def _judge_anchors(rows: pa.Table, crowd: int) -> pa.Table:
@@ -172,14 +183,22 @@ def _judge_strings(rows: pa.Table, length: int, block_bytes: int) -> pa.Table:
     sizes = strings + length - 1
     starts, first = np.cumsum(sizes) - sizes, np.cumsum(strings) - strings
     block = blocks * -(-len(data) // block_bytes) >> 16
-    found = np.empty(int(strings.sum()), bool)
+    found, hashes = np.empty(int(strings.sum()), bool), SliceHashes()
     for number in np.unique(block):
         these = np.flatnonzero(block == number)
         text = data[ragged(starts[these], sizes[these])]
-        places = ragged(np.cumsum(sizes[these]) - sizes[these], strings[these])
-        owners = np.full(len(text), NO_ID)
-        owners[places] = np.repeat(docs[these], strings[these])
-        found[ragged(first[these], strings[these])] = starts_earlier(text, owners, length)[places]
+        ends = np.cumsum(sizes[these])
+        # Of equal pieces, only that of the smallest document goes into the suffix array.
+        texts = hashes.of(text, ends - sizes[these], ends)
+        order = np.lexsort((docs[these], texts))
+        new = np.r_[True, texts[order[1:]] != texts[order[:-1]]]
+        kept, entry = order[new], np.empty(len(these), np.int64)
+        entry[order] = np.cumsum(new) - 1
+        text, of_kept = text[ragged((ends - sizes[these])[kept], sizes[these][kept])], strings[these][kept]
+        places = ragged(np.cumsum(sizes[these][kept]) - sizes[these][kept], of_kept)
+        earlier = starts_earlier(text, np.repeat(docs[these][kept], of_kept), length, places)
+        later = docs[these] > docs[these][kept][entry]
+        found[ragged(first[these], strings[these])] = earlier[ragged((np.cumsum(of_kept) - of_kept)[entry], strings[these])] | np.repeat(later, strings[these])
     return _reply(rows, 2, [np.packbits(f).tobytes() for f in np.split(found, per_row)])
 
 
@@ -216,7 +235,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, id_col: str = "doc_
         bounds = np.r_[pieces.first_bytes, len(gone)]
         begins = gone & ~np.r_[False, gone[:-1]]
         begins[pieces.first_bytes[pieces.sizes > 0]] = gone[pieces.first_bytes[pieces.sizes > 0]]
-        n_removed, n_spans = (np.diff(np.r_[0, np.cumsum(marks)][bounds]) for marks in (gone, begins))
+        n_removed, n_spans = (np.diff(np.r_[np.int32(0), np.cumsum(marks, dtype=np.int32)][bounds]) for marks in (gone, begins))
         whole, ends = pieces.data[~gone].tobytes(), np.cumsum(pieces.sizes - n_removed).tolist()
         kept = [whole[a:b] for a, b in zip([0, *ends], ends)]
         return pa.table({"doc_id": pa.array(pieces.ids, mask=pieces.ids == NO_ID), "n_bytes": pieces.sizes, "n_removed": n_removed.astype(np.int64),

@@ -1,91 +1,58 @@
-"""Equal strings of a text, found on its Burrows-Wheeler transform."""
+"""Equal strings of a text, found in its suffix array."""
 
 from __future__ import annotations
 
 import numpy as np
 
-from candlewick.llm.arrays import ragged
-
 #: Bytes that the first sort compares; every further one doubles them.
-FIRST = 5
+FIRST = 8
 
 
-def _order_and_ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places in the order of their keys, and for each place the rank of its key."""
+def _sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in the order of their keys, and whether the key there differs from the one before."""
     n = len(keys)
     bits = np.uint64(n.bit_length())
     if int(keys.max()).bit_length() + int(bits) <= 64:
         both = np.sort(keys << bits | np.arange(n, dtype=np.uint64))
         order, keys = (both & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64), both >> bits
     else:
-        order = np.argsort(keys, kind="stable")
+        order = np.argsort(keys)
         keys = keys[order]
-    ranks = np.empty(n, np.uint64)
-    ranks[order] = np.cumsum(np.r_[False, keys[1:] != keys[:-1]])
-    return order, ranks
+    return order, np.r_[True, keys[1:] != keys[:-1]]
+
 
+def suffix_order(text: np.ndarray, length: int, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order of ``places`` by the ``length`` bytes from each, and whether these differ from those of the place before.
 
-def rotation_order(text: np.ndarray, length: int) -> np.ndarray:
-    """Starts of all rotations of a text, ordered by at least their first ``length`` bytes."""
+    After its end the text goes on at its start. Ranks by some bytes give the
+    order by up to twice as many; the last step adds just those that are
+    missing, so equal ranks mean equal strings, and looks at ``places`` only.
+    """
+    compared = min(FIRST, length)
     keys = np.zeros(len(text), np.uint64)
-    for k in range(FIRST):
+    for k in range(compared):
         keys = keys << np.uint64(8) | np.roll(text, -k)
-    order, ranks = _order_and_ranks(keys)
-    compared = FIRST
     while compared < length:
-        order, ranks = _order_and_ranks(ranks * (ranks.max() + np.uint64(1)) + np.roll(ranks, -compared))
-        compared *= 2
-    return order
-
-
-def prefix_bounds(transform: np.ndarray, length: int) -> np.ndarray:
-    """For each place in the order of rotations, and the end, whether less than ``length`` bytes are shared with the place before.
-
-    An interval holds the rotations that begin with one string. Its extension
-    by a byte to the left is an interval again, found from the places of that
-    byte in the transform. Going through all strings by length, breadth first,
-    meets the end of every interval first at the length of the common prefix
-    there; intervals with a known end lead to known ends only and are left
-    out. Longer strings than ``length`` are never looked at, so the order need
-    not go by more bytes than that.
-    """
-    n = len(transform)
-    places = np.argsort(transform, kind="stable")
-    same = transform[places[1:]] == transform[places[:-1]]
-    extended, before, after = np.empty(n, np.int64), np.full(n, -1), np.full(n, n)
-    extended[places] = np.arange(n)
-    after[places[:-1][same]] = places[1:][same]
-    before[places[1:][same]] = places[:-1][same]
-    heads = np.flatnonzero(np.r_[True, transform[1:] != transform[:-1]])
-    tails = np.r_[heads[1:], n] - 1
-    run = np.repeat(np.arange(len(heads)), tails - heads + 1)
-    bounds = np.zeros(n + 1, bool)
-    bounds[[0, n]] = True
-    starts, ends = np.array([0]), np.array([n])
-    for _ in range(length):
-        sizes = run[ends - 1] - run[starts] + 1
-        runs, lo, hi = ragged(run[starts], sizes), np.repeat(starts, sizes), np.repeat(ends, sizes)
-        firsts, lasts = np.maximum(heads[runs], lo), np.minimum(tails[runs], hi - 1)
-        firsts, lasts = firsts[before[firsts] < lo], lasts[after[lasts] >= hi]
-        starts, ends = np.sort(extended[firsts]), np.sort(extended[lasts]) + 1
-        new = ~bounds[ends]
-        starts, ends = starts[new], ends[new]
-        if not len(ends):
-            break
-        bounds[ends] = True
-    return bounds
+        order, new = _sorted(keys)
+        ranks = np.empty(len(text), np.uint64)
+        ranks[order] = np.cumsum(new) - 1
+        step = min(compared, length - compared)
+        keys = ranks << np.uint64(len(text).bit_length()) | np.roll(ranks, -step)
+        compared += step
+    return _sorted(keys[places])
 
 
-def starts_earlier(text: np.ndarray, docs: np.ndarray, length: int) -> np.ndarray:
-    """Whether the ``length`` bytes from each place also start at a place with a smaller number in ``docs``.
+def starts_earlier(text: np.ndarray, docs: np.ndarray, length: int, places: np.ndarray | None = None) -> np.ndarray:
+    """Whether the ``length`` bytes from each of ``places`` (default: all) also start at one with a smaller number in ``docs``.
 
-    Places where no string of that length starts have the largest number there is.
+    ``docs`` has one number for each of the places.
     """
-    if not len(text):
+    places = np.arange(len(text)) if places is None else places
+    if not len(places):
         return np.array([], bool)
-    order = rotation_order(text, length)
-    classes = np.flatnonzero(prefix_bounds(text[order - 1], length))
-    least = np.minimum.reduceat(docs[order], classes[:-1])
-    found = np.empty(len(text), bool)
-    found[order] = docs[order] > np.repeat(least, np.diff(classes))
+    order, new = suffix_order(text, length, places)
+    docs, classes = docs[order], np.flatnonzero(new)
+    least = np.minimum.reduceat(docs, classes)
+    found = np.empty(len(places), bool)
+    found[order] = docs > np.repeat(least, np.diff(np.r_[classes, len(places)]))
     return found

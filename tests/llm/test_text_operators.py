@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -96,6 +97,23 @@ def test_repeated_bytes_of_odd_rows(spark):
     assert remove_repeated_bytes(odd.where("doc_id > 99")).count() == 0
 
 
+def test_memory_for_repeated_bytes():
+    """A chunk of 6 MB of made-up text takes a small multiple of its size."""
+    rnd = random.Random(8)
+    texts = ["".join(rnd.choices("abcdefgh ", k=3_000)) for _ in range(1_000)] * 2
+    rows = pa.table({"doc_id": range(len(texts)), "text": texts})
+    pieces = Pieces(rows, 50, 1)
+    hashes, counts = pieces.anchor_counts()
+    reply = lambda turn, values: pa.table({"turn": [turn], "key_range": [0], "reply": [values.tobytes()]})
+    tracemalloc.start()
+    pieces.select(reply(1, np.full(len(hashes), 1, np.uint8)))
+    gone = pieces.removed(reply(2, np.packbits(np.zeros(int(pieces.strings[pieces.kept].sum()), bool))))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert not gone[:3_000_000].any() and gone[3_000_000:].all()
+    assert peak < 60 * len(gone), peak / len(gone)
+
+
 def test_strings_on_the_transform():
     rnd = random.Random(3)
     for case in range(60):
