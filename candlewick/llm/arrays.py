@@ -14,6 +14,11 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
+def stable_order(numbers: np.ndarray) -> np.ndarray:
+    """Stable order of numbers from 0 on; those below 65,536 are counted into place instead of compared."""
+    return np.argsort(numbers.astype(np.uint16) if numbers.max(initial=0) < 1 << 16 else numbers, kind="stable")
+
+
 class SliceHashes:
     """64-bit hashes of slices of a byte array, from one pass over its bytes.
 

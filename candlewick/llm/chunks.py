@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.llm.arrays import stable_order
+
 CHUNK_BYTES = 8 << 20
 
 #: Stands for a missing id: such rows come after all others.
@@ -50,17 +52,19 @@ class Question:
     """Distinct hashes of a chunk, each with the smallest document that holds it, in an order that the data fix."""
 
     def __init__(self, hashes: np.ndarray, docs: np.ndarray, ranges: int) -> None:
-        order = np.lexsort((docs, hashes))
+        order = np.argsort(hashes)
         hashes, docs = hashes[order], docs[order]
         first = np.r_[True, hashes[1:] != hashes[:-1]] if len(hashes) else np.array([], bool)
         #: For each hash as given: its entry, and whether a smaller document of this chunk holds it too.
         self.entry = np.empty(len(order), np.int64)
         self.later = np.empty(len(order), bool)
         number = np.cumsum(first) - 1
-        self.hashes, self.docs = hashes[first], docs[first]
+        self.hashes, self.docs = hashes[first], np.minimum.reduceat(docs, np.flatnonzero(first)) if len(docs) else docs
         self.later[order] = docs > self.docs[number]
         self.range = ((self.hashes >> np.uint64(44)) % np.uint64(ranges)).astype(np.int32)
-        self.order = np.lexsort((self.hashes, self.docs, self.range))
+        # By range, document and hash; the hashes ascend already.
+        self.order = stable_order(np.unique(self.docs, return_inverse=True)[1])
+        self.order = self.order[stable_order(self.range[self.order])]
         self.entry[order] = number
 
     def rows(self, chunk: int) -> pa.Table:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.llm.arrays import SliceHashes, slices, word_bounds
+from candlewick.llm.arrays import SliceHashes, slices, stable_order, word_bounds
 from candlewick.llm.chunks import QUESTION, Question, in_chunks, key_ranges
 from candlewick.llm.components import components
 from candlewick.sources.storage import cut_lineage
@@ -57,7 +57,8 @@ class Sets:
             owners.append(np.repeat(row[at:at + len(texts)], counts)[begins])
             at += len(texts)
         shingles, owner = np.concatenate(found), np.concatenate(owners)
-        order = np.lexsort((shingles, owner))
+        order = np.argsort(shingles)
+        order = order[stable_order(owner[order])]
         shingles, owner = shingles[order], owner[order]
         new = np.r_[True, (shingles[1:] != shingles[:-1]) | (owner[1:] != owner[:-1])][:len(order)]
         self.ids, self.shingles, self.owner = ids, shingles[new], owner[new]

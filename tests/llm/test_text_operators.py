@@ -13,6 +13,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+from candlewick.llm.arrays import stable_order
 from candlewick.llm.byte_pairs import SPLIT_PATTERN, ColumnEncoder, code_point_classes, decode_ids, encode_texts, read_ranks, tokenizer_file
 from candlewick.llm.components import components
 from candlewick.llm.exact_dedup import exact_duplicates
@@ -114,6 +115,13 @@ def test_memory_for_repeated_bytes():
     assert peak < 60 * len(gone), peak / len(gone)
 
 
+def test_stable_order_of_few_and_many_numbers():
+    for most in (5, 1 << 17):
+        numbers = np.random.default_rng(2).integers(0, most, 300_000)
+        assert (stable_order(numbers) == np.lexsort((np.arange(len(numbers)), numbers))).all()
+    assert stable_order(np.array([], np.int64)).tolist() == []
+
+
 def test_strings_on_the_transform():
     rnd = random.Random(3)
     for case in range(60):
