@@ -51,7 +51,8 @@ def upsert_partitions(batch: DataFrame, path: str, partition_col: str, schema: T
 
 def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, partition_col: str, schema: T.StructType) -> None:
     stage = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    rows.write.mode("errorifexists").partitionBy(partition_col).parquet(stage)
+    # Not by partition: every task would write a file, and sort its rows, for each of them.
+    rows.write.mode("errorifexists").parquet(stage)
     overwrite_partitions(spark.read.schema(schema).parquet(stage).repartition(partition_col), path, partition_col)
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(stage)

@@ -10,6 +10,7 @@ from candlewick.functions.columns import UTC
 from candlewick.operators.candles import candles
 from candlewick.operators.timeseries import latest_prices
 from candlewick.sources.schemas import PRICE_TICKS
+from candlewick.streaming import upsert
 from candlewick.streaming.ticks import StreamCandles, StreamLatestPrices
 
 T0 = dt.datetime(2025, 6, 1, 10, tzinfo=UTC)
@@ -56,3 +57,13 @@ def test_replayed_batch_counts_once(spark, scratch_dir):
     job._process(later, 1)
     want = Counter(tuple(r) for r in candles(ticks.unionByName(later), "1 minute").collect())
     assert Counter(tuple(r) for r in job.read().collect()) == want
+
+
+def test_replaced_partitions_are_staged_in_a_file_for_each_task(spark, scratch_dir, monkeypatch):
+    staged = []
+    write = upsert.overwrite_partitions
+    monkeypatch.setattr(upsert, "overwrite_partitions", lambda df, *to: (staged.extend(df.inputFiles()), write(df, *to)))
+    rows = spark.range(0, 300, 1, 3).selectExpr("id", "CAST(id % 20 AS INT) AS part")
+    upsert.replace_partitions(spark, rows, f"{scratch_dir}/table", "part", rows.schema)
+    assert len(staged) == 3
+    assert sorted(spark.read.parquet(f"{scratch_dir}/table").select("id", "part").collect()) == sorted(rows.collect())
