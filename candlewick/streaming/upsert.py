@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from candlewick.sources.storage import overwrite_partitions, path_exists
+from candlewick.sources.storage import gather, overwrite_partitions, path_exists
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -53,7 +53,7 @@ def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, partitio
     stage = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
     # Not by partition: every task would write a file, and sort its rows, for each of them.
     rows.write.mode("errorifexists").parquet(stage)
-    overwrite_partitions(spark.read.schema(schema).parquet(stage).repartition(partition_col), path, partition_col)
+    overwrite_partitions(gather(spark.read.schema(schema).parquet(stage), partition_col), path, partition_col)
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(stage)
     jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
