@@ -36,12 +36,17 @@ def value_at_risk(valid: DataFrame, assets: DataFrame, ticks: DataFrame, as_of:
     """Market value, value at risk and mean of the worst losses per user and currency with a priced position.
 
     Every past day is a scenario: today's holdings lose what they would have lost
-    with that day's price moves. Losses are summed per scenario before they are
-    shuffled; a day on which nothing moved loses nothing.
+    with that day's price moves. A holding takes all moves of its asset along to
+    its user as one array. They are spread into days only there, so a task sums no
+    more scenarios than its users have. A day on which nothing moved loses nothing.
     """
     held = open_positions(valid, assets, ticks, as_of).where("_price is not null").select("user_id", "currency", "asset_id", wide_product(F.col("net_quantity"), F.col("_price")).cast("decimal(38,16)").alias("_value"))
     values = held.groupBy("user_id", "currency").agg(to_money(F.sum("_value")).alias("market_value"))
-    losses = (held.join(daily_moves(ticks, as_of, days), "asset_id").groupBy("user_id", "currency", "day").agg(F.sum(-F.col("_value").cast("double") * F.col("move")).alias("loss"))
+    # A fixed number of tasks: the arrays are small, and few tasks would each hold the scenarios of many users.
+    tasks = int(valid.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    moves = daily_moves(ticks, as_of, days).groupBy("asset_id").agg(F.collect_list(F.struct("day", "move")).alias("_moves"))
+    losses = (held.join(moves, "asset_id").select("user_id", "currency", F.col("_value").cast("double").alias("_value"), "_moves").repartition(tasks, "user_id", "currency")
+              .select("user_id", "currency", "_value", F.inline("_moves")).groupBy("user_id", "currency", "day").agg(F.sum(-F.col("_value") * F.col("move")).alias("loss"))
               .groupBy("user_id", "currency").agg(F.collect_list("loss").alias("losses")))
     some = F.coalesce("losses", F.array().cast("array<double>"))
     ranked = F.slice(F.sort_array(F.concat(some, F.array_repeat(F.lit(0.0), F.lit(days) - F.size(some))), asc=False), 1, worst)

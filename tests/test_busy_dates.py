@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from candlewick.operators import candles as C
+from candlewick.plans import jobs
 
 ADVISED = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
@@ -25,3 +26,9 @@ def test_busy_date_is_written_by_several_tasks(spark, scratch_dir):
     files = {d: sum(f.endswith(".parquet") for f in os.listdir(f"{scratch_dir}/candles/date={d}")) for d in ("2025-12-30", "2025-12-31")}
     assert files["2025-12-30"] > 1 and files["2025-12-31"] == 1
     assert C.read_candles(spark, f"{scratch_dir}/candles").count() == 40_010
+
+
+def test_scenarios_are_summed_where_their_user_is(spark, sf0001):
+    plan = jobs.value_at_risk(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(user_id" in plan
+    assert not [line for line in plan.splitlines() if "hashpartitioning(user_id" in line and "day#" in line]
