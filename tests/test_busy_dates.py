@@ -1,10 +1,13 @@
 """Dates, assets and users with far more rows than others are spread over tasks."""
 
+import datetime as dt
 import os
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from candlewick.operators import candles as C
+from candlewick.operators import trading as TR
 from candlewick.plans import jobs
 
 ADVISED = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -28,6 +31,20 @@ def test_busy_date_is_written_by_several_tasks(spark, scratch_dir):
     assert C.read_candles(spark, f"{scratch_dir}/candles").count() == 40_010
 
 
+def test_exposure_makes_single_rows_after_the_last_shuffle(spark):
+    start = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    halts = spark.createDataFrame([("a", start + dt.timedelta(hours=i)) for i in range(150)], "asset_id string, halt_start timestamp")
+    trades = [("u", "a", 69.5, "BUY", 2), ("u", "a", 130.5, "SELL", 2), ("v", "a", 10.5, "BUY", 1)]
+    valid = spark.createDataFrame([(u, a, start + dt.timedelta(hours=h), s, Decimal(q)) for u, a, h, s, q in trades],
+                                  "user_id string, asset_id string, time timestamp, side string, quantity decimal(18,8)")
+    found = TR.halt_exposure(valid, halts)
+    want = [(i, "u", 2) for i in range(70, 131)] + [(i, "v", 1) for i in range(11, 150)]
+    hour = ((F.unix_micros("halt_start") - F.lit(int(start.timestamp() * 1e6))) / F.lit(3_600_000_000)).cast("int")
+    assert sorted(map(tuple, found.select(hour, "user_id", F.col("net_quantity").cast("int")).collect())) == sorted(want)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate") < plan.index("Exchange")
+
+
 def test_scenarios_are_summed_where_their_user_is(spark, sf0001):
     plan = jobs.value_at_risk(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(user_id" in plan
