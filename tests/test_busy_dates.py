@@ -31,6 +31,23 @@ def test_busy_date_is_written_by_several_tasks(spark, scratch_dir):
     assert C.read_candles(spark, f"{scratch_dir}/candles").count() == 40_010
 
 
+def test_candle_tables_of_widths_that_cross_midnight_need_one_shuffle(spark, scratch_dir):
+    start = dt.datetime(2025, 12, 30, 23, 50, tzinfo=dt.timezone.utc)
+    price = Decimal("1.5")
+    ticks = spark.createDataFrame(
+        [(start + dt.timedelta(minutes=i), f"a{i % 3}", "AAA", "XAAA", price, price, price + i, Decimal(i), "feed", i) for i in range(40)],
+        "time timestamp, asset_id string, symbol string, exchange string, bid decimal(28,8), ask decimal(28,8), last decimal(28,8), "
+        "volume decimal(28,8), source string, seq long")
+    widths = {"one": "1 minute", "seven": "7 minutes", "day": "1 day"}
+    paths = C.build_candle_tables(ticks, scratch_dir, list(widths.values()), list(widths))
+    for name, width in widths.items():
+        found = C.read_candles(spark, paths[name]).select(*C.CANDLE_COLUMNS)
+        assert sorted(map(tuple, found.collect())) == sorted(map(tuple, C.candles(ticks, width).collect()))
+    near = ticks.withColumn("_days", C.bucket_start("time", "7 days")).repartitionByRange("_days", "asset_id")
+    plan = C.rollup(C.candle_partials(near, within=["_days"]), "1 day", within=["_days"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+
+
 def test_exposure_makes_single_rows_after_the_last_shuffle(spark):
     start = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
     halts = spark.createDataFrame([("a", start + dt.timedelta(hours=i)) for i in range(150)], "asset_id string, halt_start timestamp")
