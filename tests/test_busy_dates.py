@@ -7,8 +7,8 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from candlewick.operators import candles as C
+from candlewick.operators import risk as RI
 from candlewick.operators import trading as TR
-from candlewick.plans import jobs
 
 ADVISED = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
@@ -62,7 +62,14 @@ def test_exposure_makes_single_rows_after_the_last_shuffle(spark):
     assert plan.index("Generate") < plan.index("Exchange")
 
 
-def test_scenarios_are_summed_where_their_user_is(spark, sf0001):
-    plan = jobs.value_at_risk(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
-    assert "hashpartitioning(user_id" in plan
+def test_scenarios_are_summed_where_their_user_is(spark):
+    # The price halves and doubles in turn, so 20 of the days lose half of the value.
+    start, listing = dt.datetime(2025, 11, 20, 12, tzinfo=dt.timezone.utc), ("a", "AAA", "XAAA")
+    ticks = spark.createDataFrame([(start + dt.timedelta(days=i), *listing, *[Decimal(100 - i % 2 * 50)] * 4, i) for i in range(41)],
+                                  "time timestamp, asset_id string, symbol string, exchange string, bid decimal(28,8), ask decimal(28,8), last decimal(28,8), volume decimal(28,8), seq long")
+    valid = spark.createDataFrame([("u", "a", start, "BUY", Decimal(3), Decimal(100))],
+                                  "user_id string, asset_id string, time timestamp, side string, quantity decimal(28,8), price decimal(28,8)")
+    found = RI.value_at_risk(valid, spark.createDataFrame([("a", "USD")], "id string, currency string"), ticks)
+    assert [tuple(r) for r in found.collect()] == [("u", "USD", Decimal(300), 150.0, 150.0)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
     assert not [line for line in plan.splitlines() if "hashpartitioning(user_id" in line and "day#" in line]
